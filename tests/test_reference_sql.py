@@ -1,0 +1,53 @@
+"""Each job against its reference SQL in DuckDB, on the smallest tables and on the odd copy
+(nulls, repeated rows, repeated keys)."""
+
+import pytest
+
+from starload.plans import reports, star
+from tests.compare import assert_same
+
+CASES = [
+    (star.dimension_members, star.DIMENSION_MEMBERS_SQL),
+    (star.hourly_counts, star.HOURLY_COUNTS_SQL),
+    (star.distinct_regions, star.DISTINCT_REGIONS_SQL),
+    (star.merge_insert_only, star.MERGE_INSERT_ONLY_SQL),
+    (star.merge_additive, star.MERGE_ADDITIVE_SQL),
+    (star.key_match, star.KEY_MATCH_SQL),
+    (star.key_lookup, star.KEY_LOOKUP_SQL),
+    (star.label_equals_query, star.LABEL_EQUALS_SQL),
+    (star.fold_case_query, star.FOLD_CASE_SQL),
+    (star.surrogate_key_query, star.SURROGATE_KEY_SQL),
+    (star.hour_bucket_query, star.HOUR_BUCKET_SQL),
+    (star.week_start_query, star.WEEK_START_SQL),
+    (star.project_trips, star.PROJECT_TRIPS_SQL),
+    (star.table_scan, star.TABLE_SCAN_SQL),
+    (star.star_join, star.STAR_JOIN_SQL),
+    (star.conditional_left_join, star.CONDITIONAL_LEFT_JOIN_SQL),
+    (star.restrict_to_keys, star.RESTRICT_TO_KEYS_SQL),
+    (star.fact_from_tables, star.FACT_TRIPS_SQL),
+    (star.regions_from_tables, star.DIM_REGIONS_SQL),
+    (star.sources_from_tables, star.DIM_DATASOURCES_SQL),
+    (reports.weekly_avg_trips, reports.WEEKLY_AVG_TRIPS_SQL),
+    (reports.weekly_avg_trips_integer, reports.WEEKLY_AVG_TRIPS_INTEGER_SQL),
+    (reports.cells_per_region, reports.CELLS_PER_REGION_SQL),
+    (reports.group_average, reports.GROUP_AVERAGE_SQL),
+    (reports.last_seen, reports.LAST_SEEN_SQL),
+    (reports.ordered_report, reports.ORDERED_REPORT_SQL),
+    (reports.labeled_fact, reports.LABELED_FACT_SQL),
+    (reports.top_k_regions, reports.TOP_K_REGIONS_SQL),
+    (reports.latest_row, reports.LATEST_ROW_SQL),
+    (reports.latest_datasource, reports.LATEST_DATASOURCE_SQL),
+    (reports.latest_datasource_by_trips, reports.LATEST_DATASOURCE_BY_TRIPS_SQL),
+    (reports.regions_any_source, reports.REGIONS_ANY_SOURCE_SQL),
+    (reports.regions_for_source, reports.REGIONS_FOR_SOURCE_SQL),
+    (reports.top_locations, reports.TOP_LOCATIONS_SQL),
+]
+
+ORDERED = {reports.weekly_avg_trips, reports.weekly_avg_trips_integer, reports.ordered_report, reports.top_locations}
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), folder, sql, ordered=job in ORDERED)
