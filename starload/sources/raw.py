@@ -1,0 +1,38 @@
+"""The raw layer: landed lines stored as Parquet, one partition per batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def write_raw(df: DataFrame, root: str, batch: str = "batch_id") -> None:
+    """Write lines partitioned by ``batch``, replacing only the batches present in ``df``.
+
+    Dynamic partition overwrite leaves every other batch's partition untouched, so a replay
+    or a retry of a batch replaces its earlier copy and nothing else.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(batch)
+        .parquet(root)
+    )
+
+
+def read_raw(spark: SparkSession, root: str, schema: T.StructType, batch_ids: list[str] | None = None) -> DataFrame:
+    """The raw layer with ``schema`` (``batch_id`` read as text, so ``007`` stays ``007``).
+
+    With ``batch_ids``, only those partitions are listed and read (partition pruning).
+    """
+    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    df = df.select(*schema.fieldNames())
+    if batch_ids is not None:
+        df = df.where(F.col("batch_id").isin(list(batch_ids)))
+    return df
+
+
+def read_raw_batch(spark: SparkSession, root: str, schema: T.StructType, batch_id: str) -> DataFrame:
+    """Exactly one stored batch; a batch id with no partition gives an empty result."""
+    return read_raw(spark, root, schema, [batch_id])

@@ -3,7 +3,7 @@
 
 import pytest
 
-from starload.plans import reports, star
+from starload.plans import checks, log, reports, star
 from tests.compare import assert_same
 
 CASES = [
@@ -51,3 +51,27 @@ ORDERED = {reports.weekly_avg_trips, reports.weekly_avg_trips_integer, reports.o
 def test_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql, ordered=job in ORDERED)
+
+
+MORE = [
+    (log.load_progress, log.LOAD_PROGRESS_SQL),
+    (log.step_duration_summary, log.STEP_DURATION_SUMMARY_SQL),
+    (log.incomplete_runs, log.INCOMPLETE_RUNS_SQL),
+    (log.failed_steps, log.FAILED_STEPS_SQL),
+    (log.pending_batches, log.PENDING_BATCHES_SQL),
+    (log.replayed_batches, log.REPLAYED_BATCHES_SQL),
+    (checks.batch_quality_report, checks.BATCH_QUALITY_REPORT_SQL),
+    (checks.batch_trip_totals, checks.BATCH_TRIP_TOTALS_SQL),
+    (checks.late_trips_by_batch, checks.LATE_TRIPS_BY_BATCH_SQL),
+    (checks.touched_months_per_batch, checks.TOUCHED_MONTHS_PER_BATCH_SQL),
+    (checks.header_drift_by_batch, checks.HEADER_DRIFT_BY_BATCH_SQL),
+    (checks.label_spelling_variants, checks.LABEL_SPELLING_VARIANTS_SQL),
+    (checks.region_first_batch, checks.REGION_FIRST_BATCH_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_checks_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), folder, sql)
