@@ -14,6 +14,7 @@ can be rerun, for any batch, any number of times, without double counting.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions import blank_to_null, month_text, surrogate_key, trip_time
+from starload.operators.loadlog import load_progress, pending_batches
 from starload.operators.star import fact_counts
 from starload.operators.status import status_rows
 from starload.schemas import FAILED, REQUIRED_COLUMNS, STARTED, STEPS, SUCCEEDED
@@ -295,3 +297,63 @@ def first_load(spark: SparkSession, tables: str) -> DataFrame:
     runs = uploads.where(F.col("batch_id") == first)
     Loader(wh, lines).load(runs)
     return wh.fact()
+
+
+def resume_step(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each run, the first step (in load order) whose latest attempt did not succeed:
+    ``(run_id, batch_id, header, from_step)``; runs with every step done are left out."""
+    progress = load_progress(log)
+    done = progress.where(F.col("state") == SUCCEEDED).groupBy(F.col("hashid").alias("run_id")).agg(
+        F.collect_set("step").alias("_done")
+    )
+    first_open = F.coalesce(
+        *[F.when(~F.array_contains(F.coalesce("_done", F.array().cast("array<string>")), s), F.lit(s)) for s in STEPS]
+    )
+    return (
+        runs.select("run_id", "batch_id", "header")
+        .join(done, "run_id", "left")
+        .select("run_id", "batch_id", "header", first_open.alias("from_step"))
+        .where(F.col("from_step").isNotNull())
+    )
+
+
+def resume(loader: Loader, uploads: DataFrame) -> None:
+    """Rerun, from its first unfinished step onwards, the latest run of every batch whose
+    fact step never succeeded and whose file exists. Steps replace their own batch's
+    partitions, so partial writes left by a crash are overwritten, never added twice."""
+    pending = pending_batches(uploads, loader.wh.log())
+    runs = pending.join(uploads.select("run_id", "batch_id", "header"), pending["last_run_id"] == uploads["run_id"])
+    runs = runs.select(uploads["run_id"], uploads["batch_id"], "header").where(F.col("header").isNotNull())
+    # The plan reads the log that the reruns append to, so fix it before running them.
+    todo = resume_step(loader.wh.log(), runs).checkpoint(eager=True)
+    for step in STEPS:
+        group = todo.where(F.col("from_step") == step)
+        if not group.isEmpty():
+            loader.load(group, from_step=step)
+
+
+def load_concurrently(loader: Loader, run_sets: list[DataFrame]) -> None:
+    """Run several loads on the same warehouse at the same time, one Spark job thread each.
+
+    Their per-batch writes are disjoint; compaction and log appends take turns within this
+    process, and every compaction happens after its own load's writes, so the last one of
+    each month sees every batch."""
+    with ThreadPoolExecutor(max_workers=len(run_sets)) as pool:
+        for future in [pool.submit(loader.load, runs) for runs in run_sets]:
+            future.result()
+
+
+def load_batches_concurrently(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the uploaded batches as two concurrent loads (the earlier and the later half of
+    the batch ids); the fact must equal loading them one after the other."""
+    lines, uploads = _inputs(spark, tables)
+    runs = first_runs(uploads)
+    ids = [r["batch_id"] for r in runs.select("batch_id").orderBy("batch_id").collect()]
+    wh = new_warehouse(spark, tables)
+    loader = Loader(wh, lines)
+    if len(ids) < 2:
+        loader.load(runs)
+        return wh.fact()
+    middle = ids[len(ids) // 2]
+    load_concurrently(loader, [runs.where(F.col("batch_id") < middle), runs.where(F.col("batch_id") >= middle)])
+    return wh.fact()
