@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.operators.star import fact_counts, first_batch_members
+from starload.plans.sql_fragments import thour, ukey
 from starload.sources.tables import read_input
 
 
@@ -48,3 +49,22 @@ def growth_by_batch(lines: DataFrame, batches: DataFrame) -> DataFrame:
 def fact_growth_by_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Star schema size after each uploaded batch, applied in ascending order from empty."""
     return growth_by_batch(read_input(spark, tables, "trip_lines"), read_input(spark, tables, "trip_uploads"))
+
+
+FACT_GROWTH_BY_BATCH_SQL = f"""
+WITH cells AS (
+  SELECT {ukey('region')} AS r, {ukey('datasource')} AS d, {thour('datetime')} AS h, min(batch_id) AS b
+  FROM trip_lines GROUP BY ALL),
+regions AS (SELECT min(batch_id) AS b FROM trip_lines WHERE region <> '' GROUP BY {ukey('region')}),
+sources AS (SELECT min(batch_id) AS b FROM trip_lines WHERE datasource <> '' GROUP BY {ukey('datasource')}),
+per AS (
+  SELECT u.batch_id,
+         (SELECT count(*) FROM trip_lines t WHERE t.batch_id = u.batch_id) AS d_trips,
+         (SELECT count(*) FROM cells c WHERE c.b = u.batch_id) AS d_cells,
+         (SELECT count(*) FROM regions x WHERE x.b = u.batch_id) AS d_regions,
+         (SELECT count(*) FROM sources x WHERE x.b = u.batch_id) AS d_sources
+  FROM (SELECT DISTINCT batch_id FROM trip_uploads) u)
+SELECT batch_id,
+       CAST(sum(d_trips) OVER w AS BIGINT) AS trips, CAST(sum(d_cells) OVER w AS BIGINT) AS cells,
+       CAST(sum(d_regions) OVER w AS BIGINT) AS regions, CAST(sum(d_sources) OVER w AS BIGINT) AS datasources
+FROM per WINDOW w AS (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

@@ -15,7 +15,6 @@ can be rerun, for any batch, any number of times, without double counting.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from starload.operators.loadlog import load_progress, pending_batches
 from starload.operators.star import fact_counts
 from starload.operators.status import status_rows
 from starload.schemas import FAILED, REQUIRED_COLUMNS, STARTED, STEPS, SUCCEEDED
+from starload.plans.sql_fragments import NEW_CELLS_CTE, RAW_LINES_SELECT, added_to_prior, cells_cte
 from starload.session import new_work_dir
 from starload.sources.raw import write_raw
 from starload.sources.tables import read_input
@@ -38,14 +38,6 @@ class LoadFailed(RuntimeError):
     """A step failed for some runs; its failure rows are already in the log."""
 
 
-@dataclass
-class LoadResult:
-    """Runs that completed every step, and runs that stopped with a failed step."""
-
-    succeeded: DataFrame
-    failed: DataFrame
-
-
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Landed text lines in raw form: text kept exactly except empty becomes null, and the
     trip time typed (null when unreadable). Absent optional columns come back null."""
@@ -122,9 +114,7 @@ class Loader:
         label, key, _, table = KINDS[kind]
 
         def body():
-            raw = self.wh.raw_of(runs)
-            per_batch = dimension_members_by_batch(raw, label, key)
-            write_raw(per_batch, self.wh.path("members", kind))
+            self.store_members(runs, kind)
             self.wh.compact_dimension(kind)
 
         self._run_step(runs, table, body)
@@ -133,20 +123,29 @@ class Loader:
         """Fact step: store each batch's hourly counts, then recompute the touched months."""
 
         def body():
-            raw = self.wh.raw_of(runs)
-            cells = fact_counts(raw, by=["batch_id"]).withColumn("month", month_text("datetime"))
-            cells = cells.select(*schemas.FACT.fieldNames(), "batch_id", "month")
-            (
-                cells.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id", "month")
-                .parquet(self.wh.path("cells"))
-            )
+            self.store_cells(runs)
             touched = self.wh.cells().join(runs.select("batch_id").distinct(), "batch_id", "left_semi").select("month")
             self.wh.compact_fact(touched)
 
         self._run_step(runs, "facttrips", body)
 
+    def store_cells(self, runs: DataFrame) -> None:
+        """Replace the stored hourly counts of the runs' batches, split by month."""
+        raw = self.wh.raw_of(runs)
+        cells = fact_counts(raw, by=["batch_id"]).withColumn("month", month_text("datetime"))
+        cells = cells.select(*schemas.FACT.fieldNames(), "batch_id", "month")
+        (
+            cells.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "month")
+            .parquet(self.wh.path("cells"))
+        )
+
+    def store_members(self, runs: DataFrame, kind: str) -> None:
+        """Replace the stored dimension members of the runs' batches."""
+        label, key, _, _ = KINDS[kind]
+        write_raw(dimension_members_by_batch(self.wh.raw_of(runs), label, key), self.wh.path("members", kind))
+
     # --- whole loads ------------------------------------------------------------------
 
     def load(self, runs: DataFrame, from_step: str = "raw", to_step: str = "facttrips") -> DataFrame:
@@ -321,9 +320,9 @@ def resume(loader: Loader, uploads: DataFrame) -> None:
     """Rerun, from its first unfinished step onwards, the latest run of every batch whose
     fact step never succeeded and whose file exists. Steps replace their own batch's
     partitions, so partial writes left by a crash are overwritten, never added twice."""
-    pending = pending_batches(uploads, loader.wh.log())
-    runs = pending.join(uploads.select("run_id", "batch_id", "header"), pending["last_run_id"] == uploads["run_id"])
-    runs = runs.select(uploads["run_id"], uploads["batch_id"], "header").where(F.col("header").isNotNull())
+    pending = pending_batches(uploads, loader.wh.log()).select(F.col("last_run_id").alias("run_id"))
+    runs = uploads.select("run_id", "batch_id", "header").join(pending, "run_id", "left_semi")
+    runs = runs.where(F.col("header").isNotNull())
     # The plan reads the log that the reruns append to, so fix it before running them.
     todo = resume_step(loader.wh.log(), runs).checkpoint(eager=True)
     for step in STEPS:
@@ -357,3 +356,16 @@ def load_batches_concurrently(spark: SparkSession, tables: str) -> DataFrame:
     middle = ids[len(ids) // 2]
     load_concurrently(loader, [runs.where(F.col("batch_id") < middle), runs.where(F.col("batch_id") >= middle)])
     return wh.fact()
+
+
+INGEST_RAW_SQL = RAW_LINES_SELECT
+
+REBUILD_FROM_RAW_SQL = f"WITH {NEW_CELLS_CTE} SELECT * FROM new_cells"
+
+FIRST_LOAD_SQL = f"""
+WITH {cells_cte('first_cells', 'batch_id = (SELECT min(batch_id) FROM trip_lines)')}
+SELECT * FROM first_cells"""
+
+LOAD_BATCH_SQL = f"""
+WITH {cells_cte('batch_cells', 'batch_id = (SELECT min(batch_id) FROM trip_uploads)')}
+{added_to_prior('batch_cells')}"""

@@ -30,11 +30,30 @@ def thour(s: str) -> str:
     return f"date_trunc('hour', {ttime(s)})"
 
 
-# Trip counts of all lines per region key, datasource key and hour.
-NEW_CELLS_CTE = f"""new_cells AS (
+def cells_cte(name: str, where: str = "true") -> str:
+    """Trip counts per region key, datasource key and hour of the lines passing ``where``."""
+    return f"""{name} AS (
   SELECT {ukey('region')} AS cdregion, {ukey('datasource')} AS cddatasource,
          {thour('datetime')} AS datetime, count(*) AS count_trips
-  FROM trip_lines GROUP BY ALL)"""
+  FROM trip_lines WHERE {where} GROUP BY ALL)"""
+
+
+def added_to_prior(cells: str) -> str:
+    """The prior fact with the cells of CTE ``cells`` added in."""
+    return f"""SELECT cdregion, cddatasource, datetime, CAST(sum(count_trips) AS BIGINT) AS count_trips
+  FROM (SELECT cdregion, cddatasource, datetime, count_trips FROM trip_cells_prior
+        UNION ALL SELECT * FROM {cells})
+  GROUP BY ALL"""
+
+
+# Trip counts of all lines per region key, datasource key and hour.
+NEW_CELLS_CTE = cells_cte("new_cells")
+
+# Raw form of the landed lines: empty text as null, trip time typed.
+RAW_LINES_SELECT = f"""SELECT batch_id, nullif(region, '') AS region, nullif(start_point, '') AS start_point,
+       nullif(end_point, '') AS end_point, {ttime('datetime')} AS datetime,
+       nullif(datasource, '') AS datasource, nullif(notes, '') AS notes
+FROM trip_lines"""
 
 
 def first_members_cte(name: str, label: str, key: str, prior: str) -> str:
@@ -53,10 +72,6 @@ def first_members_cte(name: str, label: str, key: str, prior: str) -> str:
 
 # F: the fact after all trip lines are added to the prior fact; R, S: the dimensions.
 STAR_CTES = f"""{NEW_CELLS_CTE},
-F AS (
-  SELECT cdregion, cddatasource, datetime, CAST(sum(count_trips) AS BIGINT) AS count_trips
-  FROM (SELECT cdregion, cddatasource, datetime, count_trips FROM trip_cells_prior
-        UNION ALL SELECT * FROM new_cells)
-  GROUP BY ALL),
+F AS ({added_to_prior('new_cells')}),
 {first_members_cte('R', 'region', 'cdregion', 'region_dim_prior')},
 {first_members_cte('S', 'datasource', 'cddatasource', 'source_dim_prior')}"""

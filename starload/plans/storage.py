@@ -7,9 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starload import schemas
 from starload.operators import quality
+from starload.plans.sql_fragments import STAR_CTES, ttime
 from starload.plans.star import current_star
 from starload.session import new_work_dir
 from starload.sources import catalog
@@ -55,7 +57,7 @@ def quarantine_bad_rows(spark: SparkSession, tables: str) -> DataFrame:
     _, bad = quality.split_bad_rows(lines)
     root = new_work_dir(spark, "quarantine")
     write_raw(bad.select(*[c for c in bad.columns if c != "batch_id"], "batch_id"), root)
-    schema = schemas.TRIP_LINES.add("reason", "string")
+    schema = T.StructType([*schemas.TRIP_LINES.fields, T.StructField("reason", T.StringType())])
     return read_raw(spark, root, schema)
 
 
@@ -86,3 +88,23 @@ def serving_tables(spark: SparkSession, tables: str, database: str = "starload_s
     location = new_work_dir(spark, "serving")
     catalog.save_serving(spark, database, location, s.regions, s.sources, s.fact)
     return spark.table(f"{database}.facttrips")
+
+
+RAW_BATCH_WRITE_SQL = "SELECT batch_id, region, start_point, end_point, datetime, datasource, notes FROM trip_lines"
+RAW_BATCH_SCAN_SQL = RAW_BATCH_WRITE_SQL
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT batch_id, region, start_point, end_point, datetime, datasource, notes,
+         CASE WHEN {ttime('datetime')} IS NULL THEN 'bad_time'
+              WHEN coalesce(region, '') = '' THEN 'no_region'
+              WHEN coalesce(datasource, '') = '' THEN 'no_datasource' END AS reason
+  FROM trip_lines)
+WHERE reason IS NOT NULL"""
+
+SQL_VIEWS_SQL = f"""
+WITH {STAR_CTES}
+SELECT 'facttrips' AS view, count(*) AS rows FROM F
+UNION ALL SELECT 'dimregions', count(*) FROM R
+UNION ALL SELECT 'dimdatasources', count(*) FROM S
+UNION ALL SELECT 'vw_trips', count(*) FROM trip_lines"""

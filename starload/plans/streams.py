@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans.loads import Loader, new_warehouse
+from starload.plans.sql_fragments import NEW_CELLS_CTE, first_members_cte
 from starload.session import new_work_dir
 from starload.sources.tables import read_input, table_glob
 from starload.streaming import batches, hourly, members, progress
@@ -45,3 +46,11 @@ def load_new_batches(spark: SparkSession, tables: str) -> DataFrame:
     loader = Loader(wh, read_input(spark, tables, "trip_lines"))
     _finish(batches.start_new_batch_loads(loader, table_glob(tables, "trip_uploads"), wh.path("checkpoints", "new_batches"), base_path=tables))
     return wh.fact()
+
+
+STREAM_HOURLY_COUNTS_SQL = f"WITH {NEW_CELLS_CTE} SELECT * FROM new_cells"
+
+STREAM_DIMENSION_MEMBERS_SQL = f"""
+WITH empty_dim AS (SELECT CAST(NULL AS VARCHAR) AS cdregion, CAST(NULL AS VARCHAR) AS region WHERE false),
+{first_members_cte('members', 'region', 'cdregion', 'empty_dim')}
+SELECT cdregion, region FROM members"""

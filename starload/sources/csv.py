@@ -67,5 +67,12 @@ def write_landed_csv(df: DataFrame, root: str, header: str) -> None:
     cols = [(F.col(n) if n in df.columns else F.lit(None).cast("string")).alias(n) for n in names]
     out = df.select(*cols, "batch_id").repartition("batch_id")
     out.write.mode("append").partitionBy("batch_id").options(
-        header="true", quote='"', escape='"', encoding="UTF-8", emptyValue='""', nullValue=""
+        header="true",
+        quote='"',
+        escape='"',
+        encoding="UTF-8",
+        emptyValue='""',
+        nullValue="",
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
     ).csv(root)
