@@ -5,7 +5,9 @@ from starload.functions.labels import blank_to_null, fold_case, label_equals, su
 from starload.functions.keys import key_match
 from starload.functions.times import (
     hour_bucket,
+    hour_of_prefix,
     hour_of_text,
+    hour_prefix,
     month_text,
     trip_time,
     trip_time_of_text,
@@ -21,6 +23,8 @@ __all__ = [
     "key_match",
     "hour_bucket",
     "hour_of_text",
+    "hour_of_prefix",
+    "hour_prefix",
     "month_text",
     "trip_time",
     "trip_time_of_text",

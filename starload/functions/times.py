@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 # Accepted trip time text: yyyy-MM-dd HH:mm:ss, ASCII digits, nothing around it.
 TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
+# The same form with minutes and seconds in range, so that only the date and hour remain
+# to be checked; those are checked once per distinct hour, not once per line.
+HOUR_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,9 +46,21 @@ def hour_bucket(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), zero, zero)
 
 
+def hour_prefix(c: Column | str) -> Column:
+    """The ``yyyy-MM-dd HH`` part of trip time text whose form and minutes and seconds are
+    valid, else null. ``hour_of_prefix`` turns it into the clock hour."""
+    c = _col(c)
+    return F.when(c.rlike(HOUR_PREFIX_PATTERN), F.substring(c, 1, 13))
+
+
+def hour_of_prefix(prefix: Column | str) -> Column:
+    """The clock hour named by an ``hour_prefix``; null when the date or hour is not real."""
+    return F.concat(_col(prefix), F.lit(":00:00")).try_cast(T.TimestampNTZType())
+
+
 def hour_of_text(c: Column | str) -> Column:
     """The clock hour of trip time text, or null when the text is not a valid time."""
-    return hour_bucket(trip_time_of_text(c))
+    return hour_of_prefix(hour_prefix(c))
 
 
 def week_start(ts: Column | str) -> Column:

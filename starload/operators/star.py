@@ -12,8 +12,9 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starload.functions import blank_to_null, fold_case, hour_bucket, surrogate_key, trip_time
+from starload.functions import blank_to_null, fold_case, hour_bucket, hour_of_prefix, hour_prefix, surrogate_key, trip_time
 
 
 def _time(df: DataFrame, time: str) -> Column:
@@ -57,6 +58,27 @@ def first_batch_members(df: DataFrame, label: str, key: str, batch: str = "batch
     return first.select(key, F.col("m.l").alias(label), F.col("m.b").alias(batch))
 
 
+def _label_hour_groups(
+    df: DataFrame, region: str, datasource: str, time: str, by: Sequence[str]
+) -> DataFrame:
+    """Lines per (region text, datasource text, hour), possibly with one hour split over
+    several rows; callers aggregate again on their own keys.
+
+    Text times are grouped on their validated ``yyyy-MM-dd HH`` prefix and only the distinct
+    prefixes are parsed, so the per-line work is one pattern match.
+    """
+    text_time = isinstance(df.schema[time].dataType, T.StringType)
+    slot = hour_prefix(time) if text_time else hour_bucket(_time(df, time))
+    groups = df.groupBy(
+        *by,
+        blank_to_null(region).alias("region"),
+        blank_to_null(datasource).alias("datasource"),
+        slot.alias("_slot"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    hour = hour_of_prefix("_slot") if text_time else F.col("_slot")
+    return groups.select(*by, "region", "datasource", hour.alias("hour"), "trips")
+
+
 def hourly_counts(
     df: DataFrame,
     region: str = "region",
@@ -69,12 +91,8 @@ def hourly_counts(
     Output ``(*by, region, datasource, hour, trips)``; empty hours give no row and nulls form
     their own groups.
     """
-    return df.groupBy(
-        *by,
-        blank_to_null(region).alias("region"),
-        blank_to_null(datasource).alias("datasource"),
-        hour_bucket(_time(df, time)).alias("hour"),
-    ).agg(F.count(F.lit(1)).alias("trips"))
+    groups = _label_hour_groups(df, region, datasource, time, by)
+    return groups.groupBy(*by, "region", "datasource", "hour").agg(F.sum("trips").cast("bigint").alias("trips"))
 
 
 def fact_counts(
@@ -89,7 +107,7 @@ def fact_counts(
     Every line counts once, repeated lines separately; null keys and hours form their own
     cells. Output ``(*by, cdregion, cddatasource, datetime, count_trips)``.
     """
-    text = hourly_counts(df, region, datasource, time, by)
+    text = _label_hour_groups(df, region, datasource, time, by)
     keyed = text.select(
         *by,
         surrogate_key("region").alias("cdregion"),
