@@ -140,3 +140,33 @@ def top_locations(fact: DataFrame, regions: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` regions with the most trips, ``(region, trips)``, trips descending."""
     top = top_regions(fact, regions, k, rank_by="trips")
     return top.select("region", F.col("score").cast("bigint").alias("trips"))
+
+
+def weekly_trips(fact: DataFrame, regions: DataFrame) -> DataFrame:
+    """Trips (summed, not averaged over cells) and non-empty cells per region and week."""
+    labeled = attach_labels(fact, regions, "cdregion", "region").select(
+        "region", week_start("datetime").alias("week_start_date"), "count_trips"
+    )
+    return labeled.groupBy("region", "week_start_date").agg(
+        F.sum("count_trips").cast("bigint").alias("trips"), F.count(F.lit(1)).alias("cells")
+    )
+
+
+def source_share(fact: DataFrame, regions: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each datasource's trips in each region and its share of the region's trips.
+
+    Trips are summed per key pair first; the region totals come from a second aggregate
+    over those few rows, joined back on the region key, so no window holds a whole region.
+    """
+    pairs = fact.groupBy("cdregion", "cddatasource").agg(F.sum("count_trips").alias("trips"))
+    totals = pairs.groupBy("cdregion").agg(F.sum("trips").alias("_region_trips"))
+    shared = pairs.join(totals, pairs["cdregion"].eqNullSafe(totals["cdregion"])).drop(totals["cdregion"])
+    labeled = attach_labels(attach_labels(shared, regions, "cdregion", "region"), sources, "cddatasource", "datasource")
+    return labeled.select(
+        "cdregion",
+        "cddatasource",
+        "region",
+        "datasource",
+        F.col("trips").cast("bigint").alias("trips"),
+        (F.col("trips") / F.col("_region_trips")).cast("double").alias("share"),
+    )

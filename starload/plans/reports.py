@@ -179,3 +179,32 @@ WITH {STAR_CTES}
 SELECT R.region, CAST(sum(F.count_trips) AS BIGINT) AS trips
 FROM F JOIN R ON F.cdregion = R.cdregion GROUP BY F.cdregion, R.region
 ORDER BY trips DESC, R.region, F.cdregion LIMIT 2"""
+
+
+def region_week_trip_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips and non-empty cells per region and week."""
+    s = current_star(spark, tables)
+    return reports.weekly_trips(s.fact, s.regions)
+
+
+REGION_WEEK_TRIP_TOTALS_SQL = f"""
+WITH {STAR_CTES}
+SELECT R.region, CAST(date_trunc('week', F.datetime) AS DATE) AS week_start_date,
+       CAST(sum(F.count_trips) AS BIGINT) AS trips, count(*) AS cells
+FROM F LEFT JOIN R ON F.cdregion = R.cdregion GROUP BY ALL"""
+
+
+def datasource_share_by_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Each datasource's trips per region and its share of the region's trips."""
+    s = current_star(spark, tables)
+    return reports.source_share(s.fact, s.regions, s.sources)
+
+
+DATASOURCE_SHARE_BY_REGION_SQL = f"""
+WITH {STAR_CTES},
+pairs AS (SELECT cdregion, cddatasource, sum(count_trips) AS trips FROM F GROUP BY ALL),
+totals AS (SELECT cdregion, sum(trips) AS t FROM pairs GROUP BY ALL)
+SELECT p.cdregion, p.cddatasource, R.region, S.datasource, CAST(p.trips AS BIGINT) AS trips,
+       CAST(p.trips AS DOUBLE) / CAST(t.t AS DOUBLE) AS share
+FROM pairs p JOIN totals t ON p.cdregion IS NOT DISTINCT FROM t.cdregion
+LEFT JOIN R ON p.cdregion = R.cdregion LEFT JOIN S ON p.cddatasource = S.cddatasource"""

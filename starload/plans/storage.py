@@ -108,3 +108,7 @@ SELECT 'facttrips' AS view, count(*) AS rows FROM F
 UNION ALL SELECT 'dimregions', count(*) FROM R
 UNION ALL SELECT 'dimdatasources', count(*) FROM S
 UNION ALL SELECT 'vw_trips', count(*) FROM trip_lines"""
+
+LOADABLE_ROWS_SQL = f"""
+SELECT * FROM trip_lines
+WHERE {ttime('datetime')} IS NOT NULL AND coalesce(region, '') <> '' AND coalesce(datasource, '') <> ''"""

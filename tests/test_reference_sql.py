@@ -3,7 +3,7 @@
 
 import pytest
 
-from starload.plans import checks, log, reports, star
+from starload.plans import checks, history, log, reports, star, storage
 from tests.compare import assert_same
 
 CASES = [
@@ -41,6 +41,8 @@ CASES = [
     (reports.regions_any_source, reports.REGIONS_ANY_SOURCE_SQL),
     (reports.regions_for_source, reports.REGIONS_FOR_SOURCE_SQL),
     (reports.top_locations, reports.TOP_LOCATIONS_SQL),
+    (reports.region_week_trip_totals, reports.REGION_WEEK_TRIP_TOTALS_SQL),
+    (reports.datasource_share_by_region, reports.DATASOURCE_SHARE_BY_REGION_SQL),
 ]
 
 ORDERED = {reports.weekly_avg_trips, reports.weekly_avg_trips_integer, reports.ordered_report, reports.top_locations}
@@ -67,6 +69,13 @@ MORE = [
     (checks.header_drift_by_batch, checks.HEADER_DRIFT_BY_BATCH_SQL),
     (checks.label_spelling_variants, checks.LABEL_SPELLING_VARIANTS_SQL),
     (checks.region_first_batch, checks.REGION_FIRST_BATCH_SQL),
+    (storage.loadable_rows, storage.LOADABLE_ROWS_SQL),
+    (storage.quarantine_bad_rows, storage.QUARANTINE_BAD_ROWS_SQL),
+    (storage.raw_batch_write, storage.RAW_BATCH_WRITE_SQL),
+    (storage.raw_batch_scan, storage.RAW_BATCH_SCAN_SQL),
+    (storage.sql_views, storage.SQL_VIEWS_SQL),
+    (storage.serving_tables, star.FACT_TRIPS_SQL),
+    (history.fact_growth_by_batch, history.FACT_GROWTH_BY_BATCH_SQL),
 ]
 
 
