@@ -133,7 +133,8 @@ class Loader:
         """Replace the stored hourly counts of the runs' batches, split by month."""
         raw = self.wh.raw_of(runs)
         cells = fact_counts(raw, by=["batch_id"]).withColumn("month", month_text("datetime"))
-        cells = cells.select(*schemas.FACT.fieldNames(), "batch_id", "month")
+        # A batch-month holds at most one row per cell, so one file per folder.
+        cells = cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").repartition("batch_id", "month")
         (
             cells.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -144,7 +145,8 @@ class Loader:
     def store_members(self, runs: DataFrame, kind: str) -> None:
         """Replace the stored dimension members of the runs' batches."""
         label, key, _, _ = KINDS[kind]
-        write_raw(dimension_members_by_batch(self.wh.raw_of(runs), label, key), self.wh.path("members", kind))
+        members = dimension_members_by_batch(self.wh.raw_of(runs), label, key).repartition("batch_id")
+        write_raw(members, self.wh.path("members", kind))
 
     # --- whole loads ------------------------------------------------------------------
 
@@ -268,12 +270,12 @@ def rebuild(source: Warehouse, target: Warehouse) -> Warehouse:
     ``target``, in one pass per table; ``source``'s tables are left untouched."""
     raw = source.raw()
     for kind, (label, key, _, _) in KINDS.items():
-        write_raw(dimension_members_by_batch(raw, label, key), target.path("members", kind))
+        write_raw(dimension_members_by_batch(raw, label, key).repartition("batch_id"), target.path("members", kind))
         target.compact_dimension(kind)
     cells = fact_counts(raw, by=["batch_id"]).withColumn("month", month_text("datetime"))
-    cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").write.mode("overwrite").partitionBy(
-        "batch_id", "month"
-    ).parquet(target.path("cells"))
+    cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").repartition("batch_id", "month").write.mode(
+        "overwrite"
+    ).partitionBy("batch_id", "month").parquet(target.path("cells"))
     target.compact_fact(None)
     return target
 
