@@ -67,6 +67,28 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+# Up to this many partition values are listed on the driver and filtered by value, which
+# prunes partitions at planning time; a longer list is applied as a semi-join instead.
+PRUNING_LIST_LIMIT = 10_000
+
+
+def restrict_partitions(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose partition ``column`` is among ``values`` (nulls match nulls).
+
+    The distinct values of a load are few (its batch ids, the months it touches), so they
+    are listed and turned into a partition filter that Spark applies before listing files.
+    """
+    distinct = values.select(column).distinct()
+    listed = [r[0] for r in distinct.limit(PRUNING_LIST_LIMIT + 1).collect()]
+    if len(listed) > PRUNING_LIST_LIMIT:
+        return df.join(distinct, df[column].eqNullSafe(distinct[column]), "left_semi")
+    present = [v for v in listed if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(listed):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
 class Warehouse:
     """A star schema under ``root``: paths, readers and compaction."""
 
@@ -106,10 +128,10 @@ class Warehouse:
         return df
 
     def raw_of(self, batches: DataFrame) -> DataFrame:
-        """Raw lines of the batches listed in ``batches`` (a ``batch_id`` column)."""
-        return read_raw(self.spark, self.path("raw"), RAW_STORED).select(*schemas.RAW_TRIPS.fieldNames()).join(
-            batches.select("batch_id").distinct(), "batch_id", "left_semi"
-        )
+        """Raw lines of the batches listed in ``batches`` (a ``batch_id`` column), reading
+        only their partitions."""
+        raw = read_raw(self.spark, self.path("raw"), RAW_STORED).select(*schemas.RAW_TRIPS.fieldNames())
+        return restrict_partitions(raw, batches.select("batch_id"), "batch_id")
 
     def members(self, kind: str) -> DataFrame:
         label, key, schema, _ = KINDS[kind]
@@ -170,12 +192,14 @@ class Warehouse:
             self.dimension_view(kind).coalesce(1).write.mode("overwrite").parquet(self.path(table))
 
     def fact_view(self, months: DataFrame | None = None) -> DataFrame:
-        """Seed cells plus every batch's cells, summed per cell (with its month)."""
+        """Seed cells plus every batch's cells, summed per cell (with its month). With
+        ``months``, only those month partitions are read."""
         cols = [*schemas.FACT.fieldNames(), "month"]
-        both = self.seed_cells().select(*cols).unionByName(self.cells().select(*cols))
+        seed, cells = self.seed_cells().select(*cols), self.cells().select(*cols)
         if months is not None:
-            wanted = months.select(F.col("month").alias("_month")).distinct()
-            both = both.join(wanted, both["month"].eqNullSafe(wanted["_month"]), "left_semi")
+            wanted = months.select("month")
+            seed, cells = restrict_partitions(seed, wanted, "month"), restrict_partitions(cells, wanted, "month")
+        both = seed.unionByName(cells)
         return both.groupBy(*schemas.FACT_KEYS, "month").agg(F.sum("count_trips").cast("bigint").alias("count_trips"))
 
     def compact_fact(self, months: DataFrame | None) -> None:
