@@ -29,7 +29,7 @@ from starload.plans.sql_fragments import NEW_CELLS_CTE, RAW_LINES_SELECT, added_
 from starload.session import new_work_dir
 from starload.sources.raw import write_raw
 from starload.sources.tables import read_input
-from starload.sources.warehouse import KINDS, Warehouse
+from starload.sources.warehouse import KINDS, Warehouse, restrict_partitions
 
 MISSING_FILE = "input file not found"
 
@@ -98,7 +98,7 @@ class Loader:
         bad = checked.where(F.col("_problem").isNotNull())
         ok = checked.where(F.col("_problem").isNull()).drop("_problem")
         try:
-            batch_lines = self.lines.join(ok.select("batch_id").distinct(), "batch_id", "left_semi")
+            batch_lines = restrict_partitions(self.lines, ok.select("batch_id"), "batch_id")
             raw = typed_lines(batch_lines)
             write_raw(raw.select(*[c for c in raw.columns if c != "batch_id"], "batch_id"), self.wh.path("raw"))
         except Exception as err:

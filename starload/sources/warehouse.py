@@ -67,16 +67,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-# Up to this many partition values are listed on the driver and filtered by value, which
-# prunes partitions at planning time; a longer list is applied as a semi-join instead.
+# Up to this many values are listed on the driver and filtered by value, which prunes
+# partitions at planning time and row groups at scan time; a longer list is applied as a
+# semi-join instead.
 PRUNING_LIST_LIMIT = 10_000
 
 
 def restrict_partitions(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose partition ``column`` is among ``values`` (nulls match nulls).
+    """Rows of ``df`` whose ``column`` is among ``values`` (nulls match nulls).
 
     The distinct values of a load are few (its batch ids, the months it touches), so they
-    are listed and turned into a partition filter that Spark applies before listing files.
+    are listed and turned into a filter: on a partition column Spark applies it before
+    listing files, on a data column Parquet skips row groups whose statistics exclude it.
     """
     distinct = values.select(column).distinct()
     listed = [r[0] for r in distinct.limit(PRUNING_LIST_LIMIT + 1).collect()]
