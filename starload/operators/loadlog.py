@@ -18,7 +18,7 @@ from starload.schemas import FAILED, STARTED, SUCCEEDED
 LOG_COLUMNS = ("hashid", "datetime", "comments", "step", "state")
 
 
-def status_rows(log: DataFrame) -> DataFrame:
+def usable_rows(log: DataFrame) -> DataFrame:
     """Usable status rows: run, step, state and time all present, exact repeats once."""
     cols = [F.col(c) for c in LOG_COLUMNS]
     usable = F.col("hashid").isNotNull() & F.col("step").isNotNull() & F.col("state").isNotNull() & F.col("datetime").isNotNull()
@@ -27,7 +27,7 @@ def status_rows(log: DataFrame) -> DataFrame:
 
 def latest_attempts(log: DataFrame) -> DataFrame:
     """The rows of each (hashid, step)'s latest attempt."""
-    rows = status_rows(log)
+    rows = usable_rows(log)
     w = Window.partitionBy("hashid", "step")
     begin = F.coalesce(F.max(F.when(F.col("state") == STARTED, F.col("datetime"))).over(w), F.min("datetime").over(w))
     return rows.withColumn("_begin", begin).where(F.col("datetime") >= F.col("_begin")).drop("_begin")

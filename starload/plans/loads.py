@@ -124,7 +124,7 @@ class Loader:
 
         def body():
             self.store_cells(runs)
-            touched = self.wh.cells().join(runs.select("batch_id").distinct(), "batch_id", "left_semi").select("month")
+            touched = restrict_partitions(self.wh.cells(), runs.select("batch_id"), "batch_id").select("month")
             self.wh.compact_fact(touched)
 
         self._run_step(runs, "facttrips", body)

@@ -35,7 +35,7 @@ def start_load_progress(
     rows_root, progress_root = f"{out}/rows", f"{out}/progress"
 
     def handle(df: DataFrame, epoch_id: int) -> None:
-        rows = loadlog.status_rows(df)
+        rows = loadlog.usable_rows(df)
         write_epoch(rows, rows_root, epoch_id)
         touched = rows.select("hashid", "step").distinct()
         stored = read_or_empty(spark, rows_root, with_epoch(schemas.LOAD_LOG)).where(F.col("epoch") <= epoch_id)
