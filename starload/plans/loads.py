@@ -14,6 +14,7 @@ can be rerun, for any batch, any number of times, without double counting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,17 +66,33 @@ def header_problem(header: Column) -> Column:
 
 
 class Loader:
-    """Runs load steps against one warehouse, logging each step of each run."""
-
-    def __init__(self, warehouse: Warehouse, lines: DataFrame):
+    """Runs load steps against one warehouse, logging each step of each run.
+
+    ``publish``, if given, is called with the warehouse at the end of every fact step (for
+    example to replace external copies of the tables with ``sources.jdbc.publish``); a
+    failure there fails the fact step. ``log_sink``, if given, receives every batch of
+    status rows after they are stored (for example an external log table in append mode).
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        lines: DataFrame,
+        publish: Callable[[Warehouse], None] | None = None,
+        log_sink: Callable[[DataFrame], None] | None = None,
+    ):
         self.wh = warehouse
         self.spark: SparkSession = warehouse.spark
         self.lines = lines
+        self.publish = publish
+        self.log_sink = log_sink
 
     # --- logging ----------------------------------------------------------------------
 
     def log(self, rows: DataFrame) -> None:
         self.wh.append_log(rows)
+        if self.log_sink is not None:
+            self.log_sink(rows)
 
     def _run_step(self, runs: DataFrame, step: str, body) -> None:
         """Log ``started``, run ``body``, then log ``succeeded`` or ``failed`` for ``runs``."""
@@ -126,6 +143,8 @@ class Loader:
             self.store_cells(runs)
             touched = restrict_partitions(self.wh.cells(), runs.select("batch_id"), "batch_id").select("month")
             self.wh.compact_fact(touched)
+            if self.publish is not None:
+                self.publish(self.wh)
 
         self._run_step(runs, "facttrips", body)
 
@@ -150,13 +169,22 @@ class Loader:
 
     # --- whole loads ------------------------------------------------------------------
 
-    def load(self, runs: DataFrame, from_step: str = "raw", to_step: str = "facttrips") -> DataFrame:
+    def load(
+        self, runs: DataFrame, from_step: str = "raw", to_step: str = "facttrips", strict: bool = False
+    ) -> DataFrame:
         """Run the steps from ``from_step`` to ``to_step`` for ``runs``, stopping at the first
-        failed step. Returns the runs that passed the raw step (all when starting later)."""
+        failed step. Returns the runs that passed the raw step (all when starting later).
+
+        Runs whose file is missing or unusable are logged failed and skipped; with
+        ``strict`` the load then raises ``LoadFailed`` before any later step, leaving the
+        current tables as they were.
+        """
         runs = runs.select("run_id", "batch_id", "header")
         order = list(STEPS)
         start, stop = order.index(from_step), order.index(to_step)
         ok = self.ingest(runs) if start == 0 else runs
+        if strict and start == 0 and not runs.join(ok.select("run_id"), "run_id", "left_anti").isEmpty():
+            raise LoadFailed("some runs failed at the raw step")
         if start <= 1 <= stop:
             self.grow_dimension(ok, "regions")
         if start <= 2 <= stop:

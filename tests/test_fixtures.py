@@ -229,3 +229,45 @@ def test_inputs_keep_declared_types(spark, clean):
     assert read_input(spark, clean, "trip_cells_prior").schema.simpleString() == (
         "struct<cdregion:string,cddatasource:string,datetime:timestamp_ntz,count_trips:bigint>"
     )
+
+
+def test_strict_load_of_a_missing_file_raises_and_changes_nothing(spark):
+    from starload.plans.loads import LoadFailed, Loader, new_warehouse
+
+    folder = make_tables(
+        spark,
+        {"b1": [("Oslo", "fleet_gps", "2024-01-01 10:00:00")]},
+        uploads=[("r9", "b9", ts("2024-02-01 00:00:00"), ts("2024-02-01 00:00:00"), "landing/b9", None, None)],
+    )
+    wh = new_warehouse(spark, folder)
+    with pytest.raises(LoadFailed):
+        Loader(wh, read_input(spark, folder, "trip_lines")).load(read_input(spark, folder, "trip_uploads"), strict=True)
+    assert wh.fact().count() == 0
+    assert {(r.step, r.state) for r in wh.log().collect()} == {("raw", "started"), ("raw", "failed")}
+
+
+def test_serving_tables_are_bucketed(spark, clean):
+    from starload.plans import storage
+
+    served = storage.serving_tables(spark, clean, database="fixture_serving")
+    assert served.count() == 7
+    described = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED fixture_serving.facttrips").collect()}
+    assert "cdregion" in described.get("Bucket Columns", "")
+    assert "cddatasource" in described.get("Sort Columns", "")
+    assert spark.table("fixture_serving.dimregions").count() == 4
+
+
+def test_publish_hooks_see_each_fact_step_and_every_status_row(spark, clean):
+    from starload.plans.loads import Loader, first_runs, new_warehouse
+
+    published, logged = [], []
+    wh = new_warehouse(spark, clean)
+    loader = Loader(
+        wh,
+        read_input(spark, clean, "trip_lines"),
+        publish=lambda w: published.append(w.fact().count()),
+        log_sink=lambda rows: logged.append(rows.count()),
+    )
+    loader.load(first_runs(read_input(spark, clean, "trip_uploads")))
+    assert published == [7]
+    assert sum(logged) == wh.log().count() == 2 * 4 * 2
