@@ -24,7 +24,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,21 +73,32 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 PRUNING_LIST_LIMIT = 10_000
 
 
-def restrict_partitions(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
+def value_filter(values: DataFrame, column: str) -> Column | None:
+    """A filter keeping rows whose ``column`` is among ``values`` (nulls match nulls), or
+    None when there are too many distinct values to list."""
+    listed = [r[0] for r in values.select(column).distinct().limit(PRUNING_LIST_LIMIT + 1).collect()]
+    if len(listed) > PRUNING_LIST_LIMIT:
+        return None
+    present = [v for v in listed if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(listed):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def restrict_partitions(df: DataFrame, values: DataFrame, column: str, cond: Column | None = None) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among ``values`` (nulls match nulls).
 
     The distinct values of a load are few (its batch ids, the months it touches), so they
     are listed and turned into a filter: on a partition column Spark applies it before
     listing files, on a data column Parquet skips row groups whose statistics exclude it.
+    A ``cond`` already built by ``value_filter`` is used as it is.
     """
-    distinct = values.select(column).distinct()
-    listed = [r[0] for r in distinct.limit(PRUNING_LIST_LIMIT + 1).collect()]
-    if len(listed) > PRUNING_LIST_LIMIT:
+    if cond is None:
+        cond = value_filter(values, column)
+    if cond is None:
+        distinct = values.select(column).distinct()
         return df.join(distinct, df[column].eqNullSafe(distinct[column]), "left_semi")
-    present = [v for v in listed if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if len(present) < len(listed):
-        cond = cond | F.col(column).isNull()
     return df.where(cond)
 
 
@@ -200,7 +211,9 @@ class Warehouse:
         seed, cells = self.seed_cells().select(*cols), self.cells().select(*cols)
         if months is not None:
             wanted = months.select("month")
-            seed, cells = restrict_partitions(seed, wanted, "month"), restrict_partitions(cells, wanted, "month")
+            cond = value_filter(wanted, "month")
+            seed = restrict_partitions(seed, wanted, "month", cond)
+            cells = restrict_partitions(cells, wanted, "month", cond)
         both = seed.unionByName(cells)
         return both.groupBy(*schemas.FACT_KEYS, "month").agg(F.sum("count_trips").cast("bigint").alias("count_trips"))
 

@@ -1,0 +1,23 @@
+"""Value filters used to read only the batches and months a load touches."""
+
+import pytest
+
+from starload.sources import warehouse
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_restrict_keeps_exactly_the_listed_values(spark, monkeypatch, limit):
+    monkeypatch.setattr(warehouse, "PRUNING_LIST_LIMIT", limit)
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4)], "k string, v int")
+    wanted = spark.createDataFrame([("a",), (None,), ("a",), ("z",)], "k string")
+    got = sorted(r.v for r in warehouse.restrict_partitions(df, wanted, "k").collect())
+    assert got == [1, 3]
+    none = spark.createDataFrame([], "k string")
+    assert warehouse.restrict_partitions(df, none, "k").count() == 0
+
+
+def test_restrict_on_a_frame_derived_from_the_same_table(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "PRUNING_LIST_LIMIT", 0)
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    got = warehouse.restrict_partitions(df, df.where(df.v == 1), "k").collect()
+    assert [r.v for r in got] == [1]
