@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions import label_equals, week_start
+from starload.functions import label_equals, month_text, week_start
 from starload.operators.star import attach_labels, restrict_to_keys
 
 
@@ -170,3 +170,11 @@ def source_share(fact: DataFrame, regions: DataFrame, sources: DataFrame) -> Dat
         F.col("trips").cast("bigint").alias("trips"),
         (F.col("trips") / F.col("_region_trips")).cast("double").alias("share"),
     )
+
+
+def month_sizes(fact: DataFrame) -> DataFrame:
+    """Cells and trips per calendar month of the fact (``yyyy-MM``, null for unreadable
+    times): the size of each stored fact partition, for sizing compaction and buckets."""
+    return fact.groupBy(month_text("datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("count_trips").cast("bigint").alias("trips")
+    )

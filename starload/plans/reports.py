@@ -208,3 +208,14 @@ SELECT p.cdregion, p.cddatasource, R.region, S.datasource, CAST(p.trips AS BIGIN
        CAST(p.trips AS DOUBLE) / CAST(t.t AS DOUBLE) AS share
 FROM pairs p JOIN totals t ON p.cdregion IS NOT DISTINCT FROM t.cdregion
 LEFT JOIN R ON p.cdregion = R.cdregion LEFT JOIN S ON p.cddatasource = S.cddatasource"""
+
+
+def fact_partition_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Cells and trips per month of the current fact."""
+    return reports.month_sizes(current_star(spark, tables).fact)
+
+
+FACT_PARTITION_SIZES_SQL = f"""
+WITH {STAR_CTES}
+SELECT strftime(datetime, '%Y-%m') AS month, count(*) AS cells, CAST(sum(count_trips) AS BIGINT) AS trips
+FROM F GROUP BY ALL"""

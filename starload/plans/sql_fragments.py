@@ -1,4 +1,4 @@
-"""Reference SQL fragments, in DuckDB's dialect, shared by the reference queries that test
+"""SQL fragments, in DuckDB's dialect, shared by the SQL restatements that test
 the jobs. They restate the label and time rules in a second engine:
 
 * ``ulower(x)``: DuckDB's ``lower`` maps the dotted capital I to a plain ``i`` and never

@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a DuckDB reference query over the same tables."""
+"""Multiset comparison of a Spark result with a DuckDB SQL restatement over the same tables."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Load jobs write a real warehouse in the shared folder; their tables must equal the
-reference SQL of the star schema, and replays or reruns must change nothing."""
+SQL restatement of the star schema, and replays or reruns must change nothing."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +9,13 @@ from tests.compare import assert_same, rows_of
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_fact_trips_matches_reference(spark, request, which):
+def test_fact_trips_matches_sql_restatement(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(loads.fact_trips(spark, folder), folder, star.FACT_TRIPS_SQL)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_dimensions_match_reference(spark, request, which):
+def test_dimensions_match_sql_restatement(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(loads.dim_regions(spark, folder), folder, star.DIM_REGIONS_SQL)
     assert_same(loads.dim_datasources(spark, folder), folder, star.DIM_DATASOURCES_SQL)

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, on the smallest tables and on the odd copy
+"""Each job against its SQL restatement in DuckDB, on the smallest tables and on the odd copy
 (nulls, repeated rows, repeated keys)."""
 
 import pytest
@@ -43,6 +43,7 @@ CASES = [
     (reports.top_locations, reports.TOP_LOCATIONS_SQL),
     (reports.region_week_trip_totals, reports.REGION_WEEK_TRIP_TOTALS_SQL),
     (reports.datasource_share_by_region, reports.DATASOURCE_SHARE_BY_REGION_SQL),
+    (reports.fact_partition_sizes, reports.FACT_PARTITION_SIZES_SQL),
 ]
 
 ORDERED = {reports.weekly_avg_trips, reports.weekly_avg_trips_integer, reports.ordered_report, reports.top_locations}
@@ -50,7 +51,7 @@ ORDERED = {reports.weekly_avg_trips, reports.weekly_avg_trips_integer, reports.o
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_sql_restatement(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql, ordered=job in ORDERED)
 
@@ -81,6 +82,6 @@ MORE = [
 
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_checks_match_reference_sql(spark, request, which, job, sql):
+def test_checks_match_sql_restatement(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
