@@ -30,7 +30,7 @@ from starload.plans.sql_fragments import NEW_CELLS_CTE, RAW_LINES_SELECT, added_
 from starload.session import new_work_dir
 from starload.sources.raw import write_raw
 from starload.sources.tables import read_input
-from starload.sources.warehouse import KINDS, Warehouse, restrict_partitions
+from starload.sources.warehouse import KINDS, Warehouse, restrict_partitions, value_filter
 
 MISSING_FILE = "input file not found"
 
@@ -86,71 +86,95 @@ class Loader:
         self.lines = lines
         self.publish = publish
         self.log_sink = log_sink
+        self._pending: list[DataFrame] = []
 
     # --- logging ----------------------------------------------------------------------
 
-    def log(self, rows: DataFrame) -> None:
-        self.wh.append_log(rows)
+    def log(self, rows: DataFrame, defer: bool = False) -> None:
+        """Store status rows. With ``defer`` they are held back and stored with the next
+        rows, so a step's end rows and the next step's start rows take one write."""
+        self._pending.append(rows)
+        if defer:
+            return
+        batch = self._pending[0]
+        for more in self._pending[1:]:
+            batch = batch.unionByName(more)
+        self._pending = []
+        self.wh.append_log(batch)
         if self.log_sink is not None:
-            self.log_sink(rows)
+            self.log_sink(batch)
+
+    def flush_log(self) -> None:
+        if self._pending:
+            last = self._pending.pop()
+            self.log(last)
 
     def _run_step(self, runs: DataFrame, step: str, body) -> None:
-        """Log ``started``, run ``body``, then log ``succeeded`` or ``failed`` for ``runs``."""
+        """Log ``started``, run ``body``, then log ``succeeded`` (held for the next write)
+        or ``failed`` for ``runs``."""
         self.log(status_rows(runs, step, STARTED))
         try:
             body()
         except Exception as err:
             self.log(status_rows(runs, step, FAILED, f"{type(err).__name__}: {err}"))
             raise LoadFailed(f"step {step} failed") from err
-        self.log(status_rows(runs, step, SUCCEEDED))
+        self.log(status_rows(runs, step, SUCCEEDED), defer=True)
 
     # --- steps ------------------------------------------------------------------------
 
     def ingest(self, runs: DataFrame) -> DataFrame:
         """Raw step: copy the lines of every loadable run's batch to the raw layer. Runs whose
         file is missing or lacks a required column are logged failed. Returns loadable runs."""
+        ok, _ = self._ingest(runs)
+        self.flush_log()
+        return ok
+
+    def _ingest(self, runs: DataFrame) -> tuple[DataFrame, Column | None]:
         runs = runs.select("run_id", "batch_id", "header")
         checked = runs.withColumn("_problem", header_problem(F.col("header")))
         self.log(status_rows(runs, "raw", STARTED))
         bad = checked.where(F.col("_problem").isNotNull())
         ok = checked.where(F.col("_problem").isNull()).drop("_problem")
         try:
-            batch_lines = restrict_partitions(self.lines, ok.select("batch_id"), "batch_id")
+            batches = value_filter(ok.select("batch_id"), "batch_id")
+            batch_lines = restrict_partitions(self.lines, ok.select("batch_id"), "batch_id", batches)
             raw = typed_lines(batch_lines)
             write_raw(raw.select(*[c for c in raw.columns if c != "batch_id"], "batch_id"), self.wh.path("raw"))
         except Exception as err:
             self.log(status_rows(runs, "raw", FAILED, f"{type(err).__name__}: {err}"))
             raise LoadFailed("step raw failed") from err
         self.log(
-            status_rows(ok, "raw", SUCCEEDED).unionByName(status_rows(bad, "raw", FAILED, F.col("_problem")))
+            status_rows(ok, "raw", SUCCEEDED).unionByName(status_rows(bad, "raw", FAILED, F.col("_problem"))),
+            defer=True,
         )
-        return ok
+        return ok, batches
 
-    def grow_dimension(self, runs: DataFrame, kind: str) -> None:
-        """Dimension step: store each batch's members, then recompute the dimension."""
+    def grow_dimension(self, runs: DataFrame, kind: str, batches: Column | None = None) -> None:
+        """Dimension step: store each batch's members, then recompute the dimension.
+        ``batches`` is the runs' batch filter when already listed."""
         label, key, _, table = KINDS[kind]
 
         def body():
-            self.store_members(runs, kind)
+            self.store_members(runs, kind, batches)
             self.wh.compact_dimension(kind)
 
         self._run_step(runs, table, body)
 
-    def add_trips(self, runs: DataFrame) -> None:
+    def add_trips(self, runs: DataFrame, batches: Column | None = None) -> None:
         """Fact step: store each batch's hourly counts, then recompute the touched months."""
 
         def body():
-            self.store_cells(runs)
-            touched = restrict_partitions(self.wh.cells(), runs.select("batch_id"), "batch_id").select("month")
-            self.wh.compact_fact(touched)
+            self.store_cells(runs, batches)
+            touched = restrict_partitions(self.wh.cells(), runs.select("batch_id"), "batch_id", batches)
+            self.wh.compact_fact(touched.select("month"))
             if self.publish is not None:
                 self.publish(self.wh)
 
         self._run_step(runs, "facttrips", body)
 
-    def store_cells(self, runs: DataFrame) -> None:
+    def store_cells(self, runs: DataFrame, batches: Column | None = None) -> None:
         """Replace the stored hourly counts of the runs' batches, split by month."""
-        raw = self.wh.raw_of(runs)
+        raw = self.wh.raw_of(runs, batches)
         cells = fact_counts(raw, by=["batch_id"]).withColumn("month", month_text("datetime"))
         # A batch-month holds at most one row per cell, so one file per folder.
         cells = cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").repartition("batch_id", "month")
@@ -161,10 +185,10 @@ class Loader:
             .parquet(self.wh.path("cells"))
         )
 
-    def store_members(self, runs: DataFrame, kind: str) -> None:
+    def store_members(self, runs: DataFrame, kind: str, batches: Column | None = None) -> None:
         """Replace the stored dimension members of the runs' batches."""
         label, key, _, _ = KINDS[kind]
-        members = dimension_members_by_batch(self.wh.raw_of(runs), label, key).repartition("batch_id")
+        members = dimension_members_by_batch(self.wh.raw_of(runs, batches), label, key).repartition("batch_id")
         write_raw(members, self.wh.path("members", kind))
 
     # --- whole loads ------------------------------------------------------------------
@@ -182,15 +206,21 @@ class Loader:
         runs = runs.select("run_id", "batch_id", "header")
         order = list(STEPS)
         start, stop = order.index(from_step), order.index(to_step)
-        ok = self.ingest(runs) if start == 0 else runs
-        if strict and start == 0 and not runs.join(ok.select("run_id"), "run_id", "left_anti").isEmpty():
-            raise LoadFailed("some runs failed at the raw step")
-        if start <= 1 <= stop:
-            self.grow_dimension(ok, "regions")
-        if start <= 2 <= stop:
-            self.grow_dimension(ok, "datasources")
-        if stop == 3:
-            self.add_trips(ok)
+        try:
+            if start == 0:
+                ok, batches = self._ingest(runs)
+            else:
+                ok, batches = runs, value_filter(runs.select("batch_id"), "batch_id")
+            if strict and start == 0 and not runs.join(ok.select("run_id"), "run_id", "left_anti").isEmpty():
+                raise LoadFailed("some runs failed at the raw step")
+            if start <= 1 <= stop:
+                self.grow_dimension(ok, "regions", batches)
+            if start <= 2 <= stop:
+                self.grow_dimension(ok, "datasources", batches)
+            if stop == 3:
+                self.add_trips(ok, batches)
+        finally:
+            self.flush_log()
         return ok
 
 
@@ -362,13 +392,15 @@ def resume(loader: Loader, uploads: DataFrame) -> None:
 
 
 def load_concurrently(loader: Loader, run_sets: list[DataFrame]) -> None:
-    """Run several loads on the same warehouse at the same time, one Spark job thread each.
+    """Run several loads on the same warehouse at the same time, one thread (and one loader)
+    each.
 
     Their per-batch writes are disjoint; compaction and log appends take turns within this
     process, and every compaction happens after its own load's writes, so the last one of
     each month sees every batch."""
+    loaders = [Loader(loader.wh, loader.lines, loader.publish, loader.log_sink) for _ in run_sets]
     with ThreadPoolExecutor(max_workers=len(run_sets)) as pool:
-        for future in [pool.submit(loader.load, runs) for runs in run_sets]:
+        for future in [pool.submit(one.load, runs) for one, runs in zip(loaders, run_sets)]:
             future.result()
 
 

@@ -140,11 +140,11 @@ class Warehouse:
             df = df.where(F.col("batch_id").isin(list(batch_ids)))
         return df
 
-    def raw_of(self, batches: DataFrame) -> DataFrame:
+    def raw_of(self, batches: DataFrame, cond: Column | None = None) -> DataFrame:
         """Raw lines of the batches listed in ``batches`` (a ``batch_id`` column), reading
-        only their partitions."""
+        only their partitions (``cond``: their filter, when already listed)."""
         raw = read_raw(self.spark, self.path("raw"), RAW_STORED).select(*schemas.RAW_TRIPS.fieldNames())
-        return restrict_partitions(raw, batches.select("batch_id"), "batch_id")
+        return restrict_partitions(raw, batches.select("batch_id"), "batch_id", cond)
 
     def members(self, kind: str) -> DataFrame:
         label, key, schema, _ = KINDS[kind]
