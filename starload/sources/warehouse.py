@@ -123,7 +123,7 @@ class Warehouse:
             sources.select(*schemas.SOURCE_DIM.fieldNames()).write.mode("overwrite").parquet(self.path("seed", "datasources"))
         if fact is not None:
             seeded = fact.select(*schemas.FACT.fieldNames()).withColumn("month", month_text("datetime"))
-            seeded.write.mode("overwrite").partitionBy("month").parquet(self.path("seed", "cells"))
+            seeded.repartition("month").write.mode("overwrite").partitionBy("month").parquet(self.path("seed", "cells"))
         if log is not None:
             self.append_log(log.select(*schemas.LOAD_LOG.fieldNames()))
         self.compact_dimension("regions")
