@@ -405,18 +405,17 @@ def load_concurrently(loader: Loader, run_sets: list[DataFrame]) -> None:
 
 
 def load_batches_concurrently(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the uploaded batches as two concurrent loads (the earlier and the later half of
-    the batch ids); the fact must equal loading them one after the other."""
+    """Load the uploaded batches as two concurrent loads, split at the approximate median of
+    a hash of the batch id; the fact must equal loading them one after the other."""
     lines, uploads = _inputs(spark, tables)
-    runs = first_runs(uploads)
-    ids = [r["batch_id"] for r in runs.select("batch_id").orderBy("batch_id").collect()]
+    runs = first_runs(uploads).withColumn("_h", F.xxhash64("batch_id"))
+    median = runs.agg(F.percentile_approx("_h", 0.5)).first()[0]
     wh = new_warehouse(spark, tables)
     loader = Loader(wh, lines)
-    if len(ids) < 2:
+    if median is None:
         loader.load(runs)
         return wh.fact()
-    middle = ids[len(ids) // 2]
-    load_concurrently(loader, [runs.where(F.col("batch_id") < middle), runs.where(F.col("batch_id") >= middle)])
+    load_concurrently(loader, [runs.where(F.col("_h") <= median), runs.where(F.col("_h") > median)])
     return wh.fact()
 
 
