@@ -2,7 +2,8 @@
 
 Loading batches one at a time in ascending order adds, at each batch, its lines to the trip
 total, and the cells and members whose first batch it is. So each cell's and member's first
-batch is found once (an aggregate), counted per batch, and turned into running totals.
+batch is found once (an aggregate), counted per batch, and turned into running totals over
+days of batches and then over the batches of each day.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from starload.operators.star import fact_counts, first_batch_members
 from starload.plans.sql_fragments import thour, ukey
 from starload.sources.tables import read_input
 
+# Batch ids are the landing time, yyyyMMdd_HHmmss; their first 8 characters name the day.
+BUCKET_PREFIX = 8
+
 
 def growth_by_batch(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch of ``batches``: trips, cells, regions and datasources after loading every
@@ -34,15 +38,25 @@ def growth_by_batch(lines: DataFrame, batches: DataFrame) -> DataFrame:
     per_batch = batches.select("batch_id").distinct()
     for part in (new_trips, new_cells, new_regions, new_sources):
         per_batch = per_batch.join(part, "batch_id", "left")
-    # One row per batch: the running totals need the batches in order, and the batch list
-    # is the only input of this window.
-    running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_batch.select(
-        "batch_id",
-        *[
-            F.sum(F.coalesce(F.col(f"d_{c}"), F.lit(0))).over(running).cast("bigint").alias(c)
-            for c in ("trips", "cells", "regions", "datasources")
-        ],
+    measures = ("trips", "cells", "regions", "datasources")
+    per_batch = per_batch.select(
+        "batch_id", F.substring("batch_id", 1, BUCKET_PREFIX).alias("_bucket"),
+        *[F.coalesce(F.col(f"d_{m}"), F.lit(0)).alias(f"d_{m}") for m in measures],
+    )
+    # Running totals in two levels, so that no window holds every batch: a prefix of the
+    # batch id orders buckets the same way the ids are ordered, so totals of earlier buckets
+    # plus the running totals inside a bucket give the running totals over all batches.
+    bucket_sums = per_batch.groupBy("_bucket").agg(*[F.sum(f"d_{m}").alias(f"b_{m}") for m in measures])
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucket_sums.select(
+        "_bucket", *[F.coalesce(F.sum(f"b_{m}").over(earlier), F.lit(0)).alias(f"o_{m}") for m in measures]
+    )
+    inside = Window.partitionBy("_bucket").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_batch.select(
+        "batch_id", "_bucket", *[F.sum(f"d_{m}").over(inside).alias(f"r_{m}") for m in measures]
+    )
+    return running.join(offsets, "_bucket").select(
+        "batch_id", *[(F.col(f"r_{m}") + F.col(f"o_{m}")).cast("bigint").alias(m) for m in measures]
     )
 
 
