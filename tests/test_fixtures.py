@@ -271,3 +271,39 @@ def test_publish_hooks_see_each_fact_step_and_every_status_row(spark, clean):
     loader.load(first_runs(read_input(spark, clean, "trip_uploads")))
     assert published == [7]
     assert sum(logged) == wh.log().count() == 2 * 4 * 2
+
+
+def test_replays_leave_dimensions_unchanged(spark, clean):
+    from starload.plans.loads import Loader, first_runs, later_runs, new_warehouse
+
+    uploads = read_input(spark, clean, "trip_uploads")
+    replays = uploads.withColumn("run_id", F.concat(F.col("run_id"), F.lit("_again")))
+    wh = new_warehouse(spark, clean)
+    loader = Loader(wh, read_input(spark, clean, "trip_lines"))
+    loader.load(first_runs(uploads))
+    before = [sorted(tuple(r) for r in t.collect()) for t in (wh.regions(), wh.sources(), wh.fact())]
+    loader.load(replays)
+    after = [sorted(tuple(r) for r in t.collect()) for t in (wh.regions(), wh.sources(), wh.fact())]
+    assert before == after
+    assert later_runs(uploads.unionByName(replays)).count() == replays.count()
+
+
+def test_resume_finishes_a_crashed_load_without_double_counting(spark, clean):
+    from starload.operators.status import status_rows
+    from starload.plans.loads import Loader, first_runs, new_warehouse, resume
+
+    uploads = read_input(spark, clean, "trip_uploads")
+    runs = first_runs(uploads)
+    wh = new_warehouse(spark, clean)
+    loader = Loader(wh, read_input(spark, clean, "trip_lines"))
+    loader.load(runs.where(F.col("batch_id") == "b001"))
+    # b002 crashed in its fact step: raw and members stored, counts stored, nothing compacted.
+    crashed = runs.where(F.col("batch_id") == "b002")
+    loader.load(crashed, to_step="dimdatasources")
+    loader.store_cells(crashed)
+    wh.append_log(status_rows(crashed, "facttrips", "started"))
+    assert wh.fact().agg(F.sum("count_trips")).first()[0] == len(BATCH_A1)
+    resume(loader, uploads)
+    assert labeled(spark, clean, wh.fact()) == labeled(spark, clean, star.fact_from_tables(spark, clean))
+    resume(loader, uploads)
+    assert wh.fact().agg(F.sum("count_trips")).first()[0] == len(BATCH_A1) + len(BATCH_A2)
