@@ -10,14 +10,12 @@ runs again and its loads, being idempotent, leave the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starload import schemas
 from starload.plans.loads import Loader, first_runs
-from starload.sources.warehouse import read_or_empty
-from starload.streaming.common import file_stream, run_available, with_epoch, write_epoch
+from starload.streaming.common import EpochTable, file_stream, run_available
 
 LOADED = T.StructType([T.StructField("batch_id", T.StringType())])
 
@@ -26,13 +24,13 @@ def start_new_batch_loads(
     loader: Loader, source: str, checkpoint: str, base_path: str | None = None, max_files: int | None = None
 ) -> StreamingQuery:
     spark: SparkSession = loader.spark
-    loaded_root = loader.wh.path("loaded_batches")
+    loaded = EpochTable(spark, loader.wh.path("loaded_batches"), LOADED)
 
     def handle(df: DataFrame, epoch_id: int) -> None:
-        earlier = read_or_empty(spark, loaded_root, with_epoch(LOADED)).where(F.col("epoch") < epoch_id)
+        earlier = loaded.current(before=epoch_id)
         runs = first_runs(df).join(earlier.select("batch_id"), "batch_id", "left_anti").checkpoint(eager=True)
         ok = loader.load(runs)
-        write_epoch(ok.select("batch_id").distinct(), loaded_root, epoch_id)
+        loaded.write(ok.select("batch_id").distinct(), epoch_id)
 
     uploads = file_stream(spark, source, schemas.UPLOADS, base_path, max_files)
     return run_available(uploads, handle, checkpoint)

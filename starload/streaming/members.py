@@ -8,13 +8,16 @@ is never rewritten, so its label never changes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload import schemas
 from starload.operators.star import first_batch_members
-from starload.sources.warehouse import read_or_empty
-from starload.streaming.common import file_stream, run_available, with_epoch, write_epoch
+from starload.streaming.common import EpochTable, file_stream, run_available
+
+
+def members_table(spark: SparkSession, out: str, key: str = "cdregion") -> EpochTable:
+    schema = schemas.REGION_DIM if key == "cdregion" else schemas.SOURCE_DIM
+    return EpochTable(spark, out, schema)
 
 
 def start_dimension_members(
@@ -27,17 +30,16 @@ def start_dimension_members(
     base_path: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    schema = schemas.REGION_DIM if key == "cdregion" else schemas.SOURCE_DIM
+    table = members_table(spark, out, key)
 
     def handle(df: DataFrame, epoch_id: int) -> None:
-        stored = read_or_empty(spark, out, with_epoch(schema)).where(F.col("epoch") < epoch_id)
+        stored = table.current(before=epoch_id)
         new = first_batch_members(df, label, key).select(key, label)
-        write_epoch(new.join(stored.select(key), key, "left_anti"), out, epoch_id)
+        table.write(new.join(stored.select(key), key, "left_anti"), epoch_id)
 
     lines = file_stream(spark, source, schemas.TRIP_LINES, base_path, max_files)
     return run_available(lines, handle, checkpoint)
 
 
 def dimension_members(spark: SparkSession, out: str, key: str = "cdregion") -> DataFrame:
-    schema = schemas.REGION_DIM if key == "cdregion" else schemas.SOURCE_DIM
-    return read_or_empty(spark, out, with_epoch(schema)).select(*schema.fieldNames())
+    return members_table(spark, out, key).read()

@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload import schemas
 from starload.operators import loadlog
-from starload.sources.warehouse import read_or_empty
-from starload.streaming.common import file_stream, run_available, with_epoch, write_epoch
+from starload.streaming.common import EpochTable, file_stream, run_available
 
 PROGRESS = T.StructType(
     [
@@ -29,18 +28,32 @@ PROGRESS = T.StructType(
 )
 
 
+def _latest_per_step(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("hashid", "step").agg(
+        F.max_by(F.struct(*PROGRESS.fieldNames(), "epoch"), "epoch").alias("_p")
+    )
+    return latest.select(*[F.col(f"_p.{c}").alias(c) for c in [*PROGRESS.fieldNames(), "epoch"]])
+
+
+def rows_table(spark: SparkSession, out: str) -> EpochTable:
+    return EpochTable(spark, f"{out}/rows", schemas.LOAD_LOG)
+
+
+def progress_table(spark: SparkSession, out: str) -> EpochTable:
+    return EpochTable(spark, f"{out}/progress", PROGRESS, _latest_per_step)
+
+
 def start_load_progress(
     spark: SparkSession, source: str, out: str, checkpoint: str, base_path: str | None = None, max_files: int | None = None
 ) -> StreamingQuery:
-    rows_root, progress_root = f"{out}/rows", f"{out}/progress"
+    stored_rows, progress = rows_table(spark, out), progress_table(spark, out)
 
     def handle(df: DataFrame, epoch_id: int) -> None:
         rows = loadlog.usable_rows(df)
-        write_epoch(rows, rows_root, epoch_id)
+        stored_rows.write(rows, epoch_id)
         touched = rows.select("hashid", "step").distinct()
-        stored = read_or_empty(spark, rows_root, with_epoch(schemas.LOAD_LOG)).where(F.col("epoch") <= epoch_id)
-        relevant = stored.join(touched, ["hashid", "step"], "left_semi").drop("epoch")
-        write_epoch(loadlog.load_progress(relevant).drop("last_comments"), progress_root, epoch_id)
+        relevant = stored_rows.current(before=epoch_id + 1).join(touched, ["hashid", "step"], "left_semi").drop("epoch")
+        progress.write(loadlog.load_progress(relevant).drop("last_comments"), epoch_id)
 
     log = file_stream(spark, source, schemas.LOAD_LOG, base_path, max_files)
     return run_available(log, handle, checkpoint)
@@ -48,6 +61,4 @@ def start_load_progress(
 
 def load_progress(spark: SparkSession, out: str) -> DataFrame:
     """The live status: each (run, step) as of the latest epoch that touched it."""
-    stored = read_or_empty(spark, f"{out}/progress", with_epoch(PROGRESS))
-    latest = stored.groupBy("hashid", "step").agg(F.max_by(F.struct(*PROGRESS.fieldNames()), "epoch").alias("_p"))
-    return latest.select(*[F.col(f"_p.{c}").alias(c) for c in PROGRESS.fieldNames()])
+    return progress_table(spark, out).read()

@@ -29,8 +29,9 @@ def _sorted(df):
     return sorted(rows_of(df), key=str)
 
 
-def _stream_twice(tmp_path, df, column, start):
-    """Land the first half of the parts, run the stream, land the rest, run it again."""
+def _stream_twice(tmp_path, df, column, start, compact=None):
+    """Land the first half of the parts, run the stream (then ``compact``), land the rest,
+    run it again."""
     staged = str(tmp_path / "staged")
     source = tmp_path / "source"
     os.makedirs(source)
@@ -39,6 +40,8 @@ def _stream_twice(tmp_path, df, column, start):
     for i, p in enumerate(parts):
         if i == half:
             start().awaitTermination()
+            if compact is not None:
+                compact()
         for name in os.listdir(p):
             if name.endswith(".parquet"):
                 os.link(os.path.join(p, name), source / f"{i:03d}-{name}")
@@ -50,7 +53,13 @@ def test_hourly_counts_resume(spark, odd, tmp_path):
     lines = read_input(spark, odd, "trip_lines")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     source = str(tmp_path / "source")
-    _stream_twice(tmp_path, lines, "batch_id", lambda: hourly.start_hourly_counts(spark, source, out, ckpt, max_files=1))
+    _stream_twice(
+        tmp_path,
+        lines,
+        "batch_id",
+        lambda: hourly.start_hourly_counts(spark, source, out, ckpt, max_files=1),
+        compact=lambda: hourly.counts_table(spark, out).compact(),
+    )
     assert _sorted(hourly.hourly_counts(spark, out)) == _sorted(fact_counts(lines))
 
 
@@ -58,7 +67,13 @@ def test_dimension_members_resume(spark, odd, tmp_path):
     lines = read_input(spark, odd, "trip_lines")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     source = str(tmp_path / "source")
-    _stream_twice(tmp_path, lines, "batch_id", lambda: members.start_dimension_members(spark, source, out, ckpt, max_files=1))
+    _stream_twice(
+        tmp_path,
+        lines,
+        "batch_id",
+        lambda: members.start_dimension_members(spark, source, out, ckpt, max_files=1),
+        compact=lambda: members.members_table(spark, out).compact(),
+    )
     expected = first_batch_members(lines, "region", "cdregion").select("cdregion", "region")
     assert _sorted(members.dimension_members(spark, out)) == _sorted(expected)
 
@@ -67,7 +82,13 @@ def test_load_progress_resume(spark, odd, tmp_path):
     log = read_input(spark, odd, "load_status").withColumn("_part", F.substring("hashid", 1, 1))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     source = str(tmp_path / "source")
-    _stream_twice(tmp_path, log, "_part", lambda: progress.start_load_progress(spark, source, out, ckpt, max_files=1))
+    _stream_twice(
+        tmp_path,
+        log,
+        "_part",
+        lambda: progress.start_load_progress(spark, source, out, ckpt, max_files=1),
+        compact=lambda: (progress.rows_table(spark, out).compact(), progress.progress_table(spark, out).compact()),
+    )
     expected = loadlog.load_progress(read_input(spark, odd, "load_status")).drop("last_comments")
     assert _sorted(progress.load_progress(spark, out)) == _sorted(expected)
 
