@@ -307,3 +307,25 @@ def test_resume_finishes_a_crashed_load_without_double_counting(spark, clean):
     assert labeled(spark, clean, wh.fact()) == labeled(spark, clean, star.fact_from_tables(spark, clean))
     resume(loader, uploads)
     assert wh.fact().agg(F.sum("count_trips")).first()[0] == len(BATCH_A1) + len(BATCH_A2)
+
+
+def test_rankings_break_ties_by_label_then_key(spark):
+    # Three regions with two cells and two trips each; labels decide the order.
+    folder = make_tables(
+        spark,
+        {
+            "b1": [
+                ("Pune", "fleet_gps", "2024-01-01 10:00:00"),
+                ("Pune", "fleet_gps", "2024-01-01 11:00:00"),
+                ("Lima", "fleet_gps", "2024-01-01 10:00:00"),
+                ("Lima", "fleet_gps", "2024-01-01 12:00:00"),
+                ("Kyiv", "taxi_meter", "2024-01-01 09:00:00"),
+                ("Kyiv", "taxi_meter", "2024-01-01 13:00:00"),
+            ]
+        },
+    )
+    assert [r.region for r in reports.top_k_regions(spark, folder).collect()] == ["Kyiv", "Lima"]
+    assert [tuple(r) for r in reports.top_locations(spark, folder).collect()] == [("Kyiv", 2), ("Lima", 2)]
+    assert [tuple(r) for r in reports.latest_datasource(spark, folder).collect()] == [("taxi_meter", ts("2024-01-01 13:00:00"))]
+    latest = reports.latest_row(spark, folder).collect()
+    assert len(latest) == 1 and latest[0].datetime == ts("2024-01-01 13:00:00")
