@@ -30,7 +30,7 @@ from starload.plans.sql_fragments import NEW_CELLS_CTE, RAW_LINES_SELECT, added_
 from starload.session import new_work_dir
 from starload.sources.raw import write_raw
 from starload.sources.tables import read_input
-from starload.sources.warehouse import KINDS, Warehouse, restrict_partitions, value_filter
+from starload.sources.warehouse import KINDS, Listed, Warehouse, list_values, restrict_partitions
 
 MISSING_FILE = "input file not found"
 
@@ -129,15 +129,15 @@ class Loader:
         self.flush_log()
         return ok
 
-    def _ingest(self, runs: DataFrame) -> tuple[DataFrame, Column | None]:
+    def _ingest(self, runs: DataFrame) -> tuple[DataFrame, Listed]:
         runs = runs.select("run_id", "batch_id", "header")
         checked = runs.withColumn("_problem", header_problem(F.col("header")))
         self.log(status_rows(runs, "raw", STARTED))
         bad = checked.where(F.col("_problem").isNotNull())
         ok = checked.where(F.col("_problem").isNull()).drop("_problem")
         try:
-            batches = value_filter(ok.select("batch_id"), "batch_id")
-            batch_lines = restrict_partitions(self.lines, ok.select("batch_id"), "batch_id", batches)
+            batches = list_values(ok.select("batch_id"), "batch_id")
+            batch_lines = restrict_partitions(self.lines, ok.select("batch_id"), "batch_id", batches.filter())
             raw = typed_lines(batch_lines)
             write_raw(raw.select(*[c for c in raw.columns if c != "batch_id"], "batch_id"), self.wh.path("raw"))
         except Exception as err:
@@ -149,7 +149,7 @@ class Loader:
         )
         return ok, batches
 
-    def grow_dimension(self, runs: DataFrame, kind: str, batches: Column | None = None) -> None:
+    def grow_dimension(self, runs: DataFrame, kind: str, batches: Listed | None = None) -> None:
         """Dimension step: store each batch's members, then recompute the dimension.
         ``batches`` is the runs' batch filter when already listed."""
         label, key, _, table = KINDS[kind]
@@ -160,32 +160,31 @@ class Loader:
 
         self._run_step(runs, table, body)
 
-    def add_trips(self, runs: DataFrame, batches: Column | None = None) -> None:
+    def add_trips(self, runs: DataFrame, batches: Listed | None = None) -> None:
         """Fact step: store each batch's hourly counts, then recompute the touched months."""
 
         def body():
             self.store_cells(runs, batches)
-            touched = restrict_partitions(self.wh.cells(), runs.select("batch_id"), "batch_id", batches)
-            self.wh.compact_fact(touched.select("month"))
+            self.wh.compact_fact(self.wh.months_of(runs, batches))
             if self.publish is not None:
                 self.publish(self.wh)
 
         self._run_step(runs, "facttrips", body)
 
-    def store_cells(self, runs: DataFrame, batches: Column | None = None) -> None:
+    def store_cells(self, runs: DataFrame, batches: Listed | None = None) -> None:
         """Replace the stored hourly counts of the runs' batches, split by month."""
         raw = self.wh.raw_of(runs, batches)
         cells = fact_counts(raw, by=["batch_id"]).withColumn("month", month_text("datetime"))
         # A batch-month holds at most one row per cell, so one file per folder.
-        cells = cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").repartition("batch_id", "month")
+        cells = cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").repartition("month", "batch_id")
         (
             cells.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "month")
+            .partitionBy("month", "batch_id")
             .parquet(self.wh.path("cells"))
         )
 
-    def store_members(self, runs: DataFrame, kind: str, batches: Column | None = None) -> None:
+    def store_members(self, runs: DataFrame, kind: str, batches: Listed | None = None) -> None:
         """Replace the stored dimension members of the runs' batches."""
         label, key, _, _ = KINDS[kind]
         members = dimension_members_by_batch(self.wh.raw_of(runs, batches), label, key).repartition("batch_id")
@@ -210,7 +209,7 @@ class Loader:
             if start == 0:
                 ok, batches = self._ingest(runs)
             else:
-                ok, batches = runs, value_filter(runs.select("batch_id"), "batch_id")
+                ok, batches = runs, list_values(runs.select("batch_id"), "batch_id")
             if strict and start == 0 and not runs.join(ok.select("run_id"), "run_id", "left_anti").isEmpty():
                 raise LoadFailed("some runs failed at the raw step")
             if start <= 1 <= stop:
@@ -331,9 +330,9 @@ def rebuild(source: Warehouse, target: Warehouse) -> Warehouse:
         write_raw(dimension_members_by_batch(raw, label, key).repartition("batch_id"), target.path("members", kind))
         target.compact_dimension(kind)
     cells = fact_counts(raw, by=["batch_id"]).withColumn("month", month_text("datetime"))
-    cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").repartition("batch_id", "month").write.mode(
+    cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").repartition("month", "batch_id").write.mode(
         "overwrite"
-    ).partitionBy("batch_id", "month").parquet(target.path("cells"))
+    ).partitionBy("month", "batch_id").parquet(target.path("cells"))
     target.compact_fact(None)
     return target
 

@@ -7,7 +7,7 @@
     raw/batch_id=<id>/                  typed landed lines of each batch
     members/regions/batch_id=<id>/      dimension members found in each batch
     members/datasources/batch_id=<id>/
-    cells/batch_id=<id>/month=<m>/      hourly trip counts of each batch, per month
+    cells/month=<m>/batch_id=<id>/      hourly trip counts of each batch, per month
     dimregions/, dimdatasources/        current dimensions (compacted)
     facttrips/month=<m>/                current fact (compacted per month)
     trips_load/                         status log, append-only
@@ -21,7 +21,9 @@ never overwritten.
 
 from __future__ import annotations
 
+import re
 import threading
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +33,6 @@ from pyspark.sql import types as T
 from starload import schemas
 from starload.functions import month_text
 from starload.operators import merge
-from starload.sources.raw import read_raw
 
 _COMPACTION_LOCKS: dict[str, threading.RLock] = {}
 _LOCKS_GUARD = threading.Lock()
@@ -54,13 +55,14 @@ KINDS = {
 }
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, or an empty one when no table exists there yet.
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
+    """The table at ``path`` (a folder, or a glob under the table folder ``base``), or an
+    empty one when no table exists there yet.
 
     Only a missing path means "no table yet"; any other failure to read is raised.
     """
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).option("basePath", base or path).parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
@@ -72,18 +74,48 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 # semi-join instead.
 PRUNING_LIST_LIMIT = 10_000
 
+# Partition values that may appear in a path glob as they are.
+_GLOB_SAFE = re.compile(r"^[A-Za-z0-9_.-]+$")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Listed:
+    """The distinct values of a column, listed on the driver (``values`` is None when there
+    were too many to list)."""
+
+    column: str
+    values: list | None
+
+    def filter(self) -> Column | None:
+        if self.values is None:
+            return None
+        present = [v for v in self.values if v is not None]
+        cond = F.col(self.column).isin(present) if present else F.lit(False)
+        if len(present) < len(self.values):
+            cond = cond | F.col(self.column).isNull()
+        return cond
+
+    def glob(self) -> str | None:
+        """``column={v1,v2,...}``: a path glob naming only these partition folders, so that
+        only they are listed; None when a value cannot be named safely in a glob."""
+        if not self.values:
+            return None
+        names = [_NULL_PARTITION if v is None else str(v) for v in self.values]
+        if not all(_GLOB_SAFE.match(n) for n in names):
+            return None
+        return f"{self.column}={{{','.join(names)}}}"
+
+
+def list_values(values: DataFrame, column: str) -> Listed:
+    listed = [r[0] for r in values.select(column).distinct().limit(PRUNING_LIST_LIMIT + 1).collect()]
+    return Listed(column, None if len(listed) > PRUNING_LIST_LIMIT else listed)
+
 
 def value_filter(values: DataFrame, column: str) -> Column | None:
     """A filter keeping rows whose ``column`` is among ``values`` (nulls match nulls), or
     None when there are too many distinct values to list."""
-    listed = [r[0] for r in values.select(column).distinct().limit(PRUNING_LIST_LIMIT + 1).collect()]
-    if len(listed) > PRUNING_LIST_LIMIT:
-        return None
-    present = [v for v in listed if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if len(present) < len(listed):
-        cond = cond | F.col(column).isNull()
-    return cond
+    return list_values(values, column).filter()
 
 
 def restrict_partitions(df: DataFrame, values: DataFrame, column: str, cond: Column | None = None) -> DataFrame:
@@ -91,7 +123,7 @@ def restrict_partitions(df: DataFrame, values: DataFrame, column: str, cond: Col
 
     The distinct values of a load are few (its batch ids, the months it touches), so they
     are listed and turned into a filter: on a partition column Spark applies it before
-    listing files, on a data column Parquet skips row groups whose statistics exclude it.
+    reading files, on a data column Parquet skips row groups whose statistics exclude it.
     A ``cond`` already built by ``value_filter`` is used as it is.
     """
     if cond is None:
@@ -102,6 +134,22 @@ def restrict_partitions(df: DataFrame, values: DataFrame, column: str, cond: Col
     return df.where(cond)
 
 
+def read_partitions(
+    spark: SparkSession, root: str, schema: T.StructType, listed: Listed, values: DataFrame, inner: str = ""
+) -> DataFrame:
+    """Rows of the table at ``root`` whose partition column is among ``listed`` values. When
+    the values can be named in a glob, only their folders are listed and read (``inner``
+    names deeper partition levels, e.g. ``"month=*/"``); otherwise the whole table is read
+    and filtered."""
+    glob = listed.glob()
+    if glob is not None:
+        df = read_or_empty(spark, f"{root}/{inner}{glob}", schema, base=root)
+        return df.where(listed.filter())
+    if listed.values is not None and not listed.values:
+        return spark.createDataFrame([], schema)
+    return restrict_partitions(read_or_empty(spark, root, schema), values, listed.column, listed.filter())
+
+
 class Warehouse:
     """A star schema under ``root``: paths, readers and compaction."""
 
@@ -140,11 +188,18 @@ class Warehouse:
             df = df.where(F.col("batch_id").isin(list(batch_ids)))
         return df
 
-    def raw_of(self, batches: DataFrame, cond: Column | None = None) -> DataFrame:
-        """Raw lines of the batches listed in ``batches`` (a ``batch_id`` column), reading
-        only their partitions (``cond``: their filter, when already listed)."""
-        raw = read_raw(self.spark, self.path("raw"), RAW_STORED).select(*schemas.RAW_TRIPS.fieldNames())
-        return restrict_partitions(raw, batches.select("batch_id"), "batch_id", cond)
+    def raw_of(self, batches: DataFrame, listed: Listed | None = None) -> DataFrame:
+        """Raw lines of the batches listed in ``batches`` (a ``batch_id`` column), listing
+        and reading only their partitions (``listed``: their ids, when already listed)."""
+        listed = listed or list_values(batches, "batch_id")
+        raw = read_partitions(self.spark, self.path("raw"), RAW_STORED, listed, batches)
+        return raw.select(*schemas.RAW_TRIPS.fieldNames())
+
+    def months_of(self, batches: DataFrame, listed: Listed | None = None) -> DataFrame:
+        """The months in which the stored cells of these batches fall."""
+        listed = listed or list_values(batches, "batch_id")
+        cells = read_partitions(self.spark, self.path("cells"), CELLS_STORED, listed, batches, inner="month=*/")
+        return cells.select("month").distinct()
 
     def members(self, kind: str) -> DataFrame:
         label, key, schema, _ = KINDS[kind]
@@ -208,13 +263,14 @@ class Warehouse:
         """Seed cells plus every batch's cells, summed per cell (with its month). With
         ``months``, only those month partitions are read."""
         cols = [*schemas.FACT.fieldNames(), "month"]
-        seed, cells = self.seed_cells().select(*cols), self.cells().select(*cols)
-        if months is not None:
+        if months is None:
+            seed, cells = self.seed_cells(), self.cells()
+        else:
             wanted = months.select("month")
-            cond = value_filter(wanted, "month")
-            seed = restrict_partitions(seed, wanted, "month", cond)
-            cells = restrict_partitions(cells, wanted, "month", cond)
-        both = seed.unionByName(cells)
+            listed = list_values(wanted, "month")
+            seed = read_partitions(self.spark, self.path("seed", "cells"), _with_month(schemas.FACT), listed, wanted)
+            cells = read_partitions(self.spark, self.path("cells"), CELLS_STORED, listed, wanted)
+        both = seed.select(*cols).unionByName(cells.select(*cols))
         return both.groupBy(*schemas.FACT_KEYS, "month").agg(F.sum("count_trips").cast("bigint").alias("count_trips"))
 
     def compact_fact(self, months: DataFrame | None) -> None:
