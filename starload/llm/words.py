@@ -14,6 +14,7 @@ import pyarrow as pa
 
 WORD_BASE = np.uint64(0x9E3779B97F4A7C13)
 GRAM_BASE = np.array([0xC2B2AE3D27D4EB4B], np.uint64)
+PUNCTUATION = np.array([x < 128 and not chr(x).isalnum() for x in range(256)])
 #: Bytes of text hashed at once; a longer text is hashed alone.
 BLOCK_BYTES = 4 << 20
 
@@ -57,9 +58,12 @@ class Words:
     first: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, lower: bool = False) -> Words:
-        """`lower` turns the letters A-Z, and no others, into a-z."""
+    def of(cls, texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+        """`lower` turns the letters A-Z, and no others, into a-z. `plain` ends words at ASCII
+        characters other than letters and digits too."""
         data, offsets = text_bytes(texts)
+        if plain:
+            data = np.where(PUNCTUATION[data], np.uint8(32), data)
         if lower:
             data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
         inside = np.zeros(len(data) + 1, bool)
