@@ -6,7 +6,7 @@ examples don't support, so the model stays small enough to send to every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from starload.llm.words import Words, blocks, mix
 
 #: Features are hashed into 2 ** WEIGHT_BITS weights, at most 4 MB to broadcast.
 WEIGHT_BITS = 20
+Featurize = Callable[[pa.Array], list[np.ndarray]]
 
 
 def features(texts: pa.Array, bits: int = WEIGHT_BITS) -> list[np.ndarray]:
@@ -70,7 +71,7 @@ def turning_point(odds: np.ndarray, positive: np.ndarray) -> float:
     return float(odds[order[best : best + 2]].mean())
 
 
-def train(examples: DataFrame, rows: int, passes: int = 2) -> np.ndarray:
+def train(examples: DataFrame, rows: int, passes: int = 2, featurize: Featurize = features) -> np.ndarray:
     """Weights learnt from `examples` (text, target), of which about `rows` are drawn, by a hash of
     the text. One task trains on them, as bounded work, and the model alone reaches the driver.
 
@@ -84,7 +85,7 @@ def train(examples: DataFrame, rows: int, passes: int = 2) -> np.ndarray:
         model, seen, odds = Ftrl(), [], []
         for batch in batches:
             for block in blocks(batch, "text"):
-                for at, target in zip(features(block["text"]), block["target"].to_pylist(), strict=True):
+                for at, target in zip(featurize(block["text"]), block["target"].to_pylist(), strict=True):
                     odds.append(model.learn(at, target))
                     seen.append((at.astype(np.int32), target))
         for _ in range(passes - 1):
@@ -102,7 +103,7 @@ def train(examples: DataFrame, rows: int, passes: int = 2) -> np.ndarray:
     return weights
 
 
-def scored(documents: DataFrame, weights: np.ndarray) -> DataFrame:
+def scored(documents: DataFrame, weights: np.ndarray, featurize: Featurize = features) -> DataFrame:
     """The rows with `score`, the model's probability for each whole text. The other columns come
     in the struct `document`."""
     shared = documents.sparkSession.sparkContext.broadcast(weights)
@@ -110,7 +111,7 @@ def scored(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                sums = np.array([shared.value[at].sum(dtype=np.float64) for at in features(block["text"])])
+                sums = np.array([shared.value[at].sum(dtype=np.float64) for at in featurize(block["text"])])
                 score = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
                 yield pa.RecordBatch.from_arrays([block["document"], block["text"], pa.array(score)], ["document", "text", "score"])
 
