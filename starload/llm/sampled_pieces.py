@@ -130,7 +130,9 @@ class Pieces:
         text = np.repeat(np.arange(len(texts)), np.diff(first))
         seed = mix(keys[text] + mix((np.arange(len(starts)) - first[text]).astype(np.uint64)))
         home = (total - sizes + np.arange(len(sizes)))[which]
-        place, active, drawn = home + sizes[which], np.arange(len(starts)), []
+        # equal stretches side by side, so that their draws read the same part of the ladder
+        active, drawn = np.argsort(which, kind="stable"), []
+        place, seed = (home + sizes[which])[active], seed[active]
         while len(active):
             seed = mix(seed + np.uint64(1))
             chance = (seed >> np.uint64(12)).astype(np.float64) / (1 << 52) * (1 - 1e-9)

@@ -85,13 +85,13 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
     """Judge each url of (page_id, url, html): page_id, host, path, rule and verdict.
 
     `rule` is the rule that decides, or null where the words do. Null urls, and those without
-    `://`, have an empty host and path and are allowed. Null html is fine: titles only widen the
-    known words. An empty table gives an empty result.
+    `://`, have an empty host and path and are allowed. Null html is fine: words are known from titles
+    and paths, where they stand apart. An empty table gives an empty result.
     """
     host, path = parts_of(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     title = F.lower(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
-    named = urls.select(F.lower(F.concat_ws("/", "host", "path")).alias("text")).union(pages.select(title))
+    named = urls.select(F.lower("path").alias("text")).union(pages.select(title))
     words = named.select(F.explode(F.split("text", r"[^\p{L}]+")).alias("word")).where(F.length("word").between(2, LONGEST_WORD))
     counts = {x["word"]: x["count"] for x in most_frequent(words)}
     for word in SPAM_WORDS:

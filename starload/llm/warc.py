@@ -83,6 +83,8 @@ def parsed(data: bytes, at: int) -> tuple[dict, int]:
     head_end = data.find(b"\r\n\r\n", at)
     if not data.startswith(VERSION, at) or head_end < 0:
         raise ValueError("no record header")
+    if data.find(VERSION, at + 1, head_end) >= 0:
+        raise ValueError("header cut short")
     fields = dict(x.partition(": ")[::2] for x in data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:])
     fields = {k.lower(): v for k, v in fields.items()}
     start = head_end + 4
