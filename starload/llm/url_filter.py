@@ -28,6 +28,8 @@ SPAM_WORDS = ("spam", "pills", "casino", "viagra", "porn", "xxx", "betting", "ja
 #: Words that the split and the score know, the most frequent ones: the models' fixed size.
 KNOWN_WORDS = 50_000
 LONGEST_WORD = 24
+#: Added to each word's count in naive Bayes; small, as most words are rare on one side.
+SMOOTHING = 0.01
 #: Letters in a name that is split; DNS allows 63.
 LONGEST_NAME = 200
 
@@ -112,8 +114,9 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
     learnt = most_frequent(urls.mapInArrow(evidence, "word string, spam boolean"), "spam")
     by_kind = {kind: {x["word"]: x["count"] for x in learnt if x["spam"] == kind} for kind in (True, False)}
     known = set(by_kind[True]) | set(by_kind[False])
-    sums = {kind: sum(x.values()) + len(known) + 1 for kind, x in by_kind.items()}
-    odds = {w: math.log((by_kind[True].get(w, 0) + 1) / sums[True]) - math.log((by_kind[False].get(w, 0) + 1) / sums[False]) for w in known}
+    sums = {kind: sum(x.values()) + SMOOTHING * (len(known) + 1) for kind, x in by_kind.items()}
+    share = {w: [(by_kind[x].get(w, 0) + SMOOTHING) / sums[x] for x in (True, False)] for w in known}
+    odds = {w: math.log(spam / other) for w, (spam, other) in share.items()}
     scores = context.broadcast((odds, math.log(sums[True] / sums[False])))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
