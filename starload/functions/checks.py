@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A coordinate: POINT (lon lat), numbers with optional minus and optional fraction.
-POINT_PATTERN = r"^POINT \(-?\d+(\.\d+)? -?\d+(\.\d+)?\)$"
+POINT_PATTERN = r"^POINT \(-?\d+(\.\d+)? -?\d+(\.\d+)?\)\z"
 
 
 def valid_point(c: Column | str) -> Column:

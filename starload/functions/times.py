@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Accepted trip time text: yyyy-MM-dd HH:mm:ss, ASCII digits, nothing around it.
-TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # The same form with minutes and seconds in range, so that only the date and hour remain
 # to be checked; those are checked once per distinct hour, not once per line.
-HOUR_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d$"
+HOUR_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d\z"
 
 
 def _col(c: Column | str) -> Column:

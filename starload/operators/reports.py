@@ -29,7 +29,7 @@ def group_average(
     """Mean of ``measure`` per group. With ``integer`` the mean is truncated to a whole number,
     as ``sum div count`` (the form an integer-average SQL dialect returns)."""
     if integer:
-        value = F.floor(F.sum(measure) / F.count(measure)).cast("bigint")
+        value = F.expr(f"sum({measure}) div count({measure})")
     else:
         value = F.avg(measure).cast("double")
     return df.groupBy(*keys).agg(value.alias(name))

@@ -247,8 +247,10 @@ def new_warehouse(spark: SparkSession, tables: str, prior: bool = True) -> Wareh
 
 
 def first_runs(uploads: DataFrame) -> DataFrame:
-    """One run per batch: its first upload (earliest trigger, ties to the smallest run id)."""
-    first = uploads.groupBy("batch_id").agg(F.min(F.struct("triggered_at", "run_id", "header")).alias("_r"))
+    """One run per batch: its first upload that has a file, if any has (earliest trigger, ties to
+    the smallest run id)."""
+    order = F.struct(F.col("header").isNull(), "triggered_at", "run_id", "header")
+    first = uploads.groupBy("batch_id").agg(F.min(order).alias("_r"))
     return first.select(F.col("_r.run_id").alias("run_id"), "batch_id", F.col("_r.header").alias("header"))
 
 
@@ -257,13 +259,32 @@ def later_runs(uploads: DataFrame) -> DataFrame:
     return uploads.select("run_id", "batch_id", "header").join(first_runs(uploads).select("run_id"), "run_id", "left_anti")
 
 
+def with_unlisted(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The upload runs, and one more run for each batch that has lines but no listed file."""
+    filed = uploads.where("header is not null").select("batch_id")
+    unlisted = lines.select("batch_id").distinct().join(filed, "batch_id", "left_anti")
+    runs = unlisted.select(
+        F.concat(F.lit("unlisted-"), "batch_id").alias("run_id"),
+        "batch_id",
+        F.lit(None).cast(uploads.schema["triggered_at"].dataType).alias("triggered_at"),
+        F.lit(",".join(REQUIRED_COLUMNS)).alias("header"),
+    )
+    return uploads.select("run_id", "batch_id", "triggered_at", "header").unionByName(runs)
+
+
 def _inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, tables, "trip_lines"), read_input(spark, tables, "trip_uploads")
 
 
+def _all_inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """As ``_inputs``, with a run for every batch that has lines."""
+    lines, uploads = _inputs(spark, tables)
+    return lines, with_unlisted(lines, uploads)
+
+
 def ingest_raw(spark: SparkSession, tables: str) -> DataFrame:
     """Land every upload run's batch in the raw layer; returns the raw layer."""
-    lines, uploads = _inputs(spark, tables)
+    lines, uploads = _all_inputs(spark, tables)
     wh = new_warehouse(spark, tables, prior=False)
     Loader(wh, lines).ingest(uploads)
     return wh.raw()
@@ -271,7 +292,7 @@ def ingest_raw(spark: SparkSession, tables: str) -> DataFrame:
 
 def dim_regions(spark: SparkSession, tables: str) -> DataFrame:
     """The region dimension after every upload run is loaded onto the prior dimension."""
-    lines, uploads = _inputs(spark, tables)
+    lines, uploads = _all_inputs(spark, tables)
     wh = new_warehouse(spark, tables)
     Loader(wh, lines).load(uploads, to_step="dimregions")
     return wh.regions()
@@ -279,7 +300,7 @@ def dim_regions(spark: SparkSession, tables: str) -> DataFrame:
 
 def dim_datasources(spark: SparkSession, tables: str) -> DataFrame:
     """The datasource dimension after every upload run is loaded onto the prior one."""
-    lines, uploads = _inputs(spark, tables)
+    lines, uploads = _all_inputs(spark, tables)
     wh = new_warehouse(spark, tables)
     Loader(wh, lines).load(uploads, from_step="raw", to_step="dimdatasources")
     return wh.sources()
@@ -287,7 +308,7 @@ def dim_datasources(spark: SparkSession, tables: str) -> DataFrame:
 
 def fact_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The fact after every upload run is loaded onto the prior fact."""
-    lines, uploads = _inputs(spark, tables)
+    lines, uploads = _all_inputs(spark, tables)
     wh = new_warehouse(spark, tables)
     Loader(wh, lines).load(uploads)
     return wh.fact()
@@ -303,18 +324,18 @@ def load_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_batch(spark: SparkSession, tables: str, batch_id: str | None = None) -> DataFrame:
     """The fact after loading one batch (default: the smallest batch_id uploaded) onto the
-    prior tables. A batch without a file fails at its raw step and changes nothing."""
+    prior tables. A batch without a file raises ``LoadFailed`` and changes nothing."""
     lines, uploads = _inputs(spark, tables)
     if batch_id is None:
         batch_id = uploads.agg(F.min("batch_id")).first()[0]
     wh = new_warehouse(spark, tables)
-    Loader(wh, lines).load(uploads.where(F.col("batch_id") == batch_id))
+    Loader(wh, lines).load(first_runs(uploads.where(F.col("batch_id") == batch_id)), strict=True)
     return wh.fact()
 
 
 def replay_batch_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load every batch once, then run every replayed upload again; the fact is unchanged."""
-    lines, uploads = _inputs(spark, tables)
+    lines, uploads = _all_inputs(spark, tables)
     wh = new_warehouse(spark, tables)
     loader = Loader(wh, lines)
     loader.load(first_runs(uploads))
@@ -339,7 +360,7 @@ def rebuild(source: Warehouse, target: Warehouse) -> Warehouse:
 
 def rebuild_from_raw(spark: SparkSession, tables: str) -> DataFrame:
     """The fact recomputed from all raw batches at once, with no prior tables."""
-    lines, uploads = _inputs(spark, tables)
+    lines, uploads = _all_inputs(spark, tables)
     wh = new_warehouse(spark, tables, prior=False)
     Loader(wh, lines).ingest(uploads)
     target = Warehouse(spark, new_work_dir(spark, "rebuild"))
@@ -349,7 +370,7 @@ def rebuild_from_raw(spark: SparkSession, tables: str) -> DataFrame:
 def first_load(spark: SparkSession, tables: str) -> DataFrame:
     """With no curated tables yet, load the smallest batch_id of the lines: its own counts
     become the fact."""
-    lines, uploads = _inputs(spark, tables)
+    lines, uploads = _all_inputs(spark, tables)
     first = lines.agg(F.min("batch_id")).first()[0]
     wh = new_warehouse(spark, tables, prior=False)
     runs = uploads.where(F.col("batch_id") == first)
@@ -376,12 +397,13 @@ def resume_step(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def resume(loader: Loader, uploads: DataFrame) -> None:
-    """Rerun, from its first unfinished step onwards, the latest run of every batch whose
-    fact step never succeeded and whose file exists. Steps replace their own batch's
+    """Rerun, from its first unfinished step onwards, the latest run with a file of every batch
+    whose fact step never succeeded. Steps replace their own batch's
     partitions, so partial writes left by a crash are overwritten, never added twice."""
-    pending = pending_batches(uploads, loader.wh.log()).select(F.col("last_run_id").alias("run_id"))
-    runs = uploads.select("run_id", "batch_id", "header").join(pending, "run_id", "left_semi")
-    runs = runs.where(F.col("header").isNotNull())
+    pending = pending_batches(uploads, loader.wh.log()).select("batch_id")
+    filed = uploads.where("header is not null").join(pending, "batch_id", "left_semi")
+    latest = filed.groupBy("batch_id").agg(F.max(F.struct("triggered_at", "run_id", "header")).alias("_r"))
+    runs = latest.select("_r.run_id", "batch_id", "_r.header")
     # The plan reads the log that the reruns append to, so fix it before running them.
     todo = resume_step(loader.wh.log(), runs).checkpoint(eager=True)
     for step in STEPS:

@@ -150,9 +150,9 @@ def regions_any_source(spark: SparkSession, tables: str) -> DataFrame:
 
 REGIONS_ANY_SOURCE_SQL = f"""
 WITH {STAR_CTES}
-SELECT DISTINCT R.region
-FROM F LEFT JOIN R ON F.cdregion = R.cdregion
-LEFT JOIN S ON F.cddatasource = S.cddatasource AND {ulower('S.datasource')} = 'cheap_mobile'"""
+SELECT region FROM R WHERE cdregion IN (SELECT cdregion FROM F)
+UNION
+SELECT NULL FROM F WHERE cdregion IS NULL OR cdregion NOT IN (SELECT cdregion FROM R)"""
 
 
 def regions_for_source(spark: SparkSession, tables: str, name: str = "cheap_mobile") -> DataFrame:
