@@ -7,8 +7,8 @@ all batches of the set, and each status write records the step for every run at
 Single-batch loads, replays, resumed loads and streamed loads are the same job on a
 different set of runs.
 
-Every step replaces only the partitions of the batches it processes and then recomputes
-the current tables from the per-batch data (see ``starload.sources.warehouse``), so any step
+Every step stores a new copy of the batches it processes and then recomputes the current
+tables from the newest copies (see ``starload.sources.warehouse``), so any step
 can be rerun, for any batch, any number of times, without double counting.
 """
 
@@ -28,9 +28,8 @@ from starload.operators.status import status_rows
 from starload.schemas import FAILED, REQUIRED_COLUMNS, STARTED, STEPS, SUCCEEDED
 from starload.plans.sql_fragments import NEW_CELLS_CTE, RAW_LINES_SELECT, added_to_prior, cells_cte
 from starload.session import new_work_dir
-from starload.sources.raw import write_raw
 from starload.sources.tables import read_input
-from starload.sources.warehouse import KINDS, Listed, Warehouse, list_values, restrict_partitions
+from starload.sources.warehouse import KINDS, Warehouse, restrict
 
 MISSING_FILE = "input file not found"
 
@@ -129,17 +128,14 @@ class Loader:
         self.flush_log()
         return ok
 
-    def _ingest(self, runs: DataFrame) -> tuple[DataFrame, Listed]:
+    def _ingest(self, runs: DataFrame) -> tuple[DataFrame, str]:
         runs = runs.select("run_id", "batch_id", "header")
         checked = runs.withColumn("_problem", header_problem(F.col("header")))
         self.log(status_rows(runs, "raw", STARTED))
         bad = checked.where(F.col("_problem").isNotNull())
         ok = checked.where(F.col("_problem").isNull()).drop("_problem")
         try:
-            batches = list_values(ok.select("batch_id"), "batch_id")
-            batch_lines = restrict_partitions(self.lines, ok.select("batch_id"), "batch_id", batches.filter())
-            raw = typed_lines(batch_lines)
-            write_raw(raw.select(*[c for c in raw.columns if c != "batch_id"], "batch_id"), self.wh.path("raw"))
+            load = self.wh.store("raw", typed_lines(restrict(self.lines, ok, "batch_id")), ok.select("batch_id"))
         except Exception as err:
             self.log(status_rows(runs, "raw", FAILED, f"{type(err).__name__}: {err}"))
             raise LoadFailed("step raw failed") from err
@@ -147,48 +143,39 @@ class Loader:
             status_rows(ok, "raw", SUCCEEDED).unionByName(status_rows(bad, "raw", FAILED, F.col("_problem"))),
             defer=True,
         )
-        return ok, batches
+        return ok, load
 
-    def grow_dimension(self, runs: DataFrame, kind: str, batches: Listed | None = None) -> None:
+    def grow_dimension(self, runs: DataFrame, kind: str, load: str | None = None) -> None:
         """Dimension step: store each batch's members, then recompute the dimension.
-        ``batches`` is the runs' batch filter when already listed."""
+        ``load`` names the raw load that holds just these runs' lines, if one does."""
         label, key, _, table = KINDS[kind]
 
         def body():
-            self.store_members(runs, kind, batches)
+            self.store_members(runs, kind, load)
             self.wh.compact_dimension(kind)
 
         self._run_step(runs, table, body)
 
-    def add_trips(self, runs: DataFrame, batches: Listed | None = None) -> None:
+    def add_trips(self, runs: DataFrame, load: str | None = None) -> None:
         """Fact step: store each batch's hourly counts, then recompute the touched months."""
 
         def body():
-            self.store_cells(runs, batches)
-            self.wh.compact_fact(self.wh.months_of(runs, batches))
+            self.store_cells(runs, load)
+            self.wh.compact_fact(runs)
             if self.publish is not None:
                 self.publish(self.wh)
 
         self._run_step(runs, "facttrips", body)
 
-    def store_cells(self, runs: DataFrame, batches: Listed | None = None) -> None:
-        """Replace the stored hourly counts of the runs' batches, split by month."""
-        raw = self.wh.raw_of(runs, batches)
-        cells = fact_counts(raw, by=["batch_id"]).withColumn("month", month_text("datetime"))
-        # A batch-month holds at most one row per cell, so one file per folder.
-        cells = cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").repartition("month", "batch_id")
-        (
-            cells.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch_id")
-            .parquet(self.wh.path("cells"))
-        )
+    def store_cells(self, runs: DataFrame, load: str | None = None) -> None:
+        """Store the hourly counts of the runs' batches, replacing their earlier copies."""
+        self.wh.store_cells(fact_counts(self.wh.raw_of(runs, load), by=["batch_id"]), runs)
 
-    def store_members(self, runs: DataFrame, kind: str, batches: Listed | None = None) -> None:
-        """Replace the stored dimension members of the runs' batches."""
+    def store_members(self, runs: DataFrame, kind: str, load: str | None = None) -> None:
+        """Store the dimension members of the runs' batches, replacing their earlier copies."""
         label, key, _, _ = KINDS[kind]
-        members = dimension_members_by_batch(self.wh.raw_of(runs, batches), label, key).repartition("batch_id")
-        write_raw(members, self.wh.path("members", kind))
+        members = dimension_members_by_batch(self.wh.raw_of(runs, load), label, key)
+        self.wh.store(f"members/{kind}", members, runs.select("batch_id"))
 
     # --- whole loads ------------------------------------------------------------------
 
@@ -207,17 +194,17 @@ class Loader:
         start, stop = order.index(from_step), order.index(to_step)
         try:
             if start == 0:
-                ok, batches = self._ingest(runs)
+                ok, load = self._ingest(runs)
             else:
-                ok, batches = runs, list_values(runs.select("batch_id"), "batch_id")
+                ok, load = runs, None
             if strict and start == 0 and not runs.join(ok.select("run_id"), "run_id", "left_anti").isEmpty():
                 raise LoadFailed("some runs failed at the raw step")
             if start <= 1 <= stop:
-                self.grow_dimension(ok, "regions", batches)
+                self.grow_dimension(ok, "regions", load)
             if start <= 2 <= stop:
-                self.grow_dimension(ok, "datasources", batches)
+                self.grow_dimension(ok, "datasources", load)
             if stop == 3:
-                self.add_trips(ok, batches)
+                self.add_trips(ok, load)
         finally:
             self.flush_log()
         return ok
@@ -346,15 +333,12 @@ def replay_batch_load(spark: SparkSession, tables: str) -> DataFrame:
 def rebuild(source: Warehouse, target: Warehouse) -> Warehouse:
     """Recompute both dimensions and the fact from every raw batch of ``source`` into
     ``target``, in one pass per table; ``source``'s tables are left untouched."""
-    raw = source.raw()
+    raw, batches = source.raw(), source.copies("raw").select("batch_id")
     for kind, (label, key, _, _) in KINDS.items():
-        write_raw(dimension_members_by_batch(raw, label, key).repartition("batch_id"), target.path("members", kind))
+        target.store(f"members/{kind}", dimension_members_by_batch(raw, label, key), batches)
         target.compact_dimension(kind)
-    cells = fact_counts(raw, by=["batch_id"]).withColumn("month", month_text("datetime"))
-    cells.select(*schemas.FACT.fieldNames(), "batch_id", "month").repartition("month", "batch_id").write.mode(
-        "overwrite"
-    ).partitionBy("month", "batch_id").parquet(target.path("cells"))
-    target.compact_fact(None)
+    target.store_cells(fact_counts(raw, by=["batch_id"]), batches)
+    target.compact_fact()
     return target
 
 
@@ -398,8 +382,8 @@ def resume_step(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 def resume(loader: Loader, uploads: DataFrame) -> None:
     """Rerun, from its first unfinished step onwards, the latest run with a file of every batch
-    whose fact step never succeeded. Steps replace their own batch's
-    partitions, so partial writes left by a crash are overwritten, never added twice."""
+    whose fact step never succeeded. Steps store new
+    copies of their own batches, so partial writes left by a crash are never added twice."""
     pending = pending_batches(uploads, loader.wh.log()).select("batch_id")
     filed = uploads.where("header is not null").join(pending, "batch_id", "left_semi")
     latest = filed.groupBy("batch_id").agg(F.max(F.struct("triggered_at", "run_id", "header")).alias("_r"))

@@ -3,8 +3,6 @@ serving catalog tables."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +15,7 @@ from starload.session import new_work_dir
 from starload.sources import catalog
 from starload.sources.raw import read_raw, read_raw_batch, write_raw
 from starload.sources.tables import read_input
+from starload.sources.warehouse import Warehouse, restrict
 
 LINES_STORED = schemas.TRIP_LINES
 
@@ -28,26 +27,21 @@ def _store_lines(lines: DataFrame, root: str) -> None:
 def raw_batch_write(spark: SparkSession, tables: str) -> DataFrame:
     """Store every batch's lines, then store the largest batch again; the store read back
     must hold every line once."""
-    lines = read_input(spark, tables, "trip_lines")
-    root = new_work_dir(spark, "raw")
-    _store_lines(lines, root)
-    largest = lines.groupBy("batch_id").count().orderBy(F.col("count").desc(), "batch_id").first()
-    if largest is not None:
-        _store_lines(lines.where(F.col("batch_id") == largest["batch_id"]), root)
-    return read_raw(spark, root, LINES_STORED)
+    lines = read_input(spark, tables, "trip_lines").select(*LINES_STORED.fieldNames())
+    store = Warehouse(spark, new_work_dir(spark, "raw"))
+    store.store("lines", lines, lines.select("batch_id"))
+    largest = lines.groupBy("batch_id").count().orderBy(F.col("count").desc(), "batch_id").limit(1)
+    store.store("lines", restrict(lines, largest, "batch_id"), largest.select("batch_id"))
+    return store.current("lines", LINES_STORED)
 
 
-def raw_batch_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """Store all batches, then read each stored batch on its own by its id; together the
-    reads hold every line once."""
-    lines = read_input(spark, tables, "trip_lines")
+def raw_batch_scan(spark: SparkSession, tables: str, batch_id: str | None = None) -> DataFrame:
+    """Store all batches, each in its own folder, then read one of them by its id, or all."""
     root = new_work_dir(spark, "raw")
-    _store_lines(lines, root)
-    ids = [r["batch_id"] for r in lines.select("batch_id").distinct().orderBy("batch_id").collect()]
-    parts = [read_raw_batch(spark, root, LINES_STORED, b) for b in ids]
-    if not parts:
-        return spark.createDataFrame([], LINES_STORED)
-    return reduce(DataFrame.unionByName, parts)
+    _store_lines(read_input(spark, tables, "trip_lines"), root)
+    if batch_id is not None:
+        return read_raw_batch(spark, root, LINES_STORED, batch_id)
+    return read_raw(spark, root, LINES_STORED)
 
 
 def quarantine_bad_rows(spark: SparkSession, tables: str) -> DataFrame:

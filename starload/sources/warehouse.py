@@ -4,29 +4,30 @@
 
     seed/regions, seed/datasources      dimensions adopted at creation (prior members)
     seed/cells/month=<yyyy-MM>/         fact adopted at creation (prior cells)
-    raw/batch_id=<id>/                  typed landed lines of each batch
-    members/regions/batch_id=<id>/      dimension members found in each batch
-    members/datasources/batch_id=<id>/
-    cells/month=<m>/batch_id=<id>/      hourly trip counts of each batch, per month
-    dimregions/, dimdatasources/        current dimensions (compacted)
-    facttrips/month=<m>/                current fact (compacted per month)
+    raw/load=<id>/                      typed landed lines
+    members/regions/load=<id>/          dimension members found in each batch
+    members/datasources/load=<id>/
+    cells/month=<m>/load=<id>/          hourly trip counts of each batch
+    dimregions/, dimdatasources/        versions of the current dimensions, load=<id> each
+    facttrips/month=<m>/load=<id>/      versions of each month of the current fact
+    copies/<table>/load=<id>/           what each load of a table holds: batches or months
     trips_load/                         status log, append-only
 
-Per-batch data is only ever written by replacing that batch's own partitions, so loading a
-batch again (a replay or a retry after a crash) cannot count it twice, and loads of
-different batches never write the same files. The current tables are always recomputed
-from the seed and the per-batch partitions, never from themselves, so a path being read is
-never overwritten.
+Every write goes to a folder of its own, and is recorded under ``copies`` once it is complete.
+Readers take only the newest recorded copy of each batch or month. So a corrected file replaces
+all of its batch's earlier copy, also where it has fewer months or no lines at all; a write cut
+short is never seen; and no path being read is ever overwritten. Superseded copies stay until a
+retention policy deletes them.
 """
 
 from __future__ import annotations
 
-import re
 import threading
-from dataclasses import dataclass
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,8 +47,8 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.StringType())])
 
 
-RAW_STORED = T.StructType([f for f in schemas.RAW_TRIPS.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.StringType())])
 CELLS_STORED = _with_batch(_with_month(schemas.FACT))
+COPIES = T.StructType([T.StructField(name, T.StringType()) for name in ("batch_id", "month", "load")])
 
 KINDS = {
     "regions": ("region", "cdregion", schemas.REGION_DIM, "dimregions"),
@@ -55,99 +56,23 @@ KINDS = {
 }
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
-    """The table at ``path`` (a folder, or a glob under the table folder ``base``), or an
-    empty one when no table exists there yet.
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one when no table exists there yet.
 
     Only a missing path means "no table yet"; any other failure to read is raised.
     """
     try:
-        return spark.read.schema(schema).option("basePath", base or path).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
 
 
-# Up to this many values are listed on the driver and filtered by value, which prunes
-# partitions at planning time and row groups at scan time; a longer list is applied as a
-# semi-join instead.
-PRUNING_LIST_LIMIT = 10_000
-
-# Partition values that may appear in a path glob as they are.
-_GLOB_SAFE = re.compile(r"^[A-Za-z0-9_.-]+$")
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Listed:
-    """The distinct values of a column, listed on the driver (``values`` is None when there
-    were too many to list)."""
-
-    column: str
-    values: list | None
-
-    def filter(self) -> Column | None:
-        if self.values is None:
-            return None
-        present = [v for v in self.values if v is not None]
-        cond = F.col(self.column).isin(present) if present else F.lit(False)
-        if len(present) < len(self.values):
-            cond = cond | F.col(self.column).isNull()
-        return cond
-
-    def glob(self) -> str | None:
-        """``column={v1,v2,...}``: a path glob naming only these partition folders, so that
-        only they are listed; None when a value cannot be named safely in a glob."""
-        if not self.values:
-            return None
-        names = [_NULL_PARTITION if v is None else str(v) for v in self.values]
-        if not all(_GLOB_SAFE.match(n) for n in names):
-            return None
-        return f"{self.column}={{{','.join(names)}}}"
-
-
-def list_values(values: DataFrame, column: str) -> Listed:
-    listed = [r[0] for r in values.select(column).distinct().limit(PRUNING_LIST_LIMIT + 1).collect()]
-    return Listed(column, None if len(listed) > PRUNING_LIST_LIMIT else listed)
-
-
-def value_filter(values: DataFrame, column: str) -> Column | None:
-    """A filter keeping rows whose ``column`` is among ``values`` (nulls match nulls), or
-    None when there are too many distinct values to list."""
-    return list_values(values, column).filter()
-
-
-def restrict_partitions(df: DataFrame, values: DataFrame, column: str, cond: Column | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among ``values`` (nulls match nulls).
-
-    The distinct values of a load are few (its batch ids, the months it touches), so they
-    are listed and turned into a filter: on a partition column Spark applies it before
-    reading files, on a data column Parquet skips row groups whose statistics exclude it.
-    A ``cond`` already built by ``value_filter`` is used as it is.
-    """
-    if cond is None:
-        cond = value_filter(values, column)
-    if cond is None:
-        distinct = values.select(column).distinct()
-        return df.join(distinct, df[column].eqNullSafe(distinct[column]), "left_semi")
-    return df.where(cond)
-
-
-def read_partitions(
-    spark: SparkSession, root: str, schema: T.StructType, listed: Listed, values: DataFrame, inner: str = ""
-) -> DataFrame:
-    """Rows of the table at ``root`` whose partition column is among ``listed`` values. When
-    the values can be named in a glob, only their folders are listed and read (``inner``
-    names deeper partition levels, e.g. ``"month=*/"``); otherwise the whole table is read
-    and filtered."""
-    glob = listed.glob()
-    if glob is not None:
-        df = read_or_empty(spark, f"{root}/{inner}{glob}", schema, base=root)
-        return df.where(listed.filter())
-    if listed.values is not None and not listed.values:
-        return spark.createDataFrame([], schema)
-    return restrict_partitions(read_or_empty(spark, root, schema), values, listed.column, listed.filter())
+def restrict(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among those of ``values`` (nulls match nulls)."""
+    wanted = values.select(F.col(column).alias("_wanted")).distinct()
+    return df.join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 class Warehouse:
@@ -176,37 +101,63 @@ class Warehouse:
             self.append_log(log.select(*schemas.LOAD_LOG.fieldNames()))
         self.compact_dimension("regions")
         self.compact_dimension("datasources")
-        self.compact_fact(None)
+        self.compact_fact()
         return self
 
+    # --- copies -----------------------------------------------------------------------
+
+    def store(self, table: str, rows: DataFrame, held: DataFrame | None = None, by_month: bool = False) -> str:
+        """Write ``rows`` as a new load of ``table``, then record it as the newest copy of the
+        batches or months in ``held`` (columns batch_id, month or both), also of those without
+        rows. Returns the load's id."""
+        load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._write(table, rows, load, ["month", "load"] if by_month else ["load"])
+        if held is None:
+            held = self.spark.range(1)
+        columns = [F.col(c) if c in held.columns else F.lit(None).cast("string").alias(c) for c in ("batch_id", "month")]
+        self._write(f"copies/{table}", held.select(*columns).distinct().coalesce(1), load, ["load"])
+        return load
+
+    def _write(self, table: str, rows: DataFrame, load: str, folders: list[str]) -> None:
+        # Dynamic overwrite stages each write apart, so concurrent loads can share a table.
+        writer = rows.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*folders).parquet(self.path(table))
+
+    def copies(self, table: str) -> DataFrame:
+        return read_or_empty(self.spark, self.path("copies", table), COPIES)
+
+    def current(self, table: str, schema: T.StructType, key: str | None = "batch_id") -> DataFrame:
+        """The newest recorded copy of each ``key`` of a table; without a key, its newest load."""
+        rows = read_or_empty(self.spark, self.path(table), T.StructType([*schema.fields, COPIES["load"]]))
+        newest = self.copies(table).groupBy(*([F.col(key).alias("_key")] if key else [])).agg(F.max("load").alias("_load"))
+        same = F.col("load") == F.col("_load")
+        if key:
+            same &= F.col(key).eqNullSafe(F.col("_key"))
+        return rows.join(newest, same, "left_semi").select(*schema.fieldNames())
+
     # --- per-batch data ---------------------------------------------------------------
 
-    def raw(self, batch_ids: list[str] | None = None) -> DataFrame:
-        df = read_or_empty(self.spark, self.path("raw"), RAW_STORED)
-        df = df.select(*schemas.RAW_TRIPS.fieldNames())
-        if batch_ids is not None:
-            df = df.where(F.col("batch_id").isin(list(batch_ids)))
-        return df
-
-    def raw_of(self, batches: DataFrame, listed: Listed | None = None) -> DataFrame:
-        """Raw lines of the batches listed in ``batches`` (a ``batch_id`` column), listing
-        and reading only their partitions (``listed``: their ids, when already listed)."""
-        listed = listed or list_values(batches, "batch_id")
-        raw = read_partitions(self.spark, self.path("raw"), RAW_STORED, listed, batches)
-        return raw.select(*schemas.RAW_TRIPS.fieldNames())
-
-    def months_of(self, batches: DataFrame, listed: Listed | None = None) -> DataFrame:
-        """The months in which the stored cells of these batches fall."""
-        listed = listed or list_values(batches, "batch_id")
-        cells = read_partitions(self.spark, self.path("cells"), CELLS_STORED, listed, batches, inner="month=*/")
-        return cells.select("month").distinct()
+    def raw(self) -> DataFrame:
+        return self.current("raw", schemas.RAW_TRIPS)
+
+    def raw_of(self, batches: DataFrame, load: str | None = None) -> DataFrame:
+        """Raw lines of the batches listed in ``batches``. With the ``load`` that stored just
+        these, only its folder is listed and read."""
+        if load is not None:
+            return read_or_empty(self.spark, self.path("raw", f"load={load}"), schemas.RAW_TRIPS)
+        return restrict(self.raw(), batches, "batch_id")
 
     def members(self, kind: str) -> DataFrame:
-        label, key, schema, _ = KINDS[kind]
-        return read_or_empty(self.spark, self.path("members", kind), _with_batch(schema))
+        return self.current(f"members/{kind}", _with_batch(KINDS[kind][2]))
 
     def cells(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("cells"), CELLS_STORED)
+        return self.current("cells", CELLS_STORED)
+
+    def store_cells(self, cells: DataFrame, batches: DataFrame) -> None:
+        """Store hourly counts (with batch_id) as the newest copy of ``batches``."""
+        cells = cells.withColumn("month", month_text("datetime")).select(*CELLS_STORED.fieldNames()).checkpoint()
+        held = cells.select("batch_id", "month").union(batches.select("batch_id", F.lit(None).cast("string")))
+        self.store("cells", cells.hint("rebalance", "month"), held, by_month=True)
 
     def seed_dimension(self, kind: str) -> DataFrame:
         _, _, schema, _ = KINDS[kind]
@@ -219,7 +170,7 @@ class Warehouse:
 
     def dimension(self, kind: str) -> DataFrame:
         _, _, schema, table = KINDS[kind]
-        return read_or_empty(self.spark, self.path(table), schema)
+        return self.current(table, schema, key=None)
 
     def regions(self) -> DataFrame:
         return self.dimension("regions")
@@ -228,8 +179,7 @@ class Warehouse:
         return self.dimension("datasources")
 
     def fact(self) -> DataFrame:
-        df = read_or_empty(self.spark, self.path("facttrips"), _with_month(schemas.FACT))
-        return df.select(*schemas.FACT.fieldNames())
+        return self.current("facttrips", _with_month(schemas.FACT), "month").select(*schemas.FACT.fieldNames())
 
     def log(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("trips_load"), schemas.LOAD_LOG)
@@ -257,28 +207,25 @@ class Warehouse:
     def compact_dimension(self, kind: str) -> None:
         _, _, _, table = KINDS[kind]
         with self._lock():
-            self.dimension_view(kind).coalesce(1).write.mode("overwrite").parquet(self.path(table))
+            self.store(table, self.dimension_view(kind))
 
-    def fact_view(self, months: DataFrame | None = None) -> DataFrame:
-        """Seed cells plus every batch's cells, summed per cell (with its month). With
-        ``months``, only those month partitions are read."""
+    def fact_view(self) -> DataFrame:
+        """Seed cells plus every batch's cells, summed per cell (with its month)."""
         cols = [*schemas.FACT.fieldNames(), "month"]
-        if months is None:
-            seed, cells = self.seed_cells(), self.cells()
-        else:
-            wanted = months.select("month")
-            listed = list_values(wanted, "month")
-            seed = read_partitions(self.spark, self.path("seed", "cells"), _with_month(schemas.FACT), listed, wanted)
-            cells = read_partitions(self.spark, self.path("cells"), CELLS_STORED, listed, wanted)
-        both = seed.select(*cols).unionByName(cells.select(*cols))
+        both = self.seed_cells().select(*cols).unionByName(self.cells().select(*cols))
         return both.groupBy(*schemas.FACT_KEYS, "month").agg(F.sum("count_trips").cast("bigint").alias("count_trips"))
 
-    def compact_fact(self, months: DataFrame | None) -> None:
-        """Recompute the current fact for ``months`` (all months when None) from the seed and
-        the per-batch cells; other months keep their files."""
+    def compact_fact(self, batches: DataFrame | None = None) -> None:
+        """Recompute the months of the current fact in which any copy of ``batches``, replaced
+        ones included, has trips (all months when None). Other months keep their version."""
         with self._lock():
-            view = self.fact_view(months)
-            writer = view.repartition("month").write.mode("overwrite").partitionBy("month")
-            if months is not None:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path("facttrips"))
+            held = self.copies("cells")
+            touched = held if batches is None else restrict(held, batches, "batch_id")
+            touched = touched.select("month")
+            if batches is None:
+                touched = touched.union(self.seed_cells().select("month"))
+            # calendar months: a list that grows with time, not with the data
+            months = [r.month for r in touched.distinct().collect()]
+            wanted = F.col("month").isin([m for m in months if m is not None]) | F.col("month").isNull()
+            held = self.spark.createDataFrame([(m,) for m in {*months, None}], "month string")
+            self.store("facttrips", self.fact_view().where(wanted).hint("rebalance", "month"), held, by_month=True)

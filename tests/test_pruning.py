@@ -1,43 +1,15 @@
-"""Value filters used to read only the batches and months a load touches."""
+"""Value filters used to keep only the batches that a load covers."""
 
-import pytest
-from pyspark.sql import types as T
+from starload.sources.warehouse import restrict
 
-from starload.sources import warehouse
 
-
-@pytest.mark.parametrize("limit", [0, 10])
-def test_restrict_keeps_exactly_the_listed_values(spark, monkeypatch, limit):
-    monkeypatch.setattr(warehouse, "PRUNING_LIST_LIMIT", limit)
+def test_restrict_keeps_exactly_the_listed_values(spark):
     df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4)], "k string, v int")
     wanted = spark.createDataFrame([("a",), (None,), ("a",), ("z",)], "k string")
-    got = sorted(r.v for r in warehouse.restrict_partitions(df, wanted, "k").collect())
-    assert got == [1, 3]
-    none = spark.createDataFrame([], "k string")
-    assert warehouse.restrict_partitions(df, none, "k").count() == 0
+    assert sorted(r.v for r in restrict(df, wanted, "k").collect()) == [1, 3]
+    assert restrict(df, wanted.limit(0), "k").count() == 0
 
 
-def test_restrict_on_a_frame_derived_from_the_same_table(spark, monkeypatch):
-    monkeypatch.setattr(warehouse, "PRUNING_LIST_LIMIT", 0)
+def test_restrict_on_a_frame_derived_from_the_same_table(spark):
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    got = warehouse.restrict_partitions(df, df.where(df.v == 1), "k").collect()
-    assert [r.v for r in got] == [1]
-
-
-def test_glob_reads_list_only_named_partitions(spark, tmp_path):
-    root = str(tmp_path / "t")
-    df = spark.createDataFrame([("a", "m1", 1), ("b", "m1", 2), ("c", None, 3)], "k string, month string, v int")
-    df.write.partitionBy("month", "k").parquet(root)
-    struct = T.StructType(
-        [T.StructField("v", T.IntegerType()), T.StructField("month", T.StringType()), T.StructField("k", T.StringType())]
-    )
-    wanted = spark.createDataFrame([("a",), ("c",)], "k string")
-    listed = warehouse.list_values(wanted, "k")
-    assert listed.glob() == "k={a,c}"
-    got = warehouse.read_partitions(spark, root, struct, listed, wanted, inner="month=*/")
-    assert sorted(r.v for r in got.collect()) == [1, 3]
-    months = spark.createDataFrame([(None,)], "month string")
-    got = warehouse.read_partitions(spark, root, struct, warehouse.list_values(months, "month"), months)
-    assert [r.v for r in got.collect()] == [3]
-    nothing = spark.createDataFrame([("zz",)], "k string")
-    assert warehouse.read_partitions(spark, root, struct, warehouse.list_values(nothing, "k"), nothing, inner="month=*/").count() == 0
+    assert [r.v for r in restrict(df, df.where(df.v == 1), "k").collect()] == [1]
