@@ -5,11 +5,11 @@ A plain banding scheme computes fresh minhashes for each of its tables. Here eac
 two small collections of band hashes, and every combination of one from each is a table key: 2m
 band hashes make m * m tables, so the minhash work shrinks to about a square root.
 
-Copies with equal shingle sets are one node from the start. Within a table bucket, nodes are
-compared with the bucket's most central nodes, those that share most band hashes with others, so
-that a group of many near copies costs no all-pairs comparison. The few nodes that reach a large
-group's centres in the tables, but are too far from them, are then held against the whole group in
-blocks. Every link is confirmed on the full shingle sets.
+Copies with equal shingle sets are one node from the start. The nodes of a small table bucket are
+all compared with each other. Those of a larger one are compared with its most central nodes, which
+share most band hashes with others, so that a group of many near copies costs no all-pairs
+comparison. The few nodes that reach a group's centres in the tables, but are too far from them,
+are then held against the whole group in blocks. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ SIMILAR = (75, 100)
 #: Band hashes in each of the two collections, and minhashes in a band hash. At a similarity of
 #: 0.75, a pair shares no table with a probability of 2 * (1 - 0.75 ** 2) ** 12, or 0.0001.
 BANDS, BAND_ROWS = 12, 2
-#: Central nodes of a bucket with which its other nodes are compared.
-CENTRES = 8
+#: Nodes in the largest bucket whose nodes are all compared with each other, and the central nodes
+#: of a larger one with which its other nodes are compared.
+SMALL_BUCKET, CENTRES = 8, 2
 #: Nodes of a large group that a task compares at once with nodes left out of it.
 BLOCK_NODES = 1000
 
@@ -120,9 +121,9 @@ def full_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return found.mapInArrow(work, "node binary, shingles array<long>").dropDuplicates(["node"])
 
 
-def candidates(nodes: DataFrame, bands: int, centres: int) -> DataFrame:
+def candidates(nodes: DataFrame, bands: int, small: int, centres: int) -> DataFrame:
     """Pairs (a, b) of nodes that share a table key, b being central there, and the number of
-    keys they share. Nodes that share no band hash in both collections never reach the tables."""
+    keys they share. In a bucket of at most `small` nodes all are central, else `centres` are. Nodes that share no band hash in both collections never reach the tables."""
     single = nodes.select("node", F.posexplode("bands").alias("band", "hash"))
     shared = single.groupBy("hash").agg(F.count("*").alias("sharers")).where("sharers > 1")
     sides = (
@@ -142,10 +143,11 @@ def candidates(nodes: DataFrame, bands: int, centres: int) -> DataFrame:
     order = Window.partitionBy("key").orderBy(F.desc("centrality"), "node")
     central = (
         tables.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= centres)
+        .where(F.col("place") <= small + 1)
         .groupBy("key")
-        .agg(F.collect_list(F.struct("centrality", "node")).alias("centres"))
-        .where(F.size("centres") > 1)
+        .agg(F.array_sort(F.collect_list(F.struct("place", "centrality", "node"))).alias("first"))
+        .where(F.size("first") > 1)
+        .select("key", F.when(F.size("first") > small, F.slice("first", 1, centres)).otherwise(F.col("first")).alias("centres"))
     )
     pairs = tables.join(central, "key").select("node", "centrality", F.explode("centres").alias("centre"))
     # each pair once: from the less central node to the more central one
@@ -230,6 +232,7 @@ def near_duplicates(
     similar: tuple[int, int] = SIMILAR,
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
+    small_bucket: int = SMALL_BUCKET,
     centres: int = CENTRES,
 ) -> DataFrame:
     """Group documents (doc_id, text) by links of near duplicates.
@@ -251,7 +254,7 @@ def near_duplicates(
             F.first("bands").alias("bands"),
         )
     )
-    pairs = saved(candidates(nodes.select("node", "bands"), bands, centres))
+    pairs = saved(candidates(nodes.select("node", "bands"), bands, small_bucket, centres))
     involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = nodes.join(involved, "node").select("node", "row.doc_id", "row.mark")
     sets = saved(full_sets(documents, wanted, size))
