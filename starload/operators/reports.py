@@ -178,3 +178,9 @@ def month_sizes(fact: DataFrame) -> DataFrame:
     return fact.groupBy(month_text("datetime").alias("month")).agg(
         F.count(F.lit(1)).alias("cells"), F.sum("count_trips").cast("bigint").alias("trips")
     )
+
+
+def hourly_profile(fact: DataFrame, regions: DataFrame) -> DataFrame:
+    """Trips per region key and hour of the day (0 to 23), with the region's label."""
+    trips = fact.groupBy("cdregion", F.hour("datetime").alias("hour_of_day")).agg(F.sum("count_trips").alias("trips"))
+    return trips.join(regions, "cdregion", "left").select("cdregion", "region", "hour_of_day", "trips")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.operators import loadlog
 from starload.sources.tables import read_input
@@ -90,3 +91,13 @@ WHERE p.batch_id NOT IN (SELECT batch_id FROM done)"""
 REPLAYED_BATCHES_SQL = """
 SELECT batch_id, count(*) AS runs, min(triggered_at) AS first_triggered, max(triggered_at) AS last_triggered
 FROM trip_uploads GROUP BY batch_id HAVING count(*) > 1"""
+
+
+def load_throughput_by_step(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines per second of each succeeded step of each run; null where a step took no time."""
+    steps = load_progress(spark, tables).where("state = 'succeeded' AND seconds IS NOT NULL")
+    runs = read_input(spark, tables, "trip_uploads").select(F.col("run_id").alias("hashid"), "batch_id").distinct()
+    lines = read_input(spark, tables, "trip_lines").groupBy("batch_id").agg(F.count("*").alias("lines"))
+    found = steps.join(runs, "hashid").join(lines, "batch_id", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    rate = F.when(F.col("seconds") != 0, F.col("lines") / F.col("seconds"))
+    return found.select("hashid", "step", "batch_id", "lines", "seconds", rate.alias("lines_per_second"))

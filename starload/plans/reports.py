@@ -194,6 +194,18 @@ SELECT R.region, CAST(date_trunc('week', F.datetime) AS DATE) AS week_start_date
 FROM F LEFT JOIN R ON F.cdregion = R.cdregion GROUP BY ALL"""
 
 
+def hourly_profile_by_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips per hour of the day in each region, over all dates."""
+    s = current_star(spark, tables)
+    return reports.hourly_profile(s.fact, s.regions)
+
+
+HOURLY_PROFILE_BY_REGION_SQL = f"""
+WITH {STAR_CTES}
+SELECT F.cdregion, R.region, CAST(hour(F.datetime) AS INTEGER) AS hour_of_day, CAST(sum(F.count_trips) AS BIGINT) AS trips
+FROM F LEFT JOIN R ON F.cdregion = R.cdregion GROUP BY ALL"""
+
+
 def datasource_share_by_region(spark: SparkSession, tables: str) -> DataFrame:
     """Each datasource's trips per region and its share of the region's trips."""
     s = current_star(spark, tables)

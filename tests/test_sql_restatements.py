@@ -41,6 +41,7 @@ CASES = [
     (reports.regions_any_source, reports.REGIONS_ANY_SOURCE_SQL),
     (reports.regions_for_source, reports.REGIONS_FOR_SOURCE_SQL),
     (reports.top_locations, reports.TOP_LOCATIONS_SQL),
+    (reports.hourly_profile_by_region, reports.HOURLY_PROFILE_BY_REGION_SQL),
     (reports.region_week_trip_totals, reports.REGION_WEEK_TRIP_TOTALS_SQL),
     (reports.datasource_share_by_region, reports.DATASOURCE_SHARE_BY_REGION_SQL),
     (reports.fact_partition_sizes, reports.FACT_PARTITION_SIZES_SQL),
