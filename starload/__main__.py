@@ -1,10 +1,13 @@
 """Run a job over a folder of input tables from the command line.
 
     python -m starload JOB TABLES [--show N] [--out PATH]
+    python -m starload load_files WAREHOUSE FILE...
+    python -m starload REPORT WAREHOUSE --stored
 
 JOB is any job of ``starload.plans`` (for example ``weekly_avg_trips``, ``fact_trips``,
 ``load_progress``, ``batch_quality_report``). The result is shown, or written as Parquet
-to ``--out``. The Spark session comes from the environment (``spark-submit`` settings or
+to ``--out``. ``load_files`` adds CSV trip files to a stored warehouse, and with ``--stored``
+the jobs of ``starload.plans.reports`` read such a warehouse. The Spark session comes from the environment (``spark-submit`` settings or
 ``spark-defaults.conf``); jobs that write keep their files under ``spark.checkpoint.dir``.
 """
 
@@ -35,16 +38,28 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="starload", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("tables", help="folder holding the input tables")
+    parser.add_argument("job", choices=sorted([*available, "load_files"]))
+    parser.add_argument("tables", help="folder holding the input tables, or a stored warehouse")
+    parser.add_argument("files", nargs="*", help="CSV files for load_files")
+    parser.add_argument("--stored", action="store_true", help="report from a stored warehouse")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     args = parser.parse_args(argv)
+    if bool(args.files) != (args.job == "load_files"):
+        parser.error("load_files, and no other job, takes files")
+    if args.stored and (args.job == "load_files" or available[args.job].__module__ != "starload.plans.reports"):
+        parser.error(f"{args.job} does not report from a stored warehouse")
 
     from pyspark.sql import SparkSession
 
+    from starload.plans.files import load_files
+    from starload.sources.warehouse import Warehouse
+
     spark = SparkSession.builder.appName(f"starload {args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables)
+    if args.job == "load_files":
+        result = load_files(spark, args.tables, args.files)
+    else:
+        result = available[args.job](spark, Warehouse(spark, args.tables) if args.stored else args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

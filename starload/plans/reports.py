@@ -1,4 +1,6 @@
-"""Reports over the current star schema (the prior tables plus every landed batch)."""
+"""Reports over the current star schema: the prior tables plus every landed batch.
+
+Given a ``Warehouse`` in place of a tables folder, a report reads its stored tables."""
 
 from __future__ import annotations
 
@@ -8,15 +10,16 @@ from pyspark.sql import functions as F
 from starload.operators import reports
 from starload.plans.sql_fragments import STAR_CTES, ulower
 from starload.plans.star import current_star
+from starload.sources.warehouse import Warehouse
 
 
-def weekly_avg_trips(spark: SparkSession, tables: str) -> DataFrame:
+def weekly_avg_trips(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Mean trips per non-empty hourly cell, per region and week."""
     s = current_star(spark, tables)
     return reports.weekly_average(s.fact, s.regions)
 
 
-def weekly_avg_trips_integer(spark: SparkSession, tables: str) -> DataFrame:
+def weekly_avg_trips_integer(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """The weekly average truncated to a whole number."""
     s = current_star(spark, tables)
     return reports.weekly_average(s.fact, s.regions, integer=True)
@@ -32,7 +35,7 @@ WEEKLY_AVG_TRIPS_SQL = _WEEKLY.replace("{value}", "CAST(avg(F.count_trips) AS DO
 WEEKLY_AVG_TRIPS_INTEGER_SQL = _WEEKLY.replace("{value}", "CAST(sum(F.count_trips) // count(*) AS BIGINT)")
 
 
-def cells_per_region(spark: SparkSession, tables: str) -> DataFrame:
+def cells_per_region(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Fact cells per region key, with the region's label."""
     s = current_star(spark, tables)
     return reports.cells_per_region(s.fact, s.regions)
@@ -44,7 +47,7 @@ SELECT F.cdregion, R.region, count(*) AS row_count
 FROM F LEFT JOIN R ON F.cdregion = R.cdregion GROUP BY ALL"""
 
 
-def group_average(spark: SparkSession, tables: str) -> DataFrame:
+def group_average(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Cells and mean trips per cell for each datasource key."""
     return reports.cell_average(current_star(spark, tables).fact, "cddatasource")
 
@@ -56,7 +59,7 @@ SELECT cddatasource, count(*) AS cells, CAST(avg(count_trips) AS DOUBLE) AS avg_
 FROM F GROUP BY ALL"""
 
 
-def last_seen(spark: SparkSession, tables: str) -> DataFrame:
+def last_seen(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Latest hour with trips per datasource key."""
     return reports.last_seen(current_star(spark, tables).fact, "cddatasource")
 
@@ -64,7 +67,7 @@ def last_seen(spark: SparkSession, tables: str) -> DataFrame:
 LAST_SEEN_SQL = f"WITH {STAR_CTES} SELECT cddatasource, max(datetime) AS datetime FROM F GROUP BY ALL"
 
 
-def ordered_report(spark: SparkSession, tables: str) -> DataFrame:
+def ordered_report(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """The labelled fact sorted by region, datasource and hour, nulls last."""
     s = current_star(spark, tables)
     labeled = reports.labeled_fact(s.fact, s.regions, s.sources)
@@ -78,7 +81,7 @@ FROM F LEFT JOIN R ON F.cdregion = R.cdregion LEFT JOIN S ON F.cddatasource = S.
 ORDER BY 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST"""
 
 
-def labeled_fact(spark: SparkSession, tables: str) -> DataFrame:
+def labeled_fact(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """The fact with both labels attached in place of the keys."""
     s = current_star(spark, tables)
     return reports.labeled_fact(s.fact, s.regions, s.sources)
@@ -90,7 +93,7 @@ SELECT F.cdregion, F.cddatasource, R.region, S.datasource, F.datetime, F.count_t
 FROM F LEFT JOIN R ON F.cdregion = R.cdregion LEFT JOIN S ON F.cddatasource = S.cddatasource"""
 
 
-def top_k_regions(spark: SparkSession, tables: str, k: int = 2) -> DataFrame:
+def top_k_regions(spark: SparkSession, tables: str | Warehouse, k: int = 2) -> DataFrame:
     """The ``k`` region keys with the most fact cells."""
     s = current_star(spark, tables)
     top = reports.top_regions(s.fact, s.regions, k, rank_by="cells")
@@ -104,7 +107,7 @@ FROM F JOIN R ON F.cdregion = R.cdregion GROUP BY ALL
 ORDER BY row_count DESC, region, cdregion LIMIT 2"""
 
 
-def latest_row(spark: SparkSession, tables: str) -> DataFrame:
+def latest_row(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """The fact row with the newest hour."""
     fact = current_star(spark, tables).fact
     return reports.latest_row(fact, "datetime", ["cdregion", "cddatasource"])
@@ -115,13 +118,13 @@ WITH {STAR_CTES}
 SELECT * FROM F ORDER BY datetime DESC NULLS LAST, cdregion NULLS LAST, cddatasource NULLS LAST LIMIT 1"""
 
 
-def latest_datasource(spark: SparkSession, tables: str) -> DataFrame:
+def latest_datasource(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Within the two regions with the most cells, the source seen in the latest hour."""
     s = current_star(spark, tables)
     return reports.latest_source(s.fact, s.regions, s.sources, k=2, rank_by="cells")
 
 
-def latest_datasource_by_trips(spark: SparkSession, tables: str) -> DataFrame:
+def latest_datasource_by_trips(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """As ``latest_datasource``, with regions ranked by trips."""
     s = current_star(spark, tables)
     return reports.latest_source(s.fact, s.regions, s.sources, k=2, rank_by="trips")
@@ -142,7 +145,7 @@ LATEST_DATASOURCE_SQL = _LATEST.replace("{score}", "count(*)")
 LATEST_DATASOURCE_BY_TRIPS_SQL = _LATEST.replace("{score}", "sum(F.count_trips)")
 
 
-def regions_any_source(spark: SparkSession, tables: str) -> DataFrame:
+def regions_any_source(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Every region in the fact: the source test sits in an outer join and filters nothing."""
     s = current_star(spark, tables)
     return reports.regions_any_source(s.fact, s.regions, s.sources)
@@ -155,7 +158,7 @@ UNION
 SELECT NULL FROM F WHERE cdregion IS NULL OR cdregion NOT IN (SELECT cdregion FROM R)"""
 
 
-def regions_for_source(spark: SparkSession, tables: str, name: str = "cheap_mobile") -> DataFrame:
+def regions_for_source(spark: SparkSession, tables: str | Warehouse, name: str = "cheap_mobile") -> DataFrame:
     """Regions where the named datasource has appeared."""
     s = current_star(spark, tables)
     return reports.regions_for_source(s.fact, s.regions, s.sources, name)
@@ -168,7 +171,7 @@ FROM F JOIN S ON F.cddatasource = S.cddatasource AND {ulower('S.datasource')} =
 LEFT JOIN R ON F.cdregion = R.cdregion"""
 
 
-def top_locations(spark: SparkSession, tables: str, k: int = 2) -> DataFrame:
+def top_locations(spark: SparkSession, tables: str | Warehouse, k: int = 2) -> DataFrame:
     """The ``k`` regions with the most trips."""
     s = current_star(spark, tables)
     return reports.top_locations(s.fact, s.regions, k)
@@ -181,7 +184,7 @@ FROM F JOIN R ON F.cdregion = R.cdregion GROUP BY F.cdregion, R.region
 ORDER BY trips DESC, R.region, F.cdregion LIMIT 2"""
 
 
-def region_week_trip_totals(spark: SparkSession, tables: str) -> DataFrame:
+def region_week_trip_totals(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Trips and non-empty cells per region and week."""
     s = current_star(spark, tables)
     return reports.weekly_trips(s.fact, s.regions)
@@ -194,7 +197,7 @@ SELECT R.region, CAST(date_trunc('week', F.datetime) AS DATE) AS week_start_date
 FROM F LEFT JOIN R ON F.cdregion = R.cdregion GROUP BY ALL"""
 
 
-def hourly_profile_by_region(spark: SparkSession, tables: str) -> DataFrame:
+def hourly_profile_by_region(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Trips per hour of the day in each region, over all dates."""
     s = current_star(spark, tables)
     return reports.hourly_profile(s.fact, s.regions)
@@ -206,7 +209,7 @@ SELECT F.cdregion, R.region, CAST(hour(F.datetime) AS INTEGER) AS hour_of_day, C
 FROM F LEFT JOIN R ON F.cdregion = R.cdregion GROUP BY ALL"""
 
 
-def datasource_share_by_region(spark: SparkSession, tables: str) -> DataFrame:
+def datasource_share_by_region(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Each datasource's trips per region and its share of the region's trips."""
     s = current_star(spark, tables)
     return reports.source_share(s.fact, s.regions, s.sources)
@@ -222,7 +225,7 @@ FROM pairs p JOIN totals t ON p.cdregion IS NOT DISTINCT FROM t.cdregion
 LEFT JOIN R ON p.cdregion = R.cdregion LEFT JOIN S ON p.cddatasource = S.cddatasource"""
 
 
-def fact_partition_sizes(spark: SparkSession, tables: str) -> DataFrame:
+def fact_partition_sizes(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
     """Cells and trips per month of the current fact."""
     return reports.month_sizes(current_star(spark, tables).fact)
 

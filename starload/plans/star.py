@@ -19,6 +19,7 @@ from starload.operators import merge, star
 from starload.plans.sql_fragments import NEW_CELLS_CTE, STAR_CTES, thour, ttime, ukey, ulower
 from starload.schemas import FACT_KEYS
 from starload.sources.tables import read_input
+from starload.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,11 @@ def new_members(lines: DataFrame, label: str, key: str) -> DataFrame:
     return star.first_batch_members(lines, label, key).select(key, label)
 
 
-def current_star(spark: SparkSession, tables: str) -> StarSchema:
-    """The star schema after every landed batch is loaded onto the prior tables."""
+def current_star(spark: SparkSession, tables: str | Warehouse) -> StarSchema:
+    """The star schema after every landed batch is loaded onto the prior tables, or as a
+    warehouse stores it."""
+    if isinstance(tables, Warehouse):
+        return StarSchema(tables.fact(), tables.regions(), tables.sources())
     lines = read_input(spark, tables, "trip_lines")
     prior_fact = read_input(spark, tables, "trip_cells_prior")
     fact = merge.merge_additive(prior_fact, star.fact_counts(lines), FACT_KEYS, ["count_trips"])

@@ -36,6 +36,19 @@ def read_csv(spark: SparkSession, paths: list[str], header: str) -> DataFrame:
     return df.withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), BATCH_IN_PATH, 1))
 
 
+def as_trip_lines(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
+    """Lines of several layouts united by column name; columns that all of them lack are null."""
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in TRIP_LINE_COLUMNS]))
+    united = parts[0]
+    for p in parts[1:]:
+        united = united.unionByName(p, allowMissingColumns=True)
+    present = set(united.columns)
+    return united.select(
+        *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in TRIP_LINE_COLUMNS]
+    )
+
+
 def read_landed_csv(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """All landed files listed in ``manifest`` (``header``, ``file_path``), united by column
     name into the trip line layout; columns a layout lacks come back null.
@@ -48,16 +61,7 @@ def read_landed_csv(spark: SparkSession, manifest: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("file_path")).alias("paths"))
         .collect()
     )
-    parts = [read_csv(spark, list(row["paths"]), row["header"]) for row in layouts]
-    if not parts:
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in TRIP_LINE_COLUMNS]))
-    united = parts[0]
-    for p in parts[1:]:
-        united = united.unionByName(p, allowMissingColumns=True)
-    present = set(united.columns)
-    return united.select(
-        *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in TRIP_LINE_COLUMNS]
-    )
+    return as_trip_lines(spark, [read_csv(spark, list(row["paths"]), row["header"]) for row in layouts])
 
 
 def write_landed_csv(df: DataFrame, root: str, header: str) -> None:
