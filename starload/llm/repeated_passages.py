@@ -97,7 +97,8 @@ def single_windows(texts: DataFrame, passage: int, anchor: int) -> DataFrame:
 def repeated_spans(documents: DataFrame, passage: int, anchor: int) -> DataFrame:
     """Runs of windows that also start elsewhere: (doc_id, mark, start, length)."""
     runs = anchored(documents, passage, anchor)
-    shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # saved first: a join of two tables lets adaptive execution split a very common anchor
+    shared = saved(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
     runs = saved(runs.join(shared, "anchor"))
     kinds = saved(
         runs.groupBy("anchor", "whole").agg(
