@@ -71,15 +71,18 @@ def turning_point(odds: np.ndarray, positive: np.ndarray) -> float:
     return float(odds[order[best : best + 2]].mean())
 
 
-def train(examples: DataFrame, rows: int, passes: int = 2, featurize: Featurize = features) -> np.ndarray:
-    """Weights learnt from `examples` (text, target), of which about `rows` are drawn, by a hash of
-    the text. One task trains on them, as bounded work, and the model alone reaches the driver.
+def drawn(examples: DataFrame, rows: int) -> DataFrame:
+    """About `rows` of the examples, picked by a hash of their text."""
+    share = min(1.0, rows / max(examples.count(), 1))
+    return examples.where(F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
+def train(examples: DataFrame, passes: int = 2, featurize: Featurize = features) -> np.ndarray:
+    """Weights learnt from `examples` (text, target), a bounded number as `drawn` gives. One task
+    trains on them, and the model alone reaches the driver.
 
     The score of 0.5 is set where it separates best the examples of the second half of the first
     pass, each judged before it was learnt."""
-    total = examples.count()
-    share = min(1.0, rows / max(total, 1))
-    picked = examples.where(F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen, odds = Ftrl(), [], []
@@ -96,7 +99,7 @@ def train(examples: DataFrame, rows: int, passes: int = 2, featurize: Featurize
         at = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["at", "weight"])
 
-    ordered = picked.repartition(1).sortWithinPartitions(F.xxhash64("text"), "target")
+    ordered = examples.repartition(1).sortWithinPartitions(F.xxhash64("text"), "target")
     found = ordered.select("text", F.col("target").cast("double")).mapInArrow(work, "at long, weight double").toArrow()
     weights = np.zeros(1 << WEIGHT_BITS, np.float32)
     weights[found["at"].to_numpy()] = found["weight"].to_numpy()

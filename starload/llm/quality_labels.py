@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.linear import scored, train
+from starload.llm.linear import drawn, scored, train
 from starload.llm.quality_rules import measures
-from starload.llm.words import mix, text_bytes
+from starload.llm.words import blocks, mix, text_bytes
 
 #: Texts that train the scorer, about.
 TRAINING_ROWS = 20_000
@@ -89,18 +89,22 @@ def quality(documents: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = votes(shares(batch["text"])) if batch.num_rows else np.zeros((0, 1), np.int64)
-            yield pa.RecordBatch.from_arrays([batch["text"], pa.array(found.tolist(), pa.list_(pa.int64()))], ["text", "votes"])
+            for block in blocks(batch, "text"):
+                found = votes(shares(block["text"])).tolist()
+                yield pa.RecordBatch.from_arrays([block["text"], pa.array(found, pa.list_(pa.int64()))], ["text", "votes"])
 
-    voted = documents.select("text").mapInArrow(vote, "text string, votes array<long>")
+    def voted(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(vote, "text string, votes array<long>")
+
+    texts = documents.select("text")
     # at most 3 to the power of the number of labellers
-    patterns = voted.groupBy("votes").count().orderBy("votes").toPandas()
+    patterns = voted(texts).groupBy("votes").count().orderBy("votes").toPandas()
     cast = np.array(patterns["votes"].tolist()).reshape(-1, len(LABELLERS))
     _, good = accuracies(cast, patterns["count"].to_numpy(float))
     table = [{"votes": v.tolist(), "target": float(p)} for v, p in zip(cast, good, strict=True)]
     posterior = documents.sparkSession.createDataFrame(table, "votes array<long>, target double")
-    examples = voted.join(F.broadcast(posterior), "votes").select("text", "target")
-    return scored(documents, train(examples, rows, featurize=marks_of), featurize=marks_of)
+    examples = voted(drawn(texts, rows)).join(F.broadcast(posterior), "votes").select("text", "target")
+    return scored(documents, train(examples, featurize=marks_of), featurize=marks_of)
 
 
 def quality_of_documents(spark: SparkSession, tables: str) -> DataFrame:
