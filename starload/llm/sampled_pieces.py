@@ -184,9 +184,9 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     """(doc_id, ids, text): the exact texts that `encode` was given."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.array(loaded(model).bytes, object)
         for batch in batches:
-            own = loaded(model).bytes
-            texts = [None if x is None else b"".join(map(own.__getitem__, x)) for x in (y.values and y.values.to_pylist() for y in batch["ids"])]
+            texts = [None if x.values is None else b"".join(own[x.values.to_numpy()].tolist()) for x in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
