@@ -8,8 +8,9 @@ band hashes make m * m tables, so the minhash work shrinks to about a square roo
 Copies with equal shingle sets are one node from the start. The nodes of a small table bucket are
 all compared with each other. Those of a larger one are compared with its most central nodes, which
 share most band hashes with others, so that a group of many near copies costs no all-pairs
-comparison. The few nodes that reach a group's centres in the tables, but are too far from them,
-are then held against the whole group in blocks. Every link is confirmed on the full shingle sets.
+comparison. Nodes that share a band hash and are still in different groups are then all compared, in
+blocks, so a link between two pages of a template is found however many pages the template has.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ BANDS, BAND_ROWS = 12, 2
 #: Nodes in the largest bucket whose nodes are all compared with each other, and the central nodes
 #: of a larger one with which its other nodes are compared.
 SMALL_BUCKET, CENTRES = 8, 2
-#: Nodes of a large group that a task compares at once with nodes left out of it.
+#: Nodes with one band hash that a task compares at once with as many others.
 BLOCK_NODES = 1000
 
 
@@ -176,36 +177,48 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similar: tuple[int, int]) -> Da
     )
 
 
-def late_links(suspects: DataFrame, roots: DataFrame, sets: DataFrame, similar: tuple[int, int], least: int) -> DataFrame:
-    """Links from nodes (a) to any member of the groups (root) they may belong to, for groups of
-    more than `least` nodes: one link per block of members at most.
+def late_links(nodes: DataFrame, roots: DataFrame, sets: DataFrame, similar: tuple[int, int], least: int) -> DataFrame:
+    """All links still missing between groups (root) of `nodes` (node, left), among nodes that share
+    one of their `left` band hashes with more than `least` nodes.
 
-    Members and suspects of a group are both dealt into blocks of about BLOCK_NODES, and a task
-    gets one block of each, whatever the size of the group.
+    Of the nodes with a band hash, those outside its largest group are compared with all that are in
+    another group than their own. Both sides are dealt into blocks of about BLOCK_NODES, and a task
+    gets one block of each. A pair is compared only at the first band hash that it shares.
     """
 
     def work(members: pa.Table, others: pa.Table) -> pa.Table:
-        members, others = members.combine_chunks(), others.combine_chunks()
         found: list[tuple[bytes, bytes]] = []
         if members.num_rows and others.num_rows:
+            members, others = members.combine_chunks(), others.combine_chunks()
+            band = members["band"][0].as_py()
+            groups = pa.concat_arrays([x["root"].chunk(0) for x in (members, others)]).dictionary_encode().indices.to_numpy()
             theirs = members["shingles"].chunk(0)
-            values, sizes = theirs.flatten().to_numpy(), theirs.value_lengths().to_numpy()
-            order = np.argsort(values, kind="stable")
-            owner = np.repeat(np.arange(len(sizes)), sizes)[order]
-            values = values[order]
-            for node, mine in zip(others["node"].to_pylist(), others["shingles"].chunk(0), strict=True):
-                mine = mine.values.to_numpy()
-                low, high = np.searchsorted(values, mine), np.searchsorted(values, mine, side="right")
-                spans = high - low
-                hits = np.repeat(low - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
-                common = np.bincount(owner[hits], minlength=len(sizes))
-                linked = np.flatnonzero(similar[1] * common >= similar[0] * (sizes + len(mine) - common))
-                if len(linked):
-                    found.append((node, members["node"][int(linked[0])].as_py()))
+            values, sizes = theirs.flatten().to_numpy(), theirs.value_lengths().to_numpy().astype(np.int64)
+            starts = np.cumsum(sizes) - sizes
+            earlier, own_earlier = (
+                x["left"].chunk(0).flatten().to_numpy().reshape(x.num_rows, -1)[:, :band] for x in (members, others)
+            )
+            names = members["node"].to_pylist()
+            for i, (node, mine) in enumerate(zip(others["node"].to_pylist(), others["shingles"].chunk(0), strict=True)):
+                mine = np.sort(mine.values.to_numpy())
+                group = groups[len(names) + i]
+                near = (similar[1] * np.minimum(sizes, len(mine)) >= similar[0] * np.maximum(sizes, len(mine))) & (groups[: len(names)] != group)
+                at = np.flatnonzero(near)
+                at = at[~(earlier[at] == own_earlier[i]).any(axis=1)]
+                if not len(at):
+                    continue
+                first = np.cumsum(sizes[at]) - sizes[at]
+                held = values[np.arange(sizes[at].sum()) + np.repeat(starts[at] - first, sizes[at])]
+                same = mine[np.minimum(np.searchsorted(mine, held), len(mine) - 1)] == held
+                common = np.add.reduceat(same.astype(np.int64), first)
+                linked = at[similar[1] * common >= similar[0] * (sizes[at] + len(mine) - common)]
+                # one link to each group is enough
+                linked = linked[np.unique(groups[linked], return_index=True)[1]]
+                found += [(node, names[x]) for x in linked]
         return pa.table({"a": pa.array([x for x, _ in found], pa.binary()), "b": pa.array([x for _, x in found], pa.binary())})
 
-    def blocks_of(count: str) -> Column:
-        return F.ceil(F.col(count) / BLOCK_NODES)
+    def blocks_of(count: Column) -> Column:
+        return F.ceil(count / BLOCK_NODES)
 
     def at(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count))
@@ -213,15 +226,22 @@ def late_links(suspects: DataFrame, roots: DataFrame, sets: DataFrame, similar:
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    large = roots.groupBy("root").agg(F.count("*").alias("nodes")).where(F.col("nodes") > least)
-    waiting = suspects.groupBy("root").agg(F.count("*").alias("suspects"))
-    sizes = large.join(waiting, "root").select("root", blocks_of("nodes").alias("rows"), blocks_of("suspects").alias("columns"))
-    members = roots.join(sizes, "root").select("node", "root", at("rows").alias("i"), every("columns").alias("j"))
-    others = suspects.withColumnRenamed("a", "node").join(sizes, "root")
-    others = others.select("node", "root", every("rows").alias("i"), at("columns").alias("j"))
+    grouped = nodes.join(roots, "node", "left").select("node", "left", F.coalesce("root", "node").alias("root"))
+    single = grouped.select("node", "left", "root", F.posexplode("left").alias("band", "hash"))
+    parts = single.groupBy("hash", "root").agg(F.count("*").alias("nodes"))
+    shared = parts.groupBy("hash").agg(F.sum("nodes").alias("all"), F.max(F.struct("nodes", "root")).alias("largest"))
+    sizes = shared.where((F.col("all") > least) & (F.col("all") > F.col("largest.nodes"))).select(
+        "hash",
+        F.col("largest.root").alias("main"),
+        blocks_of(F.col("all")).alias("rows"),
+        blocks_of(F.col("all") - F.col("largest.nodes")).alias("columns"),
+    )
+    dealt = saved(single.join(sizes, "hash"))
+    columns = ["node", "left", "root", "band", "hash"]
+    members = dealt.select(*columns, at("rows").alias("i"), every("columns").alias("j"))
+    others = dealt.where("root != main").select(*columns, every("rows").alias("i"), at("columns").alias("j"))
     left, right = (
-        x.join(sets, "node").toDF("node", "root", "i", "j", "shingles").groupBy("root", "i", "j")
-        for x in (members, others)
+        x.join(sets, "node").toDF(*columns, "i", "j", "shingles").groupBy("hash", "i", "j") for x in (members, others)
     )
     return left.cogroup(right).applyInArrow(work, "a binary, b binary")
 
@@ -270,10 +290,8 @@ def near_duplicates(
     )
     links = saved(links.union(confirmed(open_pairs, sets, similar)))
     roots = components(links)
-    ends = [roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab"]
-    suspects = pairs.join(ends[0], "a", "left").join(ends[1], "b").where(apart)
-    suspects = saved(suspects.select("a", F.col("b_root").alias("root")).distinct())
-    late = saved(late_links(suspects, roots, sets, similar, centres))
+    banded = nodes.join(involved, "node").select("node", F.slice("bands", 1, bands).alias("left"))
+    late = saved(late_links(banded, roots, sets, similar, small_bucket))
     if not late.isEmpty():
         roots = components(links.union(late))
 

@@ -71,6 +71,24 @@ def test_near_duplicates_match_brute_force(documents):
     assert all(x.kept == (x.doc_id == x.component_id) for x in found)
 
 
+def test_two_close_pages_of_a_large_template_are_linked(documents):
+    """Pages of a template are too far from each other for a link, but for six pairs of them."""
+    template = [prose(1) for _ in range(400)]
+
+    def page(own):
+        return " ".join([*template, *own])
+
+    pages = [[f"page{i}word{j}" for j in range(90)] for i in range(120)]
+    for i in range(0, 60, 10):
+        pages[i + 1] = pages[i][:30] + pages[i + 1][30:]
+    rows = [(i, page(own)) for i, own in enumerate(pages)]
+    sets = [shingles(text) for _, text in rows]
+    linked = {(a, b) for a, b in combinations(range(len(rows)), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert linked == {(i, i + 1) for i in range(0, 60, 10)}
+    found = near_duplicates.near_duplicates(documents(rows)).where("not kept").collect()
+    assert {(x.component_id, x.doc_id) for x in found} == linked
+
+
 def test_packing_keeps_every_token(documents):
     from tokenizers import Tokenizer
 
