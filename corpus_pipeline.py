@@ -43,11 +43,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, also where rows repeat."""
-    kept = near_duplicates(docs).where("kept").groupBy("doc_id").agg(F.min("mark").alias("mark"))
-    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("mark").alias("kept_mark"))
-    same = docs.doc_id.eqNullSafe(F.col("kept_id")) & F.xxhash64(docs.text).eqNullSafe(F.col("kept_mark"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each group of near duplicates, and every row without words. Rows are told
+    apart by id and text, as sources may number their documents alike or not at all."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")
+    first = near_duplicates(docs).where("group is not null").groupBy("group").agg(F.min(row).alias("row"))
+    first = first.select(F.col("group").alias("kept_group"), F.col("row.doc_id").alias("kept_id"), F.col("row.mark").alias("kept_mark"))
+    same = docs.doc_id.eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs.text) == F.col("kept_mark"))
+    kept = docs.join(first, same).dropDuplicates(["kept_group"]).select(docs.columns)
+    return kept.union(docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

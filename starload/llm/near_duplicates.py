@@ -258,7 +258,8 @@ def near_duplicates(
     """Group documents (doc_id, text) by links of near duplicates.
 
     Returns for each row doc_id, mark (a hash of its text), n_shingles, component_id (the smallest
-    doc_id that links reach, its own included) and kept (whether that is its own).
+    doc_id that links reach, its own included), kept (whether that is its own) and group (a key that
+    the rows of a group have in common, and null for a row without shingles).
 
     Null and empty texts, and texts of white space, have no shingles and no links. Rows that repeat
     a doc_id are documents of their own; a null doc_id is never a group's component_id unless all
@@ -298,7 +299,7 @@ def near_duplicates(
     named = nodes.select("node", "smallest").join(roots, "node", "left")
     named = named.select("node", "smallest", F.coalesce("root", "node").alias("root"))
     groups = named.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    of_node = named.join(groups, "root").select("node", "component_id")
+    of_node = named.join(groups, "root").select("node", "component_id", F.col("root").alias("group"))
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.join(of_node, "node", "left").select(
         "doc_id",
@@ -306,6 +307,7 @@ def near_duplicates(
         "n_shingles",
         component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"),
+        "group",
     )
 
 
