@@ -1,7 +1,7 @@
 """Line-first cleaning: judge every line, drop those that fail, then judge what is left.
 
 A line fails for its punctuation (mostly symbols, or exclamation marks behind most words), as
-navigation (a row of short items between separators) or as boilerplate (stock phrases of web
+navigation (a row of short items between separators) or as boilerplate (mostly stock phrases of web
 pages, or a line that the text has already had). A document that loses too much of its text that
 way is rejected, as is one that is too short or repeats itself.
 """
@@ -23,6 +23,8 @@ LEAST_WORDS, REPEAT_WORDS, MOST_REPEATED = 20, 8, 0.3
 MOST_LOST = 0.5
 #: Symbols, exclamation marks and separators a line may have for each of its words.
 MOST_SYMBOLS, MOST_SHOUTS, MOST_SEPARATORS = 0.5, 0.5, 0.4
+#: Share of its words that a line may have in stock phrases.
+MOST_STOCK = 0.5
 SYMBOLS = re.compile(r"[#*$%&|<>]+")
 SEPARATORS = re.compile(r"(?:^|\s)[|»›·•>/](?=\s|$)")
 BOILERPLATE = (
@@ -39,6 +41,7 @@ BOILERPLATE = (
     "skip to content",
     "skip to main content",
 )
+STOCK = re.compile("|".join(BOILERPLATE))
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -46,7 +49,7 @@ IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 def cleaned(text: str) -> tuple[str, int]:
     """The text without its failing lines, and how many lines repeat an earlier one."""
     lower = text.lower()
-    phrases = [x for x in BOILERPLATE if x in lower]
+    phrases = any(x in lower for x in BOILERPLATE)
     marked = SYMBOLS.search(text) or SEPARATORS.search(text)
     seen: set[str] = set()
     kept, repeats = [], 0
@@ -64,7 +67,7 @@ def cleaned(text: str) -> tuple[str, int]:
             continue
         if marked and len(SEPARATORS.findall(line)) > MOST_SEPARATORS * words:
             continue
-        if phrases and any(x in line.lower() for x in phrases):
+        if phrases and sum(len(x.split()) for x in STOCK.findall(line.lower())) > MOST_STOCK * words:
             continue
         kept.append(line)
     return "\n".join(kept), repeats

@@ -121,6 +121,12 @@ def test_quality_rules(documents):
     assert found[4].base_failed and (found[4].n_words, found[4].word_chars) == (2, 8)
 
 
+def test_an_article_may_mention_a_stock_phrase(documents):
+    article = f"{prose(40)} as the privacy policy says, {prose(40)}."
+    found = quality_rules.apply_rules(documents([(1, article), (2, f"{article}\nPrivacy Policy | Terms of Use")])).collect()
+    assert [(x.text, x.kept) for x in found] == [(article, True)] * 2
+
+
 def test_repeats_and_symbols_are_counted(documents):
     text = "a b c d e f g h i a b c d e f g h j\n#x é$\n#x é$\n\n"
     found = quality_rules.apply_rules(documents([(1, text)])).first()
