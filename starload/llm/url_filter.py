@@ -2,20 +2,21 @@
 
 Host names run words together. A unigram model finds the likeliest split of each name (Viterbi), and
 multinomial naive Bayes scores the words of host and path. It learns from the corpus itself: urls
-whose host has a word of SPAM_WORDS teach it the company that such words keep.
+whose host has a word of SPAM_WORDS teach it the company that such words keep. Both models know every
+word of the corpus, so they are tables that names and words are joined with.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.llm.storage import saved
+
 #: (verdict, host, path): holds for the host and its subdomains where the url's path starts so.
 RULES = [
     ("allow", "com", "/"),
@@ -25,13 +26,13 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 SPAM_WORDS = ("spam", "pills", "casino", "viagra", "porn", "xxx", "betting", "jackpot", "warez", "malware", "phishing")
-#: Words that the split and the score know, the most frequent ones: the models' fixed size.
-KNOWN_WORDS = 50_000
 LONGEST_WORD = 24
 #: Added to each word's count in naive Bayes; small, as most words are rare on one side.
 SMOOTHING = 0.01
 #: Letters in a name that is split; DNS allows 63.
 LONGEST_NAME = 200
+#: Letters, and numerals other than digits.
+NAME = r"[\p{L}\p{Nl}\p{No}]+"
 
 
 def split_name(name: str, costs: dict[str, float], unknown: float) -> list[str]:
@@ -51,14 +52,49 @@ def split_name(name: str, costs: dict[str, float], unknown: float) -> list[str]:
     return words[::-1]
 
 
-def words_in(costs: dict[str, float], unknown: float) -> Callable[[str, str], list[str]]:
-    """A function that gives the words of a host and path, and remembers names it has split."""
+def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
+    """(name, words): the likeliest words of each distinct `name`, by the counts of `words`."""
+    total = words.agg(F.sum("count")).first()[0] or 0
+    seen = {x["word"]: x["count"] for x in words.where(F.col("word").isin(*SPAM_WORDS)).collect()}
+    spam = {word: max(seen.get(word, 0), total // 10_000 + 1) for word in SPAM_WORDS}
+    total += sum(spam.values()) - sum(seen.values())
 
-    @lru_cache(maxsize=100_000)
-    def split(name: str) -> list[str]:
-        return split_name(name, costs, unknown) if len(name) < LONGEST_NAME else [name]
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for name in batch["name"].to_pylist():
+                ends = range(2, len(name) + 1) if len(name) < LONGEST_NAME else ()
+                rows += [(name, x) for x in {name, *(name[i:end] for end in ends for i in range(max(0, end - LONGEST_WORD), end - 1))}]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], pa.string()) for i in (0, 1)], ["name", "word"])
 
-    return lambda host, path: [word for name in re.findall(r"[^\W\d_]+", f"{host}/{path.lower()}") for word in split(name)]
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for name, known in zip(batch["name"].to_pylist(), batch["known"].to_pylist(), strict=True):
+                counts = {x["word"]: x["count"] for x in known} | spam
+                costs = {word: math.log(total / count) for word, count in counts.items()}
+                found.append(split_name(name, costs, math.log(total + 1)) if len(name) < LONGEST_NAME else [name])
+            yield pa.RecordBatch.from_arrays([batch["name"], pa.array(found, pa.list_(pa.string()))], ["name", "words"])
+
+    known = F.collect_list(F.when(F.col("count").isNotNull(), F.struct("word", "count"))).alias("known")
+    pieces = names.mapInArrow(stretches, "name string, word string").join(words, "word", "left")
+    return pieces.groupBy("name").agg(known).mapInArrow(split, "name string, words array<string>")
+
+
+def spam_scores(tokens: DataFrame) -> tuple[DataFrame, float]:
+    """(host, path, score) of each url of `tokens` (host, path, n, words), a row for each of its names,
+    and the score that all urls start from. A url counts `n` times."""
+    spam = F.array(*map(F.lit, SPAM_WORDS))
+    kinds = tokens.groupBy("host", "path").agg(F.max(F.arrays_overlap("words", spam)).alias("spam"))
+    single = tokens.join(kinds, ["host", "path"]).select("host", "path", "n", "spam", F.explode("words").alias("word"))
+    single = saved(single)
+    counts = [F.sum(F.when(F.col("spam") == kind, F.col("n")).otherwise(0)).alias(name) for name, kind in (("bad", True), ("good", False))]
+    learnt = saved(single.groupBy("word").agg(*counts))
+    known, bad, good = learnt.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
+    bad, good = ((x or 0) + SMOOTHING * (known + 1) for x in (bad, good))
+    odds = F.log((F.col("bad") + SMOOTHING) / bad) - F.log((F.col("good") + SMOOTHING) / good)
+    scores = single.join(learnt.select("word", odds.alias("odds")), "word").groupBy("host", "path")
+    return scores.agg(F.sum("odds").alias("score")), math.log(bad / good)
 
 
 def parts_of(url: Column) -> tuple[Column, Column]:
@@ -78,11 +114,6 @@ def rule_of(rules: list[tuple[str, str, str]]) -> Column:
     return chosen
 
 
-def most_frequent(words: DataFrame, *keys: str) -> list:
-    """Counts of the KNOWN_WORDS most frequent words over all rows."""
-    return words.groupBy("word", *keys).count().orderBy(F.desc("count"), "word", *keys).limit(KNOWN_WORDS).collect()
-
-
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """Judge each url of (page_id, url, html): page_id, host, path, rule and verdict.
 
@@ -95,41 +126,13 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
     title = F.lower(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
     named = urls.select(F.lower("path").alias("text")).union(pages.select(title))
     words = named.select(F.explode(F.split("text", r"[^\p{L}]+")).alias("word")).where(F.length("word").between(2, LONGEST_WORD))
-    counts = {x["word"]: x["count"] for x in most_frequent(words)}
-    for word in SPAM_WORDS:
-        counts[word] = max(counts.get(word, 0), sum(counts.values()) // 10_000 + 1)
-    total = sum(counts.values())
-    costs = {word: math.log(total / count) for word, count in counts.items()}
-    unknown = math.log(total + 1)
-    context = pages.sparkSession.sparkContext
-    model = context.broadcast((costs, unknown))
-
-    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = words_in(*model.value)
-        for batch in batches:
-            rows = [(w, s) for h, p in zip(*(batch[x].to_pylist() for x in ("host", "path")), strict=True)
-                    for t in [tokens(h, p)] for s in [any(w in SPAM_WORDS for w in t)] for w in t]
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in rows], pa.string()), pa.array([x[1] for x in rows], pa.bool_())], ["word", "spam"])
-
-    learnt = most_frequent(urls.mapInArrow(evidence, "word string, spam boolean"), "spam")
-    by_kind = {kind: {x["word"]: x["count"] for x in learnt if x["spam"] == kind} for kind in (True, False)}
-    known = set(by_kind[True]) | set(by_kind[False])
-    sums = {kind: sum(x.values()) + SMOOTHING * (len(known) + 1) for kind, x in by_kind.items()}
-    share = {w: [(by_kind[x].get(w, 0) + SMOOTHING) / sums[x] for x in (True, False)] for w in known}
-    odds = {w: math.log(spam / other) for w, (spam, other) in share.items()}
-    scores = context.broadcast((odds, math.log(sums[True] / sums[False])))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = words_in(*model.value)
-        for batch in batches:
-            own, prior = scores.value
-            pairs = zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True)
-            spam = [prior + sum(own.get(w, 0.0) for w in tokens(h, p)) > 0 for h, p in pairs]
-            columns = [batch["page_id"], batch["host"], batch["path"], pa.array(spam, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "host", "path", "spam"])
-
-    kind = urls.schema["page_id"].dataType.simpleString()
-    judged = urls.mapInArrow(judge, f"page_id {kind}, host string, path string, spam boolean")
+    words = saved(words.groupBy("word").count())
+    sites = urls.groupBy("host", "path").agg(F.count("*").alias("n"))
+    found = F.regexp_extract_all(F.concat("host", F.lit("/"), F.lower("path")), F.lit(NAME), F.lit(0))
+    named = saved(sites.select("host", "path", "n", F.explode(found).alias("name")))
+    names = saved(split_names(named.select("name").distinct(), words))
+    scores, prior = spam_scores(saved(named.join(names, "name").drop("name")))
+    judged = urls.join(scores, ["host", "path"], "left").withColumn("spam", F.coalesce("score", F.lit(0.0)) + prior > 0)
     by_words = F.when(F.col("spam"), "block").otherwise("allow")
     return judged.withColumn("ruled", rule_of(rules)).select(
         "page_id", "host", "path", "ruled.rule", F.coalesce("ruled.verdict", by_words).alias("verdict")

@@ -1,6 +1,7 @@
 """Archives, URL filter and neighbour search on small inputs made up for the tests."""
 
 import gzip
+from itertools import islice, product
 
 import numpy as np
 
@@ -45,6 +46,16 @@ def test_url_rules_and_words(spark):
     assert found[8].verdict == "block" and found[9].verdict == "allow"
 
 
+def test_rare_words_of_blocked_urls_count_among_many_others(spark):
+    letters = "bcdfghjklmnpqrstvwxz"
+    words = ["".join(x) for x in islice(product(letters, repeat=4), 60_000)]
+    urls = [f"http://quiet/{'/'.join(words[i : i + 200])}" for i in range(0, len(words), 200)] * 3
+    urls += ["http://casino/aubrietia"] * 2 + ["http://other/aubrietia"]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = url_filter.filter_urls(pages).groupBy("host", "verdict").count().collect()
+    assert {tuple(x) for x in found} == {("quiet", "allow", 900), ("casino", "block", 2), ("other", "block", 1)}
+
+
 def test_names_are_split_into_likely_words():
     costs = {"cheap": 2.0, "pills": 2.0, "che": 4.0, "app": 3.0}
     assert url_filter.split_name("cheappills", costs, 5.0) == ["cheap", "pills"]
