@@ -2,6 +2,7 @@
 
 A stretch of text can be cut into pieces in many ways, which form a lattice. Forward filtering adds up
 the probability of all ways to reach each place; backward sampling then draws one way from the end.
+Texts are cut into stretches only between two bytes that no piece has side by side, so no way is lost.
 The draws are seeded by the row's key, so a repeated run gives the same pieces. Bytes that no piece
 covers have pieces of their own, so every text can be encoded and decoding gives it back exactly.
 """
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from starload.llm.words import Words, blocks, mix, text_bytes
 
-#: Pieces lie within a stretch: a space or line feed and what follows it, cut at this many bytes.
-STRETCH_BYTES = 64
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 SLOT_BITS = 20
 
@@ -46,6 +45,10 @@ class Pieces:
             self.bytes.append(text)
             # the model ranks its pieces; frequencies fall about as one over the rank
             self.costs[i] = -np.log(2.0 - model.get_score(i))
+        #: Whether some piece has the second byte right after the first.
+        self.joined = np.zeros((256, 256), bool)
+        for text in self.bytes:
+            self.joined[list(text[:-1]), list(text[1:])] = True
         self.byte_cost = 2 * self.costs.min()
         self.longest = max(map(len, self.bytes))
         self.hashes = np.array(sorted(by_hash), np.uint64)
@@ -66,7 +69,7 @@ class Pieces:
         at = np.arange(len(data))
         found = [(at, np.ones(len(data), np.int64), self.of_byte[data])]
         rolled = np.zeros(len(data), np.uint64)
-        for length in range(1, min(self.longest, STRETCH_BYTES) + 1):
+        for length in range(1, self.longest + 1):
             inside = left[at] >= length
             at, rolled = at[inside], rolled[inside]
             if not len(at):
@@ -85,13 +88,9 @@ class Pieces:
         data, offsets = text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        begins = (data == 32) | (data == 10)
+        begins = np.append(True, ~self.joined[data[:-1], data[1:]])
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(begins)
-        sizes = np.diff(np.append(starts, len(data)))
-        parts = -(-sizes // STRETCH_BYTES)
-        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + within * STRETCH_BYTES
         ends = np.append(starts[1:], len(data))
         first = np.searchsorted(starts, offsets)
         _, sample, which = np.unique(Words(data, starts, ends, first).hashes(), return_index=True, return_inverse=True)

@@ -111,6 +111,15 @@ def test_sampled_pieces_decode_to_the_same_text(documents):
     assert sorted(encoded.collect(), key=str) == sorted((x[:2] for x in found), key=str)
 
 
+def test_pieces_may_lie_anywhere_in_a_text(documents):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = [(1, "ation" * 40), (2, "x" + " " * 8 + "y")]
+    found = {x.doc_id: x.ids for x in sampled_pieces.encode(documents(rows), model, sharpness=50.0).collect()}
+    pieces = sampled_pieces.loaded(model).bytes
+    assert [pieces[i] for i in found[1]] == [b"ation"] * 40
+    assert max(len(pieces[i]) for i in found[2]) > 1
+
+
 def test_quality_rules(documents):
     menu = "Home | News | Shop | Help | About"
     good = "\n".join(f"{prose(12)}." for _ in range(5))
