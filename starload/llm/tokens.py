@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starload.llm.words import Words
 
@@ -25,7 +26,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -65,7 +65,9 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's."""
-        words = Words.of(texts, lower=True)
+        # the tokenizer's own marks, such as <|endoftext|>, are only found in lower case
+        marked = pc.any(pc.match_substring(texts, "<|")).as_py()
+        words = Words.of(texts, lower=not marked)
         data = words.data
         breaks = np.flatnonzero(MARKS[data[1:]] & ALNUM[data[:-1]]) + 1
         # a text may begin with a mark right behind the last letter of another
