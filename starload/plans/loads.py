@@ -2,34 +2,35 @@
 and log every step of every run.
 
 A load takes a set of upload runs (``run_id``, ``batch_id``, ``header``) and the landed
-lines, and runs the four steps for all of them together: each step is one Spark job over
-all batches of the set, and each status write records the step for every run at once.
+lines, and runs the four steps for all of them together: each step works on all batches of
+the set, and each status write records the step for every run at once. The two dimension
+steps run side by side.
 Single-batch loads, replays, resumed loads and streamed loads are the same job on a
 different set of runs.
 
-Every step stores a new copy of the batches it processes and then recomputes the current
-tables from the newest copies (see ``starload.sources.warehouse``), so any step
-can be rerun, for any batch, any number of times, without double counting.
+Any step can be rerun, for any batch, any number of times, without double counting (see
+``starload.sources.warehouse``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
-from starload.functions import blank_to_null, month_text, surrogate_key, trip_time
+from starload.functions import blank_to_null, trip_time
 from starload.operators.loadlog import load_progress, pending_batches
-from starload.operators.star import fact_counts
+from starload.operators.star import hourly_counts
 from starload.operators.status import status_rows
 from starload.schemas import FAILED, REQUIRED_COLUMNS, STARTED, STEPS, SUCCEEDED
 from starload.plans.sql_fragments import NEW_CELLS_CTE, RAW_LINES_SELECT, added_to_prior, cells_cte
 from starload.session import new_work_dir
 from starload.sources.tables import read_input
-from starload.sources.warehouse import KINDS, Warehouse, restrict
+from starload.sources.warehouse import KINDS, Copies, Warehouse, side_by_side
 
 MISSING_FILE = "input file not found"
 
@@ -108,74 +109,56 @@ class Loader:
             last = self._pending.pop()
             self.log(last)
 
-    def _run_step(self, runs: DataFrame, step: str, body) -> None:
-        """Log ``started``, run ``body``, then log ``succeeded`` (held for the next write)
-        or ``failed`` for ``runs``."""
-        self.log(status_rows(runs, step, STARTED))
-        try:
-            body()
-        except Exception as err:
-            self.log(status_rows(runs, step, FAILED, f"{type(err).__name__}: {err}"))
-            raise LoadFailed(f"step {step} failed") from err
-        self.log(status_rows(runs, step, SUCCEEDED), defer=True)
+    def _run_steps(self, runs: DataFrame, steps: dict[str, Callable[[], None]]) -> None:
+        """Log ``started``, run the steps side by side, then log ``succeeded`` (held for the next
+        write) or ``failed`` of each for ``runs``."""
+        for step in steps:
+            self.log(status_rows(runs, step, STARTED), defer=True)
+        self.flush_log()
+        failed = None
+        for step, err in zip(steps, side_by_side(list(steps.values())), strict=True):
+            if err is None:
+                self.log(status_rows(runs, step, SUCCEEDED), defer=True)
+            else:
+                self.log(status_rows(runs, step, FAILED, f"{type(err).__name__}: {err}"), defer=True)
+                failed = failed or (step, err)
+        if failed:
+            raise LoadFailed(f"step {failed[0]} failed") from failed[1]
 
     # --- steps ------------------------------------------------------------------------
 
     def ingest(self, runs: DataFrame) -> DataFrame:
         """Raw step: copy the lines of every loadable run's batch to the raw layer. Runs whose
         file is missing or lacks a required column are logged failed. Returns loadable runs."""
-        ok, _ = self._ingest(runs)
-        self.flush_log()
-        return ok
+        return self.load(runs, to_step="raw")
 
-    def _ingest(self, runs: DataFrame) -> tuple[DataFrame, str]:
-        runs = runs.select("run_id", "batch_id", "header")
-        checked = runs.withColumn("_problem", header_problem(F.col("header")))
+    def _ingest(self, runs: DataFrame, strict: bool) -> tuple[DataFrame, Copies | None]:
         self.log(status_rows(runs, "raw", STARTED))
-        bad = checked.where(F.col("_problem").isNotNull())
-        ok = checked.where(F.col("_problem").isNull()).drop("_problem")
-        try:
-            load = self.wh.store("raw", typed_lines(restrict(self.lines, ok, "batch_id")), ok.select("batch_id"))
-        except Exception as err:
-            self.log(status_rows(runs, "raw", FAILED, f"{type(err).__name__}: {err}"))
-            raise LoadFailed("step raw failed") from err
-        self.log(
-            status_rows(ok, "raw", SUCCEEDED).unionByName(status_rows(bad, "raw", FAILED, F.col("_problem"))),
-            defer=True,
-        )
-        return ok, load
-
-    def grow_dimension(self, runs: DataFrame, kind: str, load: str | None = None) -> None:
-        """Dimension step: store each batch's members, then recompute the dimension.
-        ``load`` names the raw load that holds just these runs' lines, if one does."""
-        label, key, _, table = KINDS[kind]
-
-        def body():
-            self.store_members(runs, kind, load)
-            self.wh.compact_dimension(kind)
-
-        self._run_step(runs, table, body)
-
-    def add_trips(self, runs: DataFrame, load: str | None = None) -> None:
-        """Fact step: store each batch's hourly counts, then recompute the touched months."""
-
-        def body():
-            self.store_cells(runs, load)
-            self.wh.compact_fact(runs)
-            if self.publish is not None:
-                self.publish(self.wh)
-
-        self._run_step(runs, "facttrips", body)
-
-    def store_cells(self, runs: DataFrame, load: str | None = None) -> None:
-        """Store the hourly counts of the runs' batches, replacing their earlier copies."""
-        self.wh.store_cells(fact_counts(self.wh.raw_of(runs, load), by=["batch_id"]), runs)
-
-    def store_members(self, runs: DataFrame, kind: str, load: str | None = None) -> None:
-        """Store the dimension members of the runs' batches, replacing their earlier copies."""
-        label, key, _, _ = KINDS[kind]
-        members = dimension_members_by_batch(self.wh.raw_of(runs, load), label, key)
-        self.wh.store(f"members/{kind}", members, runs.select("batch_id"))
+        ok = runs.where("problem is null")
+        loadable = F.when(F.col("problem").isNull(), F.col("batch_id"))
+        found = runs.agg(F.min(loadable).alias("first"), F.max(loadable).alias("last"), F.count("problem").alias("bad")).first()
+        copies = None
+        if found.first is not None:
+            # the range of ids lets the scan skip other batches' row groups
+            lines = self.lines.where(F.col("batch_id").between(found["first"], found["last"]))
+            lines = lines.join(ok.select("batch_id"), "batch_id", "left_semi")
+            try:
+                copies = self.wh.store_batches(typed_lines(lines), ok)
+            except Exception as err:
+                self.log(status_rows(runs, "raw", FAILED, f"{type(err).__name__}: {err}"))
+                raise LoadFailed("step raw failed") from err
+        ended = status_rows(ok, "raw", SUCCEEDED)
+        if found.bad:
+            ended = ended.unionByName(status_rows(runs.where("problem is not null"), "raw", FAILED, F.col("problem")))
+        self.log(ended, defer=True)
+        if strict and found.bad:
+            raise LoadFailed("some runs failed at the raw step")
+        return ok, copies
+
+    def _add_trips(self, copies: Copies) -> None:
+        self.wh.add_trips(copies)
+        if self.publish is not None:
+            self.publish(self.wh)
 
     # --- whole loads ------------------------------------------------------------------
 
@@ -189,33 +172,26 @@ class Loader:
         ``strict`` the load then raises ``LoadFailed`` before any later step, leaving the
         current tables as they were.
         """
-        runs = runs.select("run_id", "batch_id", "header")
+        problem = header_problem(F.col("header")).alias("problem")
+        # written once: every log row and every step below reads this short list
+        runs = self.wh.kept(runs.select("run_id", "batch_id", "header", problem), "runs")
         order = list(STEPS)
         start, stop = order.index(from_step), order.index(to_step)
         try:
             if start == 0:
-                ok, load = self._ingest(runs)
+                runs, copies = self._ingest(runs, strict)
             else:
-                ok, load = runs, None
-            if strict and start == 0 and not runs.join(ok.select("run_id"), "run_id", "left_anti").isEmpty():
-                raise LoadFailed("some runs failed at the raw step")
-            if start <= 1 <= stop:
-                self.grow_dimension(ok, "regions", load)
-            if start <= 2 <= stop:
-                self.grow_dimension(ok, "datasources", load)
-            if stop == 3:
-                self.add_trips(ok, load)
+                copies = self.wh.stored(runs)
+            if copies is not None:
+                wanted = order[max(start, 1) : stop + 1]
+                kinds = {table: kind for kind, (_, _, _, table) in KINDS.items() if table in wanted}
+                if kinds:
+                    self._run_steps(runs, {x: partial(self.wh.add_members, kind, copies) for x, kind in kinds.items()})
+                if "facttrips" in wanted:
+                    self._run_steps(runs, {"facttrips": partial(self._add_trips, copies)})
         finally:
             self.flush_log()
-        return ok
-
-
-def dimension_members_by_batch(raw: DataFrame, label: str, key: str) -> DataFrame:
-    """Each batch's members: ``(key, label, batch_id)`` with the batch's smallest spelling."""
-    pairs = raw.select("batch_id", blank_to_null(label).alias(label)).where(F.col(label).isNotNull()).distinct()
-    return pairs.groupBy("batch_id", surrogate_key(label).alias(key)).agg(F.min(label).alias(label)).select(
-        key, label, "batch_id"
-    )
+        return runs.select("run_id", "batch_id", "header")
 
 
 # --- jobs over a folder of input tables -------------------------------------------------
@@ -234,9 +210,9 @@ def new_warehouse(spark: SparkSession, tables: str, prior: bool = True) -> Wareh
 
 
 def first_runs(uploads: DataFrame) -> DataFrame:
-    """One run per batch: its first upload that has a file, if any has (earliest trigger, ties to
-    the smallest run id)."""
-    order = F.struct(F.col("header").isNull(), "triggered_at", "run_id", "header")
+    """One run per batch: its first upload with a usable file, if any has one (earliest trigger,
+    ties to the smallest run id)."""
+    order = F.struct(header_problem(F.col("header")).isNotNull(), "triggered_at", "run_id", "header")
     first = uploads.groupBy("batch_id").agg(F.min(order).alias("_r"))
     return first.select(F.col("_r.run_id").alias("run_id"), "batch_id", F.col("_r.header").alias("header"))
 
@@ -247,8 +223,8 @@ def later_runs(uploads: DataFrame) -> DataFrame:
 
 
 def with_unlisted(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The upload runs, and one more run for each batch that has lines but no listed file."""
-    filed = uploads.where("header is not null").select("batch_id")
+    """The upload runs, and one more run for each batch that has lines but no usable upload."""
+    filed = uploads.where(header_problem(F.col("header")).isNull()).select("batch_id")
     unlisted = lines.select("batch_id").distinct().join(filed, "batch_id", "left_anti")
     runs = unlisted.select(
         F.concat(F.lit("unlisted-"), "batch_id").alias("run_id"),
@@ -324,6 +300,7 @@ def replay_batch_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load every batch once, then run every replayed upload again; the fact is unchanged."""
     lines, uploads = _all_inputs(spark, tables)
     wh = new_warehouse(spark, tables)
+    uploads = wh.kept(uploads, "uploads")
     loader = Loader(wh, lines)
     loader.load(first_runs(uploads))
     loader.load(later_runs(uploads))
@@ -332,13 +309,13 @@ def replay_batch_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def rebuild(source: Warehouse, target: Warehouse) -> Warehouse:
     """Recompute both dimensions and the fact from every raw batch of ``source`` into
-    ``target``, in one pass per table; ``source``'s tables are left untouched."""
-    raw, batches = source.raw(), source.copies("raw").select("batch_id")
-    for kind, (label, key, _, _) in KINDS.items():
-        target.store(f"members/{kind}", dimension_members_by_batch(raw, label, key), batches)
-        target.compact_dimension(kind)
-    target.store_cells(fact_counts(raw, by=["batch_id"]), batches)
-    target.compact_fact()
+    ``target``, reading the lines once; ``source``'s tables are left untouched."""
+    load = target.cells.stage(hourly_counts(source.raw(), by=["batch_id"]))
+    batches = source.raw_lines.newest().select(F.col("part").alias("batch_id"), F.lit(load).alias("load"))
+    copies = Copies(batches, [load])
+    for kind in KINDS:
+        target.add_members(kind, copies)
+    target.add_trips(copies)
     return target
 
 
@@ -382,10 +359,9 @@ def resume_step(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 def resume(loader: Loader, uploads: DataFrame) -> None:
     """Rerun, from its first unfinished step onwards, the latest run with a file of every batch
-    whose fact step never succeeded. Steps store new
-    copies of their own batches, so partial writes left by a crash are never added twice."""
+    whose fact step never succeeded. Partial writes left by a crash are never added twice."""
     pending = pending_batches(uploads, loader.wh.log()).select("batch_id")
-    filed = uploads.where("header is not null").join(pending, "batch_id", "left_semi")
+    filed = uploads.where(header_problem(F.col("header")).isNull()).join(pending, "batch_id", "left_semi")
     latest = filed.groupBy("batch_id").agg(F.max(F.struct("triggered_at", "run_id", "header")).alias("_r"))
     runs = latest.select("_r.run_id", "batch_id", "_r.header")
     # The plan reads the log that the reruns append to, so fix it before running them.
@@ -400,9 +376,8 @@ def load_concurrently(loader: Loader, run_sets: list[DataFrame]) -> None:
     """Run several loads on the same warehouse at the same time, one thread (and one loader)
     each.
 
-    Their per-batch writes are disjoint; compaction and log appends take turns within this
-    process, and every compaction happens after its own load's writes, so the last one of
-    each month sees every batch."""
+    Their raw copies are disjoint; updates of the shared tables and log appends take turns
+    within this process."""
     loaders = [Loader(loader.wh, loader.lines, loader.publish, loader.log_sink) for _ in run_sets]
     with ThreadPoolExecutor(max_workers=len(run_sets)) as pool:
         for future in [pool.submit(one.load, runs) for one, runs in zip(loaders, run_sets)]:

@@ -9,50 +9,48 @@ from pyspark.sql import types as T
 
 from starload import schemas
 from starload.operators import quality
+from starload.plans.loads import Loader, first_runs, new_warehouse, with_unlisted
 from starload.plans.sql_fragments import STAR_CTES, ttime
 from starload.plans.star import current_star
 from starload.session import new_work_dir
 from starload.sources import catalog
-from starload.sources.raw import read_raw, read_raw_batch, write_raw
+from starload.sources.parts import PartTable
 from starload.sources.tables import read_input
-from starload.sources.warehouse import Warehouse, restrict
 
-LINES_STORED = schemas.TRIP_LINES
-
-
-def _store_lines(lines: DataFrame, root: str) -> None:
-    write_raw(lines.select(*[c for c in schemas.TRIP_LINE_COLUMNS if c != "batch_id"], "batch_id"), root)
+QUARANTINED = T.StructType([*schemas.TRIP_LINES.fields, T.StructField("reason", T.StringType())])
 
 
 def raw_batch_write(spark: SparkSession, tables: str) -> DataFrame:
     """Store every batch's lines, then store the largest batch again; the store read back
     must hold every line once."""
-    lines = read_input(spark, tables, "trip_lines").select(*LINES_STORED.fieldNames())
-    store = Warehouse(spark, new_work_dir(spark, "raw"))
-    store.store("lines", lines, lines.select("batch_id"))
-    largest = lines.groupBy("batch_id").count().orderBy(F.col("count").desc(), "batch_id").limit(1)
-    store.store("lines", restrict(lines, largest, "batch_id"), largest.select("batch_id"))
-    return store.current("lines", LINES_STORED)
+    lines = read_input(spark, tables, "trip_lines")
+    store = PartTable(spark, new_work_dir(spark, "raw"), schemas.TRIP_LINES, "batch_id")
+    store.write(lines, lines.select(F.col("batch_id").alias("part")))
+    largest = lines.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
+    if largest is not None:
+        again = lines.where(F.col("batch_id") == largest.batch_id)
+        store.write(again, again.select(F.col("batch_id").alias("part")))
+    return store.current()
 
 
 def raw_batch_scan(spark: SparkSession, tables: str, batch_id: str | None = None) -> DataFrame:
     """Store all batches, each in its own folder, then read one of them by its id, or all."""
-    root = new_work_dir(spark, "raw")
-    _store_lines(read_input(spark, tables, "trip_lines"), root)
-    if batch_id is not None:
-        return read_raw_batch(spark, root, LINES_STORED, batch_id)
-    return read_raw(spark, root, LINES_STORED)
+    lines = read_input(spark, tables, "trip_lines")
+    store = PartTable(spark, new_work_dir(spark, "raw"), schemas.TRIP_LINES, "batch_id")
+    store.write(lines, lines.select(F.col("batch_id").alias("part")))
+    return store.current(None if batch_id is None else [batch_id])
 
 
 def quarantine_bad_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Split lines into loadable rows and a quarantine stored by batch; returns the stored
-    quarantine (the loadable rows are what a load reads next)."""
+    """Split lines into loadable rows, which are loaded onto the prior tables, and a quarantine
+    stored by batch in the same warehouse; returns the stored quarantine."""
     lines = read_input(spark, tables, "trip_lines")
-    _, bad = quality.split_bad_rows(lines)
-    root = new_work_dir(spark, "quarantine")
-    write_raw(bad.select(*[c for c in bad.columns if c != "batch_id"], "batch_id"), root)
-    schema = T.StructType([*schemas.TRIP_LINES.fields, T.StructField("reason", T.StringType())])
-    return read_raw(spark, root, schema)
+    good, bad = quality.split_bad_rows(lines)
+    wh = new_warehouse(spark, tables)
+    quarantine = PartTable(spark, wh.path("quarantine"), QUARANTINED, "batch_id")
+    quarantine.write(bad, lines.select(F.col("batch_id").alias("part")))
+    Loader(wh, good).load(first_runs(with_unlisted(lines, read_input(spark, tables, "trip_uploads"))))
+    return quarantine.current()
 
 
 def loadable_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,184 +2,148 @@
 
 ::
 
-    seed/regions, seed/datasources      dimensions adopted at creation (prior members)
-    seed/cells/month=<yyyy-MM>/         fact adopted at creation (prior cells)
-    raw/load=<id>/                      typed landed lines
-    members/regions/load=<id>/          dimension members found in each batch
-    members/datasources/load=<id>/
-    cells/month=<m>/load=<id>/          hourly trip counts of each batch
-    dimregions/, dimdatasources/        versions of the current dimensions, load=<id> each
-    facttrips/month=<m>/load=<id>/      versions of each month of the current fact
-    copies/<table>/load=<id>/           what each load of a table holds: batches or months
+    raw/load=<id>/batch_id=<b>/         typed landed lines, a folder for each copy of a batch
+    cells/load=<id>/                    hourly trip counts of these batches, by label text
+    dimregions/, dimdatasources/        versions of the dimensions, load=<id> each
+    facttrips/load=<id>/month=<m>/      versions of each month of the fact
+    changes/load=<id>/                  cells that a load changed in the fact, and by how many trips
     trips_load/                         status log, append-only
 
-Every write goes to a folder of its own, and is recorded under ``copies`` once it is complete.
-Readers take only the newest recorded copy of each batch or month. So a corrected file replaces
-all of its batch's earlier copy, also where it has fewer months or no lines at all; a write cut
-short is never seen; and no path being read is ever overwritten. Superseded copies stay until a
-retention policy deletes them.
+See ``starload.sources.parts`` for how loads become visible. Raw lines are read once, when a batch is
+stored: its hourly counts hold all that the dimensions and the fact need. The fact is updated by
+difference: the counts of a batch's new copy less those of the copy that the fact holds so far. One
+file records the new months together with the copies they count, so a load that is cut short or run
+again never counts a trip twice.
 """
 
 from __future__ import annotations
 
 import threading
-import time
-import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import schemas
-from starload.functions import month_text
-from starload.operators import merge
+from starload.functions import month_text, surrogate_key
+from starload.operators.star import first_batch_members, hourly_counts
+from starload.sources.parts import TEXT, PartTable, new_load, read_or_empty
 
-_COMPACTION_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS: dict[str, threading.RLock] = {}
 _LOCKS_GUARD = threading.Lock()
 
+KINDS = {
+    "regions": ("region", "cdregion", schemas.REGION_DIM, "dimregions"),
+    "datasources": ("datasource", "cddatasource", schemas.SOURCE_DIM, "dimdatasources"),
+}
 
-def _with_month(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("month", T.StringType())])
-
+CELLS = T.StructType(
+    [
+        T.StructField("batch_id", TEXT),
+        T.StructField("region", TEXT),
+        T.StructField("datasource", TEXT),
+        T.StructField("hour", T.TimestampNTZType()),
+        T.StructField("trips", T.LongType()),
+    ]
+)
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("batch_id", T.StringType())])
 
+#: Marks the months of a fact that was taken over, not loaded.
+ADOPTED = "adopted"
 
-CELLS_STORED = _with_batch(_with_month(schemas.FACT))
-COPIES = T.StructType([T.StructField(name, T.StringType()) for name in ("batch_id", "month", "load")])
 
-KINDS = {
-    "regions": ("region", "cdregion", schemas.REGION_DIM, "dimregions"),
-    "datasources": ("datasource", "cddatasource", schemas.SOURCE_DIM, "dimdatasources"),
-}
+def side_by_side(jobs: list[Callable[[], object]]) -> list[Exception | None]:
+    """Run jobs at the same time, each in a thread; waits for all and gives each one's error. A
+    single job runs in this thread."""
 
+    def outcome(job: Callable[[], object]) -> Exception | None:
+        try:
+            job()
+        except Exception as err:
+            return err
+        return None
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, or an empty one when no table exists there yet.
+    if len(jobs) < 2:
+        return [outcome(job) for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return list(pool.map(outcome, jobs))
 
-    Only a missing path means "no table yet"; any other failure to read is raised.
-    """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
 
+@dataclass(frozen=True)
+class Copies:
+    """Stored copies of batches: rows ``(batch_id, load)``, and the distinct loads among them."""
 
-def restrict(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among those of ``values`` (nulls match nulls)."""
-    wanted = values.select(F.col(column).alias("_wanted")).distinct()
-    return df.join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), "left_semi")
+    batches: DataFrame
+    loads: list[str]
 
 
 class Warehouse:
-    """A star schema under ``root``: paths, readers and compaction."""
+    """A star schema under ``root``: its tables, and how batches are added to them."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.raw_lines = PartTable(spark, self.path("raw"), schemas.RAW_TRIPS, "batch_id")
+        self.cells = PartTable(spark, self.path("cells"), CELLS)
+        self.cell_changes = PartTable(spark, self.path("changes"), schemas.FACT)
+        self.months = PartTable(spark, self.path("facttrips"), schemas.FACT, "month")
+        self.members = {
+            kind: PartTable(spark, self.path(table), T.StructType([*schema.fields, T.StructField("batch_id", TEXT)]))
+            for kind, (_, _, schema, table) in KINDS.items()
+        }
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    # --- creation ---------------------------------------------------------------------
+    def kept(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """``rows`` written under the root and read back, so that their plan runs once."""
+        path = self.path("work", f"{purpose}-{new_load()}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _lock(self, table: str) -> threading.RLock:
+        with _LOCKS_GUARD:
+            return _LOCKS.setdefault(self.path(table), threading.RLock())
 
     def adopt(self, regions: DataFrame | None = None, sources: DataFrame | None = None, fact: DataFrame | None = None, log: DataFrame | None = None) -> "Warehouse":
-        """Take existing tables as the starting point (the seed) and publish them as the
-        current tables. Absent tables start empty."""
-        if regions is not None:
-            regions.select(*schemas.REGION_DIM.fieldNames()).write.mode("overwrite").parquet(self.path("seed", "regions"))
-        if sources is not None:
-            sources.select(*schemas.SOURCE_DIM.fieldNames()).write.mode("overwrite").parquet(self.path("seed", "datasources"))
+        """Take existing tables as the starting point. Absent tables start empty."""
+        writes = []
+        for kind, rows in (("regions", regions), ("datasources", sources)):
+            if rows is not None:
+                # an empty batch id sorts before all others: adopted members keep their labels
+                members = rows.select(*KINDS[kind][2].fieldNames(), F.lit("").alias("batch_id"))
+                writes.append(partial(self.members[kind].write, members))
         if fact is not None:
-            seeded = fact.select(*schemas.FACT.fieldNames()).withColumn("month", month_text("datetime"))
-            seeded.repartition("month").write.mode("overwrite").partitionBy("month").parquet(self.path("seed", "cells"))
+            by_month = fact.select(*schemas.FACT.fieldNames(), month_text("datetime").alias("month"))
+            parts = by_month.select(F.col("month").alias("part"), F.lit(ADOPTED).alias("source")).distinct()
+            writes.append(partial(self.months.write, by_month.hint("rebalance", "month"), parts))
         if log is not None:
-            self.append_log(log.select(*schemas.LOAD_LOG.fieldNames()))
-        self.compact_dimension("regions")
-        self.compact_dimension("datasources")
-        self.compact_fact()
+            writes.append(partial(self.append_log, log.select(*schemas.LOAD_LOG.fieldNames())))
+        for err in filter(None, side_by_side(writes)):
+            raise err
         return self
 
-    # --- copies -----------------------------------------------------------------------
-
-    def store(self, table: str, rows: DataFrame, held: DataFrame | None = None, by_month: bool = False) -> str:
-        """Write ``rows`` as a new load of ``table``, then record it as the newest copy of the
-        batches or months in ``held`` (columns batch_id, month or both), also of those without
-        rows. Returns the load's id."""
-        load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        self._write(table, rows, load, ["month", "load"] if by_month else ["load"])
-        if held is None:
-            held = self.spark.range(1)
-        columns = [F.col(c) if c in held.columns else F.lit(None).cast("string").alias(c) for c in ("batch_id", "month")]
-        self._write(f"copies/{table}", held.select(*columns).distinct().coalesce(1), load, ["load"])
-        return load
-
-    def _write(self, table: str, rows: DataFrame, load: str, folders: list[str]) -> None:
-        # Dynamic overwrite stages each write apart, so concurrent loads can share a table.
-        writer = rows.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*folders).parquet(self.path(table))
-
-    def copies(self, table: str) -> DataFrame:
-        return read_or_empty(self.spark, self.path("copies", table), COPIES)
-
-    def current(self, table: str, schema: T.StructType, key: str | None = "batch_id") -> DataFrame:
-        """The newest recorded copy of each ``key`` of a table; without a key, its newest load."""
-        rows = read_or_empty(self.spark, self.path(table), T.StructType([*schema.fields, COPIES["load"]]))
-        newest = self.copies(table).groupBy(*([F.col(key).alias("_key")] if key else [])).agg(F.max("load").alias("_load"))
-        same = F.col("load") == F.col("_load")
-        if key:
-            same &= F.col(key).eqNullSafe(F.col("_key"))
-        return rows.join(newest, same, "left_semi").select(*schema.fieldNames())
-
-    # --- per-batch data ---------------------------------------------------------------
+    # --- current tables ---------------------------------------------------------------
 
     def raw(self) -> DataFrame:
-        return self.current("raw", schemas.RAW_TRIPS)
+        return self.raw_lines.current()
 
-    def raw_of(self, batches: DataFrame, load: str | None = None) -> DataFrame:
-        """Raw lines of the batches listed in ``batches``. With the ``load`` that stored just
-        these, only its folder is listed and read."""
-        if load is not None:
-            return read_or_empty(self.spark, self.path("raw", f"load={load}"), schemas.RAW_TRIPS)
-        return restrict(self.raw(), batches, "batch_id")
-
-    def members(self, kind: str) -> DataFrame:
-        return self.current(f"members/{kind}", _with_batch(KINDS[kind][2]))
-
-    def cells(self) -> DataFrame:
-        return self.current("cells", CELLS_STORED)
-
-    def store_cells(self, cells: DataFrame, batches: DataFrame) -> None:
-        """Store hourly counts (with batch_id) as the newest copy of ``batches``."""
-        cells = cells.withColumn("month", month_text("datetime")).select(*CELLS_STORED.fieldNames()).checkpoint()
-        held = cells.select("batch_id", "month").union(batches.select("batch_id", F.lit(None).cast("string")))
-        self.store("cells", cells.hint("rebalance", "month"), held, by_month=True)
-
-    def seed_dimension(self, kind: str) -> DataFrame:
-        _, _, schema, _ = KINDS[kind]
-        return read_or_empty(self.spark, self.path("seed", kind), schema)
-
-    def seed_cells(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("seed", "cells"), _with_month(schemas.FACT))
-
-    # --- current tables ---------------------------------------------------------------
-
-    def dimension(self, kind: str) -> DataFrame:
-        _, _, schema, table = KINDS[kind]
-        return self.current(table, schema, key=None)
+    def raw_batch(self, batch_id: str) -> DataFrame:
+        """The stored lines of one batch; no other batch's files are opened."""
+        return self.raw_lines.current([batch_id])
 
     def regions(self) -> DataFrame:
-        return self.dimension("regions")
+        return self.members["regions"].current().select(*schemas.REGION_DIM.fieldNames())
 
     def sources(self) -> DataFrame:
-        return self.dimension("datasources")
+        return self.members["datasources"].current().select(*schemas.SOURCE_DIM.fieldNames())
 
     def fact(self) -> DataFrame:
-        return self.current("facttrips", _with_month(schemas.FACT), "month").select(*schemas.FACT.fieldNames())
+        return self.months.current()
 
     def log(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("trips_load"), schemas.LOAD_LOG)
@@ -187,45 +151,67 @@ class Warehouse:
     def append_log(self, rows: DataFrame) -> None:
         """Append status rows. Appends to one folder share its commit area, so appends from
         concurrent loads in this process take turns."""
-        with self._lock():
-            rows.coalesce(1).write.mode("append").parquet(self.path("trips_load"))
-
-    # --- compaction -------------------------------------------------------------------
-
-    def _lock(self) -> threading.RLock:
-        with _LOCKS_GUARD:
-            return _COMPACTION_LOCKS.setdefault(self.root, threading.RLock())
-
-    def dimension_view(self, kind: str) -> DataFrame:
-        """The seed members plus, for every key the seed lacks, the label of the first batch
-        (smallest batch_id) holding it: the result of loading batches in ascending order."""
-        label, key, schema, _ = KINDS[kind]
-        first = self.members(kind).groupBy(key).agg(F.min(F.struct("batch_id", label)).alias("_m"))
-        new = first.select(key, F.col(f"_m.{label}").alias(label))
-        return merge.merge_insert_only(self.seed_dimension(kind), new, [key])
-
-    def compact_dimension(self, kind: str) -> None:
-        _, _, _, table = KINDS[kind]
-        with self._lock():
-            self.store(table, self.dimension_view(kind))
-
-    def fact_view(self) -> DataFrame:
-        """Seed cells plus every batch's cells, summed per cell (with its month)."""
-        cols = [*schemas.FACT.fieldNames(), "month"]
-        both = self.seed_cells().select(*cols).unionByName(self.cells().select(*cols))
-        return both.groupBy(*schemas.FACT_KEYS, "month").agg(F.sum("count_trips").cast("bigint").alias("count_trips"))
-
-    def compact_fact(self, batches: DataFrame | None = None) -> None:
-        """Recompute the months of the current fact in which any copy of ``batches``, replaced
-        ones included, has trips (all months when None). Other months keep their version."""
-        with self._lock():
-            held = self.copies("cells")
-            touched = held if batches is None else restrict(held, batches, "batch_id")
-            touched = touched.select("month")
-            if batches is None:
-                touched = touched.union(self.seed_cells().select("month"))
+        with self._lock("trips_load"):
+            rows.write.mode("append").parquet(self.path("trips_load"))
+
+    # --- adding batches ---------------------------------------------------------------
+
+    def store_batches(self, lines: DataFrame, batches: DataFrame) -> Copies:
+        """Store typed ``lines`` as the newest copy of ``batches``, which may have none."""
+        load = self.raw_lines.stage(lines)
+        self.cells.stage(hourly_counts(self.raw_lines.of_loads([load]), by=["batch_id"]), load)
+        self.raw_lines.record(load, batches.select(F.col("batch_id").alias("part")))
+        return Copies(batches.select("batch_id", F.lit(load).alias("load")).distinct(), [load])
+
+    def stored(self, batches: DataFrame) -> Copies:
+        """The newest stored copies of ``batches``."""
+        newest = self.raw_lines.newest().withColumnRenamed("part", "batch_id")
+        return self._copies(newest.join(batches.select("batch_id"), "batch_id", "left_semi"))
+
+    def _copies(self, batches: DataFrame) -> Copies:
+        batches = self.kept(batches, "copies")
+        return Copies(batches, [x.load for x in batches.select("load").distinct().collect()])
+
+    def add_members(self, kind: str, copies: Copies) -> None:
+        """Add the members that these copies bring to a dimension. A key keeps the label of the
+        smallest batch that ever held it, so the order of loads doesn't matter."""
+        label, key, _, name = KINDS[kind]
+        cells = self.cells.of_loads(copies.loads).join(copies.batches, ["batch_id", "load"], "left_semi")
+        table = self.members[kind]
+        with self._lock(name):
+            both = table.current().unionByName(first_batch_members(cells, label, key))
+            first = both.groupBy(key).agg(F.min(F.struct("batch_id", label)).alias("first"))
+            table.write(first.select(key, f"first.{label}", "first.batch_id"))
+
+    def add_trips(self, copies: Copies) -> None:
+        """Bring the fact up to date with these copies. Only the months in which they differ from
+        the copies counted so far are written anew."""
+        with self._lock("facttrips"):
+            counted = self.counted().withColumnRenamed("load", "source")
+            moved = copies.batches.join(counted, "batch_id", "left").where("source is null or source < load")
+            # each batch's new copy once, and the copy that it replaces once with a minus
+            signed = moved.select("batch_id", F.explode(F.array(F.struct("load", F.lit(1).alias("sign")), F.struct(F.col("source").alias("load"), F.lit(-1).alias("sign")))).alias("copy"))
+            signed = self.kept(signed.select("batch_id", "copy.*").where("load is not null"), "copies")
+            cells = self.cells.of_loads([x.load for x in signed.select("load").distinct().collect()])
+            change = (
+                cells.join(signed, ["batch_id", "load"])
+                .groupBy(surrogate_key("region").alias("cdregion"), surrogate_key("datasource").alias("cddatasource"), F.col("hour").alias("datetime"))
+                .agg(F.sum(F.col("trips") * F.col("sign")).alias("count_trips"))
+                .where("count_trips != 0")
+            )
+            load = self.cell_changes.stage(change)
+            change = self.cell_changes.of_loads([load]).select(*schemas.FACT.fieldNames())
             # calendar months: a list that grows with time, not with the data
-            months = [r.month for r in touched.distinct().collect()]
-            wanted = F.col("month").isin([m for m in months if m is not None]) | F.col("month").isNull()
-            held = self.spark.createDataFrame([(m,) for m in {*months, None}], "month string")
-            self.store("facttrips", self.fact_view().where(wanted).hint("rebalance", "month"), held, by_month=True)
+            months = [x.month for x in change.select(month_text("datetime").alias("month")).distinct().collect()]
+            if months:
+                both = self.months.current(months).unionByName(change)
+                cells = both.groupBy(*schemas.FACT_KEYS).agg(F.sum("count_trips").alias("count_trips")).where("count_trips != 0")
+                self.months.stage(cells.withColumn("month", month_text("datetime")).hint("rebalance", "month"), load)
+            parts = self.spark.createDataFrame([(x,) for x in months], "part string")
+            new = signed.where("sign = 1").select("batch_id", F.col("load").alias("source"))
+            self.months.record(load, parts.unionByName(new, allowMissingColumns=True))
+
+    def counted(self) -> DataFrame:
+        """``(batch_id, load)``: the copy of each batch whose trips are in the fact."""
+        counted = self.months.records().where("batch_id is not null")
+        return counted.groupBy("batch_id").agg(F.max_by("source", "load").alias("load"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.sources.warehouse import read_or_empty
+from starload.sources.parts import read_or_empty
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, base_path: str | None = None, max_files: int | None = None) -> DataFrame:

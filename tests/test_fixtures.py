@@ -177,7 +177,8 @@ def test_missing_file_and_missing_column_fail_and_are_logged(spark):
     assert set(failed) == {("r2", "raw"), ("r3", "raw")}
     assert "not found" in failed[("r2", "raw")] and "datasource" in failed[("r3", "raw")]
     assert rows.where((F.col("hashid") != "r1") & (F.col("step") != "raw")).count() == 0
-    assert loads.fact_trips(spark, folder).agg(F.sum("count_trips")).first()[0] == 1
+    # the lines of b3 are there, though its only listed upload is unusable
+    assert loads.fact_trips(spark, folder).agg(F.sum("count_trips")).first()[0] == 2
 
 
 def test_header_only_batch_loads_as_empty(spark):
@@ -297,10 +298,9 @@ def test_resume_finishes_a_crashed_load_without_double_counting(spark, clean):
     wh = new_warehouse(spark, clean)
     loader = Loader(wh, read_input(spark, clean, "trip_lines"))
     loader.load(runs.where(F.col("batch_id") == "b001"))
-    # b002 crashed in its fact step: raw and members stored, counts stored, nothing compacted.
+    # b002 crashed in its fact step: its copy and its members are stored, its trips not added.
     crashed = runs.where(F.col("batch_id") == "b002")
     loader.load(crashed, to_step="dimdatasources")
-    loader.store_cells(crashed)
     wh.append_log(status_rows(crashed, "facttrips", "started"))
     assert wh.fact().agg(F.sum("count_trips")).first()[0] == len(BATCH_A1)
     resume(loader, uploads)

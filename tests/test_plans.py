@@ -5,8 +5,8 @@ import contextlib
 import io
 
 from starload.plans import checks, reports, star
-from starload.sources.raw import read_raw_batch, write_raw
-from starload.schemas import TRIP_LINE_COLUMNS, TRIP_LINES
+from starload.schemas import TRIP_LINES
+from starload.sources.parts import PartTable
 from starload.sources.tables import read_input
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -42,10 +42,10 @@ def test_dimensions_are_broadcast(spark, sf001):
 
 def test_batch_scan_prunes_partitions(spark, sf001, tmp_path):
     lines = read_input(spark, sf001, "trip_lines")
-    root = str(tmp_path / "raw")
-    write_raw(lines.select(*[c for c in TRIP_LINE_COLUMNS if c != "batch_id"], "batch_id"), root)
+    store = PartTable(spark, str(tmp_path / "raw"), TRIP_LINES, "batch_id")
+    store.write(lines, lines.select(lines.batch_id.alias("part")))
     one = lines.select("batch_id").first()["batch_id"]
-    plan = plan_of(read_raw_batch(spark, root, TRIP_LINES, one))
+    plan = plan_of(store.current([one]))
     assert "PartitionFilters" in plan and one in plan
-    assert read_raw_batch(spark, root, TRIP_LINES, one).count() == lines.where(lines.batch_id == one).count()
-    assert read_raw_batch(spark, root, TRIP_LINES, "no_such_batch").count() == 0
+    assert store.current([one]).count() == lines.where(lines.batch_id == one).count()
+    assert store.current(["no_such_batch"]).count() == 0
