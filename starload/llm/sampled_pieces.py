@@ -21,6 +21,8 @@ from starload.llm.words import Words, blocks, mix, text_bytes
 
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 SLOT_BITS = 20
+#: Bytes of text whose equal stretches are drawn together, and bytes whose lattice is held at once.
+BLOCK_BYTES, LATTICE_BYTES = 2 << 20, 1 << 18
 
 
 class Pieces:
@@ -83,6 +85,11 @@ class Pieces:
         starts, lengths, ids = (np.concatenate(x) for x in zip(*found, strict=True))
         return starts, lengths, ids
 
+    def priced(self, data: np.ndarray, left: np.ndarray, sharpness: float) -> tuple[np.ndarray, ...]:
+        """The edges of `data` as start, length, id and log-probability."""
+        begin, length, ids = self.edges(data, left)
+        return begin, length, ids, np.where(self.of_byte[data[begin]] == ids, self.byte_cost, self.costs[ids]) * sharpness
+
     def sample(self, texts: pa.Array, keys: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts end to end, and the bounds of each text's."""
         data, offsets = text_bytes(texts)
@@ -91,18 +98,58 @@ class Pieces:
         begins = np.append(True, ~self.joined[data[:-1], data[1:]])
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(begins)
-        ends = np.append(starts[1:], len(data))
         first = np.searchsorted(starts, offsets)
-        _, sample, which = np.unique(Words(data, starts, ends, first).hashes(), return_index=True, return_inverse=True)
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        seeds = mix(keys[text] + mix((np.arange(len(starts)) - first[text]).astype(np.uint64)))
+        edges = np.append(starts, len(data))
+        counts, found = [], []
+        for a, b in runs(edges, BLOCK_BYTES):
+            part = self.stretches(data[edges[a] : edges[b]], edges[a : b + 1] - edges[a], seeds[a:b], sharpness)
+            counts.append(part[0])
+            found.append(part[1])
+        return np.concatenate(found), np.concatenate([[0], np.cumsum(np.concatenate(counts))])[first]
 
-        # each distinct stretch once, end to end; a stretch of n bytes has n + 1 places between them
-        sizes = (ends - starts)[sample]
+    def stretches(self, data: np.ndarray, edges: np.ndarray, seeds: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces each stretch has, and the pieces of all of them end to end."""
+        starts, ends = edges[:-1], edges[1:]
+        _, sample, which = np.unique(Words(data, starts, ends, np.array([0, len(starts)])).hashes(), return_index=True, return_inverse=True)
+        # equal stretches side by side, so that their draws read the same part of a lattice
+        same = np.argsort(which, kind="stable")
+        uses = np.concatenate([[0], np.cumsum(np.bincount(which))])
+        sizes = np.concatenate([[0], np.cumsum((ends - starts)[sample])])
+        drawn = []
+        for a, b in runs(sizes, LATTICE_BYTES):
+            active = same[uses[a] : uses[b]]
+            if sizes[b] - sizes[a] > LATTICE_BYTES:
+                own = data[starts[sample[a]] : ends[sample[a]]]
+                drawn += [(active[i : i + 1], x) for i in range(len(active)) for x in self.long_stretch(own, seeds[active[i]], sharpness)]
+            else:
+                drawn += self.lattice(data, starts[sample[a:b]], ends[sample[a:b]], which[active] - a, active, seeds[active], sharpness)
+        count = np.zeros(len(starts), np.int64)
+        for at, ids in drawn:
+            count[at] += len(ids) // len(at)
+        bounds = np.concatenate([[0], np.cumsum(count)])
+        result, open_ends = np.zeros(bounds[-1], np.int32), bounds[1:].copy()
+        for at, ids in drawn:
+            if len(at) == 1:
+                open_ends[at[0]] -= len(ids)
+                result[open_ends[at[0]] : open_ends[at[0]] + len(ids)] = ids
+            else:
+                open_ends[at] -= 1
+                result[open_ends[at]] = ids
+        return count, result
+
+    def lattice(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: np.ndarray, active: np.ndarray, seed: np.ndarray, sharpness: float
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Draws for stretches that `which` names, as lists of stretches and their next piece from the
+        end. A stretch of n bytes has n + 1 places between them."""
+        sizes = ends - starts
         total = np.cumsum(sizes)
         inner = np.arange(total[-1]) - np.repeat(total - sizes, sizes)
-        distinct = data[np.repeat(starts[sample], sizes) + inner]
+        distinct = data[np.repeat(starts, sizes) + inner]
         number = np.repeat(np.arange(len(sizes)), sizes)
-        begin, length, ids = self.edges(distinct, sizes[number] - inner)
-        cost = np.where(self.of_byte[distinct[begin]] == ids, self.byte_cost, self.costs[ids]) * sharpness
+        begin, length, ids, cost = self.priced(distinct, sizes[number] - inner, sharpness)
         source = begin + number[begin]
         target = source + length
         depth = inner[begin] + length
@@ -115,7 +162,21 @@ class Pieces:
                 top = np.maximum.reduceat(value, groups)
                 spread = np.repeat(top, np.diff(np.append(groups, len(edges))))
                 reach[target[edges][groups]] = top + np.log(np.add.reduceat(np.exp(value - spread), groups))
+        ladder, source, ids = self.ladder(source, target, ids, cost, reach)
+        home = (total - sizes + np.arange(len(sizes)))[which]
+        place, drawn = home + sizes[which], []
+        while len(active):
+            seed = mix(seed + np.uint64(1))
+            edge = np.minimum(np.searchsorted(ladder, place + chance(seed), side="right"), len(ladder) - 1)
+            drawn.append((active, ids[edge]))
+            place = source[edge]
+            going = place > home
+            place, active, seed, home = place[going], active[going], seed[going], home[going]
+        return drawn
 
+    @staticmethod
+    def ladder(source: np.ndarray, target: np.ndarray, ids: np.ndarray, cost: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Edges ordered by target, with the target plus the summed share of the edges into it."""
         order = np.argsort(target, kind="stable")
         source, target, ids = source[order], target[order], ids[order]
         share = np.exp(reach[source] + cost[order] - reach[target])
@@ -124,30 +185,54 @@ class Pieces:
         summed = np.cumsum(share)
         summed -= np.repeat(summed[groups] - share[groups], counts)
         summed[groups + counts - 1] = 1.0
-        ladder = target + np.minimum(summed, 1.0)
+        return target + np.minimum(summed, 1.0), source, ids
 
-        text = np.repeat(np.arange(len(texts)), np.diff(first))
-        seed = mix(keys[text] + mix((np.arange(len(starts)) - first[text]).astype(np.uint64)))
-        home = (total - sizes + np.arange(len(sizes)))[which]
-        # equal stretches side by side, so that their draws read the same part of the ladder
-        active, drawn = np.argsort(which, kind="stable"), []
-        place, seed = (home + sizes[which])[active], seed[active]
-        while len(active):
-            seed = mix(seed + np.uint64(1))
-            chance = (seed >> np.uint64(12)).astype(np.float64) / (1 << 52) * (1 - 1e-9)
-            edge = np.minimum(np.searchsorted(ladder, place + chance, side="right"), len(ladder) - 1)
-            drawn.append((active, ids[edge]))
-            place = source[edge]
-            going = place > home[active]
-            place, active, seed = place[going], active[going], seed[going]
-        count = np.zeros(len(starts), np.int64)
-        for at, _ in drawn:
-            count[at] += 1
-        bounds = np.concatenate([[0], np.cumsum(count)])
-        result = np.zeros(bounds[-1], np.int32)
-        for step, (at, chosen) in enumerate(drawn):
-            result[bounds[at + 1] - 1 - step] = chosen
-        return result, bounds[first]
+    def long_stretch(self, data: np.ndarray, seed: np.uint64, sharpness: float) -> list[np.ndarray]:
+        """The pieces drawn for one stretch of any length, as runs from the end. Only the forward sums
+        of all places are kept; the pieces themselves are found again, window by window, on the way back."""
+
+        def into(a: int, b: int) -> tuple[np.ndarray, ...]:
+            """The edges that end behind place a and up to place b."""
+            low = max(a - self.longest, 0)
+            begin, length, ids, cost = self.priced(data[low:b], np.arange(b - low, 0, -1), sharpness)
+            fits = begin + length + low > a
+            return begin[fits] + low, (begin + length)[fits] + low, ids[fits], cost[fits]
+
+        reach = np.zeros(len(data) + 1)
+        windows = [(a, min(a + LATTICE_BYTES, len(data))) for a in range(0, len(data), LATTICE_BYTES)]
+        for a, b in windows:
+            source, target, _, cost = into(a, b)
+            order = np.argsort(target, kind="stable")
+            source, cost = source[order], cost[order]
+            ends = np.cumsum(np.bincount(target - a - 1)).tolist()
+            for i, (x, y) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
+                reach[a + 1 + i] = np.logaddexp.reduce(reach[source[x:y]] + cost[x:y])
+        place, found, seeds = len(data), [], np.array([seed])
+        for a, b in reversed(windows):
+            source, target, ids, cost = into(a, b)
+            ladder, source, ids = self.ladder(source, target, ids, cost, reach)
+            drawn = []
+            while place > a:
+                seeds = mix(seeds + np.uint64(1))
+                edge = min(int(np.searchsorted(ladder, place + chance(seeds)[0], side="right")), len(ladder) - 1)
+                drawn.append(ids[edge])
+                place = int(source[edge])
+            found.append(np.array(drawn[::-1], np.int64))
+        return found
+
+
+def chance(seeds: np.ndarray) -> np.ndarray:
+    """A number from 0 to just below 1 for each seed."""
+    return (seeds >> np.uint64(12)).astype(np.float64) / (1 << 52) * (1 - 1e-9)
+
+
+def runs(edges: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut neighbouring stretches, given by their `edges`, into runs of at most `most` bytes, or one."""
+    start = 0
+    while start < len(edges) - 1:
+        end = max(int(np.searchsorted(edges, edges[start] + most, side="right")) - 1, start + 1)
+        yield start, end
+        start = end
 
 
 LOADED: dict[str, Pieces] = {}
@@ -170,7 +255,7 @@ def encode(documents: DataFrame, model: str, sharpness: float = 1.0) -> DataFram
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", BLOCK_BYTES):
                 ids, bounds = loaded(model).sample(block["text"], block["key"].to_numpy().view(np.uint64), sharpness)
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=block["text"].is_null())
                 yield pa.RecordBatch.from_arrays([block["doc_id"], lists], ["doc_id", "ids"])
