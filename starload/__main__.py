@@ -17,7 +17,7 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ("star", "reports", "checks", "log", "loads", "storage", "history", "streams")
+MODULES = ("star", "reports", "checks", "log", "loads", "storage", "history", "streams", "files", "places")
 
 
 def jobs() -> dict:

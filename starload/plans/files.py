@@ -1,4 +1,5 @@
-"""Load trip files into a stored warehouse, which may be new or hold earlier loads."""
+"""Load trip files into a stored warehouse, which may be new or hold earlier loads, report what each
+file brought, and recognise files that were uploaded before."""
 
 from __future__ import annotations
 
@@ -9,9 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.plans.loads import Loader
+from starload.functions import surrogate_key
+from starload.operators.fingerprints import originals
+from starload.operators.status import status_rows
+from starload.plans.loads import Loader, new_warehouse
 from starload.sources.csv import as_trip_lines, read_csv
-from starload.sources.warehouse import Warehouse
+from starload.schemas import FACT_KEYS, REQUIRED_COLUMNS, SKIPPED
+from starload.sources.tables import read_input
+from starload.sources.warehouse import KINDS, Warehouse
 
 
 def header_of(spark: SparkSession, path: str) -> str | None:
@@ -28,11 +34,11 @@ def header_of(spark: SparkSession, path: str) -> str | None:
 def load_files(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
     """Load CSV trip files into the warehouse at ``root``; returns the status rows of this load.
 
-    A file's name without its ending is its ``batch_id``, so a corrected file of the same name
+    A file's name without its ending is its ``batch_id`` (of a folder ``batch_id=<id>`` the id), so a corrected file of the same name
     replaces the trips of the earlier one. If any file is missing or lacks a required column,
     ``LoadFailed`` is raised and the current tables stay as they were.
     """
-    batches = {PurePosixPath(path).stem: path for path in files}
+    batches = {PurePosixPath(path).stem.removeprefix("batch_id="): path for path in files}
     if len(batches) < len(files):
         raise ValueError("two files of one load have the same name")
     headers = {batch: header_of(spark, path) for batch, path in batches.items()}
@@ -48,3 +54,47 @@ def load_files(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
     wh = Warehouse(spark, root)
     Loader(wh, as_trip_lines(spark, lines)).load(runs, strict=True)
     return wh.log().join(runs.select(F.col("run_id").alias("hashid")), "hashid", "left_semi")
+
+
+def brought_by_batch(wh: Warehouse) -> DataFrame:
+    """What each loaded batch changed in the star schema: its trips, the cells and members that no
+    smaller batch and no adopted table held, and its other cells."""
+    cells = wh.counted_cells().select(
+        "batch_id", surrogate_key("region").alias("cdregion"), surrogate_key("datasource").alias("cddatasource"), F.col("hour").alias("datetime"), "trips"
+    )
+    cells = cells.groupBy("batch_id", *FACT_KEYS).agg(F.sum("trips").alias("trips"))
+    # an empty batch id sorts before all others
+    held = cells.drop("trips").unionByName(wh.adopted_fact().select(F.lit("").alias("batch_id"), *FACT_KEYS))
+    first = held.groupBy(*FACT_KEYS).agg(F.min("batch_id").alias("batch_id")).groupBy("batch_id").agg(F.count("*").alias("cells_added"))
+    found = cells.groupBy("batch_id").agg(F.sum("trips").alias("trips"), F.count("*").alias("cells")).join(first, "batch_id", "left")
+    for kind in KINDS:
+        new = wh.members[kind].current().groupBy("batch_id").agg(F.count("*").alias(f"{kind}_added"))
+        found = found.join(new, "batch_id", "left")
+    found = found.na.fill(0)
+    return found.select(
+        "batch_id", "trips", "cells_added", (F.col("cells") - F.col("cells_added")).alias("cells_updated"), "regions_added", "datasources_added"
+    )
+
+
+def skip_resubmitted_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Load each file's content once: an upload that holds the same lines as an earlier one, under
+    whatever name, is logged as skipped. Returns for every upload the one whose content it repeats."""
+    lines, uploads = read_input(spark, tables, "trip_lines"), read_input(spark, tables, "trip_uploads")
+    wh = new_warehouse(spark, tables)
+    found = wh.kept(originals(uploads, lines), "originals")
+    again = found.where("run_id != original_run_id")
+    wh.append_log(status_rows(again, "raw", SKIPPED, F.concat(F.lit("same content as run "), "original_run_id")))
+    new = uploads.join(found.where("run_id = original_run_id"), "run_id", "left_semi")
+    # the lines are there, so the file is readable whatever header was listed
+    Loader(wh, lines).load(new.withColumn("header", F.lit(",".join(REQUIRED_COLUMNS))))
+    return found
+
+
+SKIP_RESUBMITTED_FILES_SQL = """
+WITH content AS (
+  SELECT batch_id, count(*) AS lines, list(line ORDER BY line) AS whole
+  FROM (SELECT batch_id, to_json([nullif(region, ''), nullif(start_point, ''), nullif(end_point, ''),
+                                  nullif(datetime, ''), nullif(datasource, ''), nullif(notes, '')])::VARCHAR AS line FROM trip_lines)
+  GROUP BY batch_id)
+SELECT run_id, first_value(run_id) OVER (PARTITION BY whole ORDER BY triggered_at, run_id) AS original_run_id, lines
+FROM trip_uploads JOIN content USING (batch_id)"""

@@ -22,6 +22,7 @@ BUCKET_PREFIX = 8
 def growth_by_batch(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch of ``batches``: trips, cells, regions and datasources after loading every
     batch up to it onto empty tables. Batches without lines repeat the previous values."""
+    lines = lines.join(batches.select("batch_id"), "batch_id", "left_semi")
     new_trips = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("d_trips"))
     first_cell = fact_counts(lines, by=["batch_id"]).groupBy("cdregion", "cddatasource", "datetime").agg(
         F.min("batch_id").alias("batch_id")
@@ -66,11 +67,12 @@ def fact_growth_by_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 FACT_GROWTH_BY_BATCH_SQL = f"""
-WITH cells AS (
+WITH listed AS (SELECT * FROM trip_lines WHERE batch_id IN (SELECT batch_id FROM trip_uploads)),
+cells AS (
   SELECT {ukey('region')} AS r, {ukey('datasource')} AS d, {thour('datetime')} AS h, min(batch_id) AS b
-  FROM trip_lines GROUP BY ALL),
-regions AS (SELECT min(batch_id) AS b FROM trip_lines WHERE region <> '' GROUP BY {ukey('region')}),
-sources AS (SELECT min(batch_id) AS b FROM trip_lines WHERE datasource <> '' GROUP BY {ukey('datasource')}),
+  FROM listed GROUP BY ALL),
+regions AS (SELECT min(batch_id) AS b FROM listed WHERE region <> '' GROUP BY {ukey('region')}),
+sources AS (SELECT min(batch_id) AS b FROM listed WHERE datasource <> '' GROUP BY {ukey('datasource')}),
 per AS (
   SELECT u.batch_id,
          (SELECT count(*) FROM trip_lines t WHERE t.batch_id = u.batch_id) AS d_trips,

@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators import reports
+from starload.operators import outages, reports
+from starload.plans.loads import new_warehouse
 from starload.plans.sql_fragments import STAR_CTES, ulower
 from starload.plans.star import current_star
 from starload.sources.warehouse import Warehouse
@@ -234,3 +235,52 @@ FACT_PARTITION_SIZES_SQL = f"""
 WITH {STAR_CTES}
 SELECT strftime(datetime, '%Y-%m') AS month, count(*) AS cells, CAST(sum(count_trips) AS BIGINT) AS trips
 FROM F GROUP BY ALL"""
+
+
+def datasource_outages(spark: SparkSession, tables: str | Warehouse) -> DataFrame:
+    """Stretches of hours in which a datasource delivered no trips, the sign of a broken feed."""
+    s = current_star(spark, tables)
+    return outages.datasource_outages(s.fact, s.sources)
+
+
+DATASOURCE_OUTAGES_SQL = f"""
+WITH {STAR_CTES},
+latest AS (SELECT date_trunc('hour', max(datetime)) AS t FROM F),
+spans AS (SELECT cddatasource, date_trunc('hour', min(datetime)) AS since FROM F WHERE cddatasource IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL),
+every AS (SELECT cddatasource, unnest(generate_series(since, (SELECT t FROM latest), INTERVAL 1 HOUR)) AS h FROM spans),
+silent AS (
+  SELECT * FROM every e WHERE NOT EXISTS (SELECT 1 FROM F WHERE F.cddatasource = e.cddatasource AND date_trunc('hour', F.datetime) = e.h)),
+marked AS (SELECT *, h - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY cddatasource ORDER BY h) AS stretch FROM silent),
+found AS (SELECT cddatasource, min(h) AS a, max(h) AS b, count(*) AS n FROM marked GROUP BY cddatasource, stretch)
+SELECT found.cddatasource, S.datasource, a AS silent_from, b AS silent_until, n AS hours, b = (SELECT t FROM latest) AS ongoing
+FROM found LEFT JOIN S ON found.cddatasource = S.cddatasource"""
+
+
+def report_stored_warehouse(spark: SparkSession, tables: str, source: str = "cheap_mobile") -> DataFrame:
+    """Three reports over the prior tables as a warehouse stores them, in one table: the weekly
+    averages, the latest datasource, and the regions where ``source`` appeared."""
+    wh = new_warehouse(spark, tables)
+    found = {
+        "weekly_avg_trips": weekly_avg_trips(spark, wh),
+        "latest_datasource": latest_datasource(spark, wh),
+        "regions_for_source": regions_for_source(spark, wh, source),
+    }
+    kinds = {"region": "string", "week_start_date": "date", "weekly_avg_trips": "double", "datasource": "string", "datetime": "timestamp_ntz"}
+    rows = [
+        frame.select(F.lit(name).alias("report"), *[(F.col(x) if x in frame.columns else F.lit(None)).cast(kind).alias(x) for x, kind in kinds.items()])
+        for name, frame in found.items()
+    ]
+    return rows[0].union(rows[1]).union(rows[2])
+
+
+def _on_prior(sql: str) -> str:
+    """A report's SQL over the prior tables alone."""
+    stored = """F AS (SELECT * FROM trip_cells_prior), R AS (SELECT * FROM region_dim_prior), S AS (SELECT * FROM source_dim_prior)"""
+    return sql.replace(STAR_CTES, stored)
+
+
+REPORT_STORED_WAREHOUSE_SQL = f"""
+SELECT 'weekly_avg_trips' AS report, region, week_start_date, weekly_avg_trips, NULL::VARCHAR AS datasource, NULL::TIMESTAMP AS datetime
+FROM ({_on_prior(WEEKLY_AVG_TRIPS_SQL)})
+UNION ALL SELECT 'latest_datasource', NULL, NULL, NULL, datasource, datetime FROM ({_on_prior(LATEST_DATASOURCE_SQL)})
+UNION ALL SELECT 'regions_for_source', region, NULL, NULL, NULL, NULL FROM ({_on_prior(REGIONS_FOR_SOURCE_SQL)})"""

@@ -18,6 +18,7 @@ from starload.functions import blank_to_null, fold_case, hour_of_text, label_equ
 from starload.operators import merge, star
 from starload.plans.sql_fragments import NEW_CELLS_CTE, STAR_CTES, thour, ttime, ukey, ulower
 from starload.schemas import FACT_KEYS
+from starload.session import new_work_dir
 from starload.sources.tables import read_input
 from starload.sources.warehouse import Warehouse
 
@@ -34,20 +35,30 @@ def new_members(lines: DataFrame, label: str, key: str) -> DataFrame:
     return star.first_batch_members(lines, label, key).select(key, label)
 
 
+def counted_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines per batch, label texts and clock hour, written to the shared folder. The fact and both
+    dimensions follow from this small table, so a report reads the lines once, however many of the
+    three it uses."""
+    cells = star.hourly_counts(read_input(spark, tables, "trip_lines"), by=["batch_id"])
+    path = new_work_dir(spark, "counted-lines")
+    cells.write.parquet(path)
+    return spark.read.schema(cells.schema).parquet(path)
+
+
 def current_star(spark: SparkSession, tables: str | Warehouse) -> StarSchema:
     """The star schema after every landed batch is loaded onto the prior tables, or as a
     warehouse stores it."""
     if isinstance(tables, Warehouse):
         return StarSchema(tables.fact(), tables.regions(), tables.sources())
-    lines = read_input(spark, tables, "trip_lines")
+    cells = counted_lines(spark, tables)
     prior_fact = read_input(spark, tables, "trip_cells_prior")
-    fact = merge.merge_additive(prior_fact, star.fact_counts(lines), FACT_KEYS, ["count_trips"])
+    fact = merge.merge_additive(prior_fact, star.keyed_cells(cells), FACT_KEYS, ["count_trips"])
     regions = merge.merge_insert_only(
-        read_input(spark, tables, "region_dim_prior"), new_members(lines, "region", "cdregion"), ["cdregion"]
+        read_input(spark, tables, "region_dim_prior"), new_members(cells, "region", "cdregion"), ["cdregion"]
     )
     sources = merge.merge_insert_only(
         read_input(spark, tables, "source_dim_prior"),
-        new_members(lines, "datasource", "cddatasource"),
+        new_members(cells, "datasource", "cddatasource"),
         ["cddatasource"],
     )
     return StarSchema(fact, regions, sources)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import schemas
-from starload.operators import quality
+from starload.operators import quality, repairs
 from starload.plans.loads import Loader, first_runs, new_warehouse, with_unlisted
-from starload.plans.sql_fragments import STAR_CTES, ttime
+from starload.plans.sql_fragments import STAR_CTES, ttime, ulower
 from starload.plans.star import current_star
 from starload.session import new_work_dir
 from starload.sources import catalog
 from starload.sources.parts import PartTable
 from starload.sources.tables import read_input
+from starload.sources.warehouse import Warehouse
 
 QUARANTINED = T.StructType([*schemas.TRIP_LINES.fields, T.StructField("reason", T.StringType())])
 
@@ -104,3 +105,23 @@ UNION ALL SELECT 'vw_trips', count(*) FROM trip_lines"""
 LOADABLE_ROWS_SQL = f"""
 SELECT * FROM trip_lines
 WHERE {ttime('datetime')} IS NOT NULL AND coalesce(region, '') <> '' AND coalesce(datasource, '') <> ''"""
+
+
+def merge_duplicate_regions(spark: SparkSession, tables: str) -> DataFrame:
+    """Repair a star schema that stores one region as several members, such as ``Oslo`` and
+    ``oslo ``: a new warehouse gets one member for each and all trips under its key. Returns its fact."""
+    s = current_star(spark, tables)
+    repaired = Warehouse(spark, new_work_dir(spark, "repaired")).adopt(
+        regions=repairs.merged_regions(s.regions),
+        sources=s.sources,
+        fact=repairs.merge_duplicate_regions(s.fact, s.regions),
+    )
+    return repaired.fact()
+
+
+MERGE_DUPLICATE_REGIONS_SQL = f"""
+WITH {STAR_CTES},
+M AS (SELECT cdregion, trim(region, ' ') AS plain FROM R)
+SELECT CASE WHEN M.cdregion IS NULL THEN F.cdregion WHEN plain <> '' THEN sha256({ulower('plain')}) END AS cdregion,
+       cddatasource, datetime, CAST(sum(count_trips) AS BIGINT) AS count_trips
+FROM F LEFT JOIN M ON F.cdregion = M.cdregion GROUP BY ALL"""

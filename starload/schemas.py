@@ -62,6 +62,8 @@ LOAD_LOG = T.StructType(
 # Load steps in the order one run executes them.
 STEPS = ("raw", "dimregions", "dimdatasources", "facttrips")
 STARTED, SUCCEEDED, FAILED = "started", "succeeded", "failed"
+# Logged for an upload that is left out because its content was loaded before.
+SKIPPED = "skipped"
 
 # Columns a landed file must carry for the star schema to be built from it.
 REQUIRED_COLUMNS = ("region", "datasource", "datetime")

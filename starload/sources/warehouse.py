@@ -154,6 +154,18 @@ class Warehouse:
         with self._lock("trips_load"):
             rows.write.mode("append").parquet(self.path("trips_load"))
 
+    def counted_cells(self) -> DataFrame:
+        """The hourly counts of every batch, by label text, that the fact holds."""
+        counted = self.counted()
+        loads = [x.load for x in counted.select("load").distinct().collect()]
+        return self.cells.of_loads(loads).join(counted, ["batch_id", "load"], "left_semi").drop("load")
+
+    def adopted_fact(self) -> DataFrame:
+        """The fact that the warehouse began with."""
+        adopted = self.months.records().where(F.col("source") == ADOPTED).where("batch_id is null")
+        loads = [x.load for x in adopted.select("load").distinct().collect()]
+        return self.months.of_loads(loads).select(*schemas.FACT.fieldNames())
+
     # --- adding batches ---------------------------------------------------------------
 
     def store_batches(self, lines: DataFrame, batches: DataFrame) -> Copies:
