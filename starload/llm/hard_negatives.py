@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.llm.neighbours import of_common_length
 from starload.llm.storage import saved
 
 #: Vectors that the codebooks are fitted on, and codes of each half.
@@ -178,9 +179,7 @@ def hard_negatives(
     equally common ones the shortest) take part. Where there are fewer positives or negatives, all are
     returned; an empty table gives an empty result.
     """
-    vectors = saved(usable(embeddings))
-    common = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    vectors = vectors.where(F.size("vector") == (common.length if common else 0))
+    vectors = of_common_length(saved(usable(embeddings)), "vector")
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(FIT_VECTORS).toArrow()
     rng = np.random.default_rng(7)
     codebooks = [codebook(x, rng) for x in halves(numbers(sample["vector"]))] if sample.num_rows else []

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.rows import columns as carried
+from starload.llm.rows import with_document
 from starload.llm.words import Words, blocks, mix
 
 #: Features are hashed into 2 ** WEIGHT_BITS weights, at most 4 MB to broadcast.
@@ -118,7 +120,5 @@ def scored(documents: DataFrame, weights: np.ndarray, featurize: Featurize = fea
                 score = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
                 yield pa.RecordBatch.from_arrays([block["document"], block["text"], pa.array(score)], ["document", "text", "score"])
 
-    others = [F.col(f"`{x}`") for x in documents.columns if x != "text"]
-    rows = documents.select(F.struct(*others).alias("document"), "text")
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(work, f"document {kind}, text string, score double")
+    rows = documents.select(carried(documents, "text").alias("document"), "text")
+    return rows.mapInArrow(work, with_document(rows, "text string, score double"))

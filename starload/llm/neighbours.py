@@ -122,14 +122,21 @@ def usable(embeddings: DataFrame) -> DataFrame:
     return vectors.where("vec_id is not null and embedding is not null").where(~wrong & some).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def of_common_length(vectors: DataFrame, column: str) -> DataFrame:
+    """The rows whose vector has the commonest length, of equally common ones the shortest."""
+    common = vectors.groupBy(F.size(column).alias("length")).count().orderBy(F.desc("count"), "length").first()
+    return vectors.where(F.size(column) == (common.length if common else 0))
+
+
 def nearest_vectors(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """For each vector whose vec_id is divisible by `every`, the `k` nearest others by cosine.
 
     Returns query_id, rank, vec_id and score, ties to the smaller vec_id. Vectors that are null,
-    zero or hold null or non-finite components take no part. All vectors need one length. With
+    zero or hold null or non-finite components take no part. If lengths differ, vectors of the
+    commonest length (of equally common ones the shortest) take part. With
     fewer than `k` others, all are returned; an empty table gives an empty result.
     """
-    vectors = saved(usable(embeddings))
+    vectors = of_common_length(saved(usable(embeddings)), "embedding")
     session = vectors.sparkSession
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(FIT_VECTORS).toArrow()
     leaves: list[Node] = []

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.llm.rows import columns as carried
+from starload.llm.rows import with_document
 from starload.llm.words import Words, blocks, grams, whole_grams
 
 LEAST_WORDS, REPEAT_WORDS, MOST_REPEATED = 20, 8, 0.3
@@ -120,13 +122,11 @@ def apply_rules(documents: DataFrame) -> DataFrame:
                 columns += [pa.array(x) for x in (words, chars, symbols, [x for _, x in clean], repeated, failed, kept)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    others = [F.col(f"`{x}`") for x in documents.columns if x != "text"]
-    rows = documents.select(F.struct(*others).alias("document"), "text")
+    rows = documents.select(carried(documents, "text").alias("document"), "text")
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     names = ["document", "text", *numbers, "base_failed", "kept"]
-    kind = rows.schema["document"].dataType.simpleString()
     whole = ", ".join(f"{x} long" for x in numbers)
-    return rows.mapInArrow(work, f"document {kind}, text string, {whole}, base_failed boolean, kept boolean")
+    return rows.mapInArrow(work, with_document(rows, f"text string, {whole}, base_failed boolean, kept boolean"))
 
 
 def rules_on_documents(spark: SparkSession, tables: str) -> DataFrame:

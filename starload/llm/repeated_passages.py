@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.llm.rows import columns as carried
+from starload.llm.rows import with_document
 from starload.llm.storage import saved
 from starload.llm.words import Words, blocks, grams, mix, whole_grams
 
@@ -157,8 +159,7 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS, anchor: i
         .groupBy(F.col("doc_id").alias("id"), F.col("mark").alias("text_mark"))
         .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     )
-    others = [F.col(f"`{x}`") for x in documents.columns if x != "text"]
-    rows = documents.select(F.struct(*others).alias("document"), "text", F.xxhash64("text").alias("mark"))
+    rows = documents.select(carried(documents, "text").alias("document"), "text", F.xxhash64("text").alias("mark"))
     same = F.col("document.doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("text_mark"))
     rows = rows.join(spans, same, "left").select("document", "text", "spans")
 
@@ -169,8 +170,7 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS, anchor: i
                 columns = [block["document"], pa.array(kept, pa.string()), pa.array(counts), pa.array(removed)]
                 yield pa.RecordBatch.from_arrays(columns, ["document", "text", "n_words", "n_removed"])
 
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(work, f"document {kind}, text string, n_words long, n_removed long")
+    return rows.mapInArrow(work, with_document(rows, "text string, n_words long, n_removed long"))
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,11 +26,10 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 SPAM_WORDS = ("spam", "pills", "casino", "viagra", "porn", "xxx", "betting", "jackpot", "warez", "malware", "phishing")
+#: Letters of the longest word that names are split into; an unknown stretch may be longer.
 LONGEST_WORD = 24
 #: Added to each word's count in naive Bayes; small, as most words are rare on one side.
 SMOOTHING = 0.01
-#: Letters in a name that is split; DNS allows 63.
-LONGEST_NAME = 200
 #: Letters, and numerals other than digits.
 NAME = r"[\p{L}\p{Nl}\p{No}]+"
 
@@ -63,7 +62,7 @@ def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for name in batch["name"].to_pylist():
-                ends = range(2, len(name) + 1) if len(name) < LONGEST_NAME else ()
+                ends = range(2, len(name) + 1)
                 rows += [(name, x) for x in {name, *(name[i:end] for end in ends for i in range(max(0, end - LONGEST_WORD), end - 1))}]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], pa.string()) for i in (0, 1)], ["name", "word"])
 
@@ -73,7 +72,7 @@ def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
             for name, known in zip(batch["name"].to_pylist(), batch["known"].to_pylist(), strict=True):
                 counts = {x["word"]: x["count"] for x in known} | spam
                 costs = {word: math.log(total / count) for word, count in counts.items()}
-                found.append(split_name(name, costs, math.log(total + 1)) if len(name) < LONGEST_NAME else [name])
+                found.append(split_name(name, costs, math.log(total + 1)))
             yield pa.RecordBatch.from_arrays([batch["name"], pa.array(found, pa.list_(pa.string()))], ["name", "words"])
 
     known = F.collect_list(F.when(F.col("count").isNotNull(), F.struct("word", "count"))).alias("known")

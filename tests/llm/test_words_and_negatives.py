@@ -3,6 +3,7 @@ for the tests."""
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from starload.llm import hard_negatives, merged_pairs, packing, spelling_variants
+from starload.llm import hard_negatives, merged_pairs, neighbours, packing, sampled_pieces, spelling_variants
 
 RANDOM = random.Random(11)
 TEXTS = [
@@ -114,6 +115,20 @@ def test_a_search_may_stop_before_the_last_cell():
     assert ids.tolist() == [0, 1, 2, 3, 4] and len(seen) < 1600
 
 
+def test_a_long_stretch_without_cuts_decodes_to_itself(documents):
+    """Longer than the text whose lattice is held at once."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "ation" * 60_000 + " and the rest"
+    found = sampled_pieces.decode(sampled_pieces.encode(documents([(1, text), (2, "ation")]), model), model).collect()
+    assert [x.text for x in found] == [text, "ation"] and len(found[0].ids) < len(text) / 2
+
+
+def test_neighbours_of_vectors_of_mixed_lengths(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(8)] + [(50, [1.0]), (100, [1.0, 2.0, 3.0])]
+    found = neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert [(x.query_id, x.vec_id) for x in found] == [(0, i) for i in range(1, 6)]
+
+
 def test_empty_tables(spark, documents):
     path = packing.word_tokenizer()
     assert merged_pairs.decode(merged_pairs.encode(documents([]), path), path).count() == 0
