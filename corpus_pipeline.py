@@ -14,6 +14,7 @@ from starload.llm.near_duplicates import near_duplicates
 from starload.llm.packing import pack, word_tokenizer
 from starload.llm.quality_rules import apply_rules
 from starload.llm.repeated_passages import remove_repeats
+from starload.llm.rows import columns
 from starload.llm.storage import saved
 from starload.llm.toxicity import toxicity
 
@@ -32,12 +33,14 @@ def with_text(found: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop failing lines, and documents that the quality rules reject."""
+    """Drop failing lines, and documents that the quality rules reject, null and empty texts among
+    them. Repeated rows are judged alike."""
     return with_text(apply_rules(docs).where("kept"), docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score as toxic."""
+    """Drop documents that score as toxic. Null and empty texts are scored like any other, and
+    repeated rows alike."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return with_text(toxicity(docs, labels).where("score < 0.5"), docs)
 
@@ -48,18 +51,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")
     first = near_duplicates(docs).where("group is not null").groupBy("group").agg(F.min(row).alias("row"))
     first = first.select(F.col("group").alias("kept_group"), F.col("row.doc_id").alias("kept_id"), F.col("row.mark").alias("kept_mark"))
-    same = docs.doc_id.eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs.text) == F.col("kept_mark"))
-    kept = docs.join(first, same).dropDuplicates(["kept_group"]).select(docs.columns)
-    return kept.union(docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))))
+    rows = docs.select(columns(docs).alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("document.text") == F.col("kept_mark"))
+    kept = rows.join(first, same).dropDuplicates(["kept_group"]).select("document.*")
+    wordless = ~F.coalesce(F.col("document.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return kept.union(rows.where(wordless).select("document.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages that repeat out of the texts."""
+    """Take passages that repeat out of the texts. Null and empty texts stay as they are; of repeated
+    rows all copies of a passage go."""
     return with_text(remove_repeats(docs), docs)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the texts into training sequences."""
+    """Cut the texts into training sequences. Null and empty texts give one sequence with the end id
+    alone; repeated rows have sequences of their own."""
     return pack(docs, word_tokenizer())
 
 
