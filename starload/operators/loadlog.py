@@ -54,7 +54,7 @@ def load_progress(log: DataFrame) -> DataFrame:
         F.max(F.when(F.col("state") == STARTED, F.col("datetime"))).alias("started"),
         F.max(F.when(is_end, F.col("datetime"))).alias("ended"),
     )
-    seconds = F.expr("timestampdiff(MICROSECOND, started, ended)") / F.lit(1_000_000.0)
+    seconds = F.expr("CAST(CAST(ended - started AS INTERVAL SECOND) AS DECIMAL(18, 6))")
     return agg.select(
         "hashid",
         "step",

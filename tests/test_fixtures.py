@@ -226,6 +226,13 @@ def test_load_progress(spark):
     assert [(r.step, r.attempts, r.avg_seconds, r.min_seconds, r.max_seconds) for r in summary] == [("raw", 2, 35.0, 30.0, 40.0)]
 
 
+def test_a_step_over_a_clock_change_keeps_its_length(spark):
+    """Clocks in New York, the zone of the tests, went forward at 02:00."""
+    rows = [("r1", ts("2024-03-10 01:30:00"), None, "raw", "started"), ("r1", ts("2024-03-10 03:30:00.5"), None, "raw", "succeeded")]
+    folder = make_tables(spark, {"b1": []}, log=rows)
+    assert [x.seconds for x in log.load_progress(spark, folder).collect()] == [7200.5]
+
+
 def test_inputs_keep_declared_types(spark, clean):
     assert read_input(spark, clean, "trip_cells_prior").schema.simpleString() == (
         "struct<cdregion:string,cddatasource:string,datetime:timestamp_ntz,count_trips:bigint>"
