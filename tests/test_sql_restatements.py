@@ -3,7 +3,7 @@
 
 import pytest
 
-from starload.plans import checks, history, log, reports, star, storage
+from starload.plans import checks, files, history, log, places, reports, star, storage
 from tests.compare import assert_same
 
 CASES = [
@@ -78,6 +78,11 @@ MORE = [
     (storage.sql_views, storage.SQL_VIEWS_SQL),
     (storage.serving_tables, star.FACT_TRIPS_SQL),
     (history.fact_growth_by_batch, history.FACT_GROWTH_BY_BATCH_SQL),
+    (reports.datasource_outages, reports.DATASOURCE_OUTAGES_SQL),
+    (reports.report_stored_warehouse, reports.REPORT_STORED_WAREHOUSE_SQL),
+    (storage.merge_duplicate_regions, storage.MERGE_DUPLICATE_REGIONS_SQL),
+    (files.skip_resubmitted_files, files.SKIP_RESUBMITTED_FILES_SQL),
+    (places.origin_destination_flows, places.ORIGIN_DESTINATION_FLOWS_SQL),
 ]
 
 
