@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.schemas import FAILED, STARTED, SUCCEEDED
+from starload.schemas import FAILED, STARTED, STEPS, SUCCEEDED
 
 LOG_COLUMNS = ("hashid", "datetime", "comments", "step", "state")
 
@@ -125,3 +125,39 @@ def replayed_batches(uploads: DataFrame) -> DataFrame:
         )
         .where(F.col("runs") > 1)
     )
+
+
+#: Texts by which old status rows tell a step's start or success.
+OLD_TEXTS = {
+    "Running Raw Layer": ("raw", "started"),
+    "Running Dim Layer - DIMREGIONS": ("dimregions", "started"),
+    "Running Dim Layer - DIMDATASOURCES": ("dimdatasources", "started"),
+    "Running Fact Layer": ("facttrips", "started"),
+    "RAW Layer runs successfully!": ("raw", "succeeded"),
+    "Dimregions Layer runs successfully!": ("dimregions", "succeeded"),
+    "Dimdatasources Layer runs successfully!": ("dimdatasources", "succeeded"),
+    "Facttrips Layer runs successfully!": ("facttrips", "succeeded"),
+    "Fact Layer runs successfully!": ("facttrips", "succeeded"),
+}
+#: How the text of an old failure of the raw step begins.
+OLD_FAILURE = "Error when trying to "
+
+
+def upgrade_status_rows(log: DataFrame) -> DataFrame:
+    """The log with step and state of old rows, which have neither, read out of their comments.
+
+    A comment that names both, such as ``raw failed: no file``, or one of the texts above counts. Rows
+    with other comments, and all rows with a step or state, stay as they are, so upgrading again
+    changes nothing.
+    """
+    text = F.col("comments")
+    named = rf"(?s)^({'|'.join(STEPS)}) ({STARTED}|{SUCCEEDED}|{FAILED})(?::.*)?\z"
+    known = F.create_map(*[F.lit(x) for old, (step, state) in OLD_TEXTS.items() for x in (old, f"{step} {state}")])
+    found = (
+        F.when(text.rlike(named), F.concat_ws(" ", F.regexp_extract(text, named, 1), F.regexp_extract(text, named, 2)))
+        .when(text.startswith(OLD_FAILURE), F.lit(f"raw {FAILED}"))
+        .otherwise(known[text])
+    )
+    old = F.col("step").isNull() & F.col("state").isNull()
+    parts = F.split(F.when(old, found), " ")
+    return log.withColumns({"step": F.coalesce("step", parts[0]), "state": F.coalesce("state", parts[1])})

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import key_match
+from starload.schemas import FACT_KEYS
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,3 +47,15 @@ def match_cells(
     return t.join(s, cond, "inner").select(
         *[F.col(f"t.{k}").alias(k) for k in keys], F.col(target_name), F.col(source_name)
     )
+
+
+def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The fact cells in which ``new`` differs from ``old``: whether to insert, update or delete each, and
+    its trips in both (null where it is absent). Nulls in keys are equal; equal cells give no row."""
+    absent = F.lit(None).cast("bigint")
+    sides = old.select(*FACT_KEYS, F.col("count_trips").alias("old_trips"), absent.alias("new_trips")).unionByName(
+        new.select(*FACT_KEYS, absent.alias("old_trips"), F.col("count_trips").alias("new_trips"))
+    )
+    cells = sides.groupBy(*FACT_KEYS).agg(F.sum("old_trips").alias("old_trips"), F.sum("new_trips").alias("new_trips"))
+    change = F.when(F.col("old_trips").isNull(), "insert").when(F.col("new_trips").isNull(), "delete").otherwise("update")
+    return cells.where(~F.col("old_trips").eqNullSafe(F.col("new_trips"))).select(*FACT_KEYS, change.alias("change"), "old_trips", "new_trips")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import label_equals, month_text, week_start
 from starload.operators.star import attach_labels, restrict_to_keys
+from starload.schemas import FACT_KEYS
 
 
 def cells_per_region(fact: DataFrame, regions: DataFrame) -> DataFrame:
@@ -184,3 +185,32 @@ def hourly_profile(fact: DataFrame, regions: DataFrame) -> DataFrame:
     """Trips per region key and hour of the day (0 to 23), with the region's label."""
     trips = fact.groupBy("cdregion", F.hour("datetime").alias("hour_of_day")).agg(F.sum("count_trips").alias("trips"))
     return trips.join(regions, "cdregion", "left").select("cdregion", "region", "hour_of_day", "trips")
+
+
+def weekly_revisions(prior: DataFrame, cells: DataFrame, landed: DataFrame, regions: DataFrame) -> DataFrame:
+    """How late trips moved each weekly average: ``first_avg`` counts what had landed when the week
+    ended, ``final_avg`` everything, and ``late_trips`` are the trips between the two.
+
+    ``cells`` are hourly counts by ``batch_id`` and region and datasource key, and ``landed`` tells when a
+    batch landed (batch_id, landed_at). Trips of a batch that never landed are late; the ``prior`` fact is
+    on time. A cell with late trips only doesn't count for the first average. Both averages come from
+    one aggregate, so the fact is built once.
+    """
+    first = landed.groupBy("batch_id").agg(F.min("landed_at").alias("landed_at"))
+    ended = F.date_add(week_start("datetime"), 7).cast("timestamp_ntz")
+    timely = F.col("datetime").isNull() | F.coalesce(F.col("landed_at") < ended, F.lit(False))
+    late = F.when(timely, 0).otherwise(F.col("count_trips")).alias("late")
+    loaded = cells.join(first, "batch_id", "left").select(*FACT_KEYS, "count_trips", late)
+    both = prior.select(*FACT_KEYS, "count_trips", F.lit(0).cast("bigint").alias("late")).unionByName(loaded)
+    fact = both.groupBy(*FACT_KEYS).agg(F.sum("count_trips").alias("trips"), F.sum("late").alias("late"))
+    on_time = F.col("trips") - F.col("late")
+    return (
+        attach_labels(fact, regions, "cdregion", "region")
+        .groupBy("region", week_start("datetime").alias("week_start_date"))
+        .agg(
+            F.avg(F.when(on_time > 0, on_time)).alias("first_avg"),
+            F.avg("trips").alias("final_avg"),
+            F.sum("late").alias("late_trips"),
+        )
+        .where("week_start_date is not null")
+    )

@@ -95,9 +95,11 @@ def hourly_counts(
     return groups.groupBy(*by, "region", "datasource", "hour").agg(F.sum("trips").cast("bigint").alias("trips"))
 
 
-def keyed_cells(cells: DataFrame) -> DataFrame:
-    """The fact's columns for hourly counts by label text; cells of one key are not summed yet."""
+def keyed_cells(cells: DataFrame, *by: str) -> DataFrame:
+    """The fact's columns for hourly counts by label text, after the columns ``by``; cells of one key are
+    not summed yet."""
     return cells.select(
+        *by,
         surrogate_key("region").alias("cdregion"),
         surrogate_key("datasource").alias("cddatasource"),
         F.col("hour").alias("datetime"),

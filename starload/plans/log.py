@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import loadlog
+from starload.schemas import LOAD_LOG
 from starload.sources.tables import read_input
 
 
@@ -101,3 +102,20 @@ def load_throughput_by_step(spark: SparkSession, tables: str) -> DataFrame:
     found = steps.join(runs, "hashid").join(lines, "batch_id", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
     rate = F.when(F.col("seconds") != 0, F.col("lines") / F.col("seconds"))
     return found.select("hashid", "step", "batch_id", "lines", "seconds", rate.alias("lines_per_second"))
+
+
+def upgrade_old_status_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The status log with step and state filled in for old rows, so that monitoring sees those runs."""
+    return loadlog.upgrade_status_rows(read_input(spark, tables, "load_status")).select(*LOAD_LOG.fieldNames())
+
+
+_OLD_TEXT_ROWS = ", ".join(f"('{text}', '{step}', '{state}')" for text, (step, state) in loadlog.OLD_TEXTS.items())
+
+UPGRADE_OLD_STATUS_ROWS_SQL = f"""
+WITH known(text, s, t) AS (VALUES {_OLD_TEXT_ROWS}),
+named AS (SELECT s, t FROM (VALUES ('raw'), ('dimregions'), ('dimdatasources'), ('facttrips')) a(s), (VALUES ('started'), ('succeeded'), ('failed')) b(t))
+SELECT hashid, datetime, comments, coalesce(step, known.s, named.s, CASE WHEN old AND starts_with(comments, '{loadlog.OLD_FAILURE}') THEN 'raw' END) AS step,
+       coalesce(state, known.t, named.t, CASE WHEN old AND starts_with(comments, '{loadlog.OLD_FAILURE}') THEN 'failed' END) AS state
+FROM (SELECT *, step IS NULL AND state IS NULL AS old FROM load_status)
+LEFT JOIN known ON old AND comments = known.text
+LEFT JOIN named ON old AND (comments = named.s || ' ' || named.t OR starts_with(comments, named.s || ' ' || named.t || ':'))"""

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import outages, reports
+from starload.operators.merge import merge_insert_only
+from starload.operators.star import keyed_cells
 from starload.plans.loads import new_warehouse
-from starload.plans.sql_fragments import STAR_CTES, ulower
-from starload.plans.star import current_star
+from starload.plans.sql_fragments import STAR_CTES, added_to_prior, cells_cte, thour, ukey, ulower
+from starload.plans.star import counted_lines, current_star, new_members
+from starload.sources.tables import read_input
 from starload.sources.warehouse import Warehouse
 
 
@@ -284,3 +287,36 @@ SELECT 'weekly_avg_trips' AS report, region, week_start_date, weekly_avg_trips,
 FROM ({_on_prior(WEEKLY_AVG_TRIPS_SQL)})
 UNION ALL SELECT 'latest_datasource', NULL, NULL, NULL, datasource, datetime FROM ({_on_prior(LATEST_DATASOURCE_SQL)})
 UNION ALL SELECT 'regions_for_source', region, NULL, NULL, NULL, NULL FROM ({_on_prior(REGIONS_FOR_SOURCE_SQL)})"""
+
+
+def weekly_report_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each week's average moved after the week had ended, because trips arrived late."""
+    cells = counted_lines(spark, tables)
+    regions = merge_insert_only(
+        read_input(spark, tables, "region_dim_prior"), new_members(cells, "region", "cdregion"), ["cdregion"]
+    )
+    by_batch = keyed_cells(cells, "batch_id")
+    landed = read_input(spark, tables, "trip_uploads").select("batch_id", "landed_at")
+    return reports.weekly_revisions(read_input(spark, tables, "trip_cells_prior"), by_batch, landed, regions)
+
+
+_TIMELY = f"""({thour('datetime')} IS NULL OR EXISTS (
+  SELECT 1 FROM trip_uploads u WHERE u.batch_id = trip_lines.batch_id
+  AND u.landed_at < date_trunc('week', {thour('trip_lines.datetime')}) + INTERVAL 7 DAY))"""
+
+WEEKLY_REPORT_REVISIONS_SQL = f"""
+WITH {STAR_CTES},
+{cells_cte('timely_cells', _TIMELY)},
+P AS ({added_to_prior('timely_cells')}),
+weeks_first AS (
+  SELECT R.region, CAST(date_trunc('week', P.datetime) AS DATE) AS week, avg(P.count_trips) AS value FROM P LEFT JOIN R ON P.cdregion = R.cdregion GROUP BY ALL),
+weeks_final AS (
+  SELECT R.region, CAST(date_trunc('week', F.datetime) AS DATE) AS week, avg(F.count_trips) AS value FROM F LEFT JOIN R ON F.cdregion = R.cdregion GROUP BY ALL),
+late AS (
+  SELECT R.region, CAST(date_trunc('week', l.t) AS DATE) AS week, count(*) AS n
+  FROM (SELECT {ukey('region')} AS k, {thour('datetime')} AS t FROM trip_lines WHERE NOT {_TIMELY}) l LEFT JOIN R ON l.k = R.cdregion GROUP BY ALL)
+SELECT b.region, b.week AS week_start_date, a.value AS first_avg, b.value AS final_avg, coalesce(late.n, 0) AS late_trips
+FROM weeks_final b
+LEFT JOIN weeks_first a ON a.region IS NOT DISTINCT FROM b.region AND a.week = b.week
+LEFT JOIN late ON late.region IS NOT DISTINCT FROM b.region AND late.week = b.week
+WHERE b.week IS NOT NULL"""

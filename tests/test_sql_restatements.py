@@ -83,6 +83,11 @@ MORE = [
     (storage.merge_duplicate_regions, storage.MERGE_DUPLICATE_REGIONS_SQL),
     (files.skip_resubmitted_files, files.SKIP_RESUBMITTED_FILES_SQL),
     (places.origin_destination_flows, places.ORIGIN_DESTINATION_FLOWS_SQL),
+    (places.visited_places, places.VISITED_PLACES_SQL),
+    (places.trip_distances_by_region, places.TRIP_DISTANCES_BY_REGION_SQL),
+    (places.recover_missing_regions, places.RECOVER_MISSING_REGIONS_SQL),
+    (reports.weekly_report_revisions, reports.WEEKLY_REPORT_REVISIONS_SQL),
+    (log.upgrade_old_status_rows, log.UPGRADE_OLD_STATUS_ROWS_SQL),
 ]
 
 
