@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.linear import drawn, scored, train
+from starload.llm.linear import drawn, features, scored, train
 from starload.llm.quality_rules import measures
-from starload.llm.words import blocks, mix, text_bytes
+from starload.llm.words import PUNCTUATION, Words, blocks, mix, text_bytes
 
-#: Texts that train the scorer, about.
+#: Texts that train the scorer, at most.
 TRAINING_ROWS = 20_000
 #: (bad below, good from, good up to, bad above) for each measured share; a vote is withheld between.
 LABELLERS = {
@@ -29,9 +29,24 @@ LABELLERS = {
     "letters_per_word": (2, 3, 12, 20),
     "marks_per_word": (-1, 0, 0.35, 0.7),
     "capitals_share": (-1, 0, 0.2, 0.5),
+    "echoed_share": (-1, 0, 0.05, 0.2),
+    "letterless_share": (-1, 0, 0.1, 0.2),
 }
 
 
+def word_faults(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Words of each text that only repeat the word before them, and words without any letter or digit."""
+    words = Words.of(texts, lower=True)
+    hashes, first = words.hashes(), words.first
+    echo = np.zeros(len(hashes), np.int64)
+    echo[1:] = hashes[1:] == hashes[:-1]
+    # a text's first word has none before it
+    echo[first[:-1][words.counts > 0]] = 0
+    plain = np.concatenate([[0], np.cumsum(~PUNCTUATION[words.data] & (words.data > 32))])
+    bare = plain[words.ends] == plain[words.starts]
+    return tuple(np.diff(np.concatenate([[0], np.cumsum(x)])[first]) for x in (echo, bare))
+
+
 def shares(texts: pa.Array) -> np.ndarray:
     """The measure that each labeller looks at, one column for each."""
     words, chars, symbols, repeated = measures(texts)
@@ -44,7 +59,9 @@ def shares(texts: pa.Array) -> np.ndarray:
     small = count((data >= 97) & (data <= 122))
     marks = count((data > 32) & (data < 127)) - capitals - small - count((data >= 48) & (data <= 57))
     n = np.maximum(words, 1)
-    return np.stack([words, symbols / n, repeated / n, chars / n, marks / n, capitals / np.maximum(capitals + small, 1)], axis=1)
+    echoed, bare = word_faults(texts)
+    found = [words, symbols / n, repeated / n, chars / n, marks / n, capitals / np.maximum(capitals + small, 1), echoed / n, bare / n]
+    return np.stack(found, axis=1)
 
 
 def votes(found: np.ndarray) -> np.ndarray:
@@ -63,6 +80,12 @@ def marks_of(texts: pa.Array) -> list[np.ndarray]:
     return [np.append(np.unique(x), 0) for x in hashed]
 
 
+def clues(texts: pa.Array) -> list[np.ndarray]:
+    """The measures' steps and the hashed words and word pairs of each text, so that the scorer also
+    learns from the words of documents on which the labellers are sure."""
+    return [np.unique(np.concatenate(both)) for both in zip(marks_of(texts), features(texts), strict=True)]
+
+
 def accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Each labeller's accuracy on good and bad documents, by expectation-maximisation over the
     distinct vote patterns, and each pattern's posterior probability of good."""
@@ -94,9 +117,9 @@ def quality(documents: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([block["text"], pa.array(found, pa.list_(pa.int64()))], ["text", "votes"])
 
     def voted(texts: DataFrame) -> DataFrame:
-        return texts.mapInArrow(vote, "text string, votes array<long>")
+        return texts.select("text").mapInArrow(vote, "text string, votes array<long>")
 
-    texts = documents.select("text")
+    texts = documents.select("doc_id", "text")
     # at most 3 to the power of the number of labellers
     patterns = voted(texts).groupBy("votes").count().orderBy("votes").toPandas()
     cast = np.array(patterns["votes"].tolist()).reshape(-1, len(LABELLERS))
@@ -104,7 +127,7 @@ def quality(documents: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     table = [{"votes": v.tolist(), "target": float(p)} for v, p in zip(cast, good, strict=True)]
     posterior = documents.sparkSession.createDataFrame(table, "votes array<long>, target double")
     examples = voted(drawn(texts, rows)).join(F.broadcast(posterior), "votes").select("text", "target")
-    return scored(documents, train(examples, featurize=marks_of), featurize=marks_of)
+    return scored(documents, train(examples, featurize=clues), featurize=clues)
 
 
 def quality_of_documents(spark: SparkSession, tables: str) -> DataFrame:

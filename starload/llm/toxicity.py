@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.linear import drawn, scored, train
 
-#: Labelled rows from which the model learns at most, about.
+#: Labelled rows from which the model learns at most.
 TRAINING_ROWS = 20_000
 
 
@@ -27,7 +27,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     known = labels.select("doc_id", F.col("toxic").alias("target")).where("target is not null").where(~held_out())
     known = known.groupBy("doc_id").agg(F.max("target").alias("target"))
     examples = documents.select("doc_id", "text").where("text is not null").join(known, "doc_id")
-    return scored(documents, train(drawn(examples.select("text", "target"), rows)))
+    return scored(documents, train(drawn(examples, rows)))
 
 
 def toxicity_of_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,10 +6,11 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starload.llm import near_duplicates, packing, quality_labels, quality_rules, repeated_passages, sampled_pieces, toxicity
+from starload.llm import linear, near_duplicates, packing, quality_labels, quality_rules, repeated_passages, sampled_pieces, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RANDOM = random.Random(5)
@@ -157,6 +158,20 @@ def test_quality_labels_need_no_labels(documents):
     assert len(kept & set(range(100, 400))) > 290 and len(kept & set(range(100))) < 10
 
 
+def test_repeated_and_letterless_words_are_counted():
+    texts = pa.array(["a A a b | | é", None, "a", "a a -- 5", ""])
+    echoed, bare = quality_labels.word_faults(texts)
+    assert (echoed.tolist(), bare.tolist()) == ([3, 0, 0, 1, 0], [2, 0, 0, 1, 0])
+
+
+def test_training_rows_are_bounded_whatever_repeats(spark):
+    examples = spark.range(30_000).select("id", F.when(F.col("id") % 3 == 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
+    found = linear.drawn(examples, 2000)
+    texts = Counter(x.text for x in found.collect())
+    assert 1600 < texts.total() <= 2000 and 400 < texts["same"] < 900
+    assert linear.drawn(examples, 30_000).count() == 30_000
+
+
 @pytest.mark.parametrize(
     "operator",
     [repeated_passages.remove_repeats, near_duplicates.near_duplicates, quality_rules.apply_rules, quality_labels.quality],
