@@ -89,7 +89,8 @@ def clues(texts: pa.Array) -> list[np.ndarray]:
 def accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Each labeller's accuracy on good and bad documents, by expectation-maximisation over the
     distinct vote patterns, and each pattern's posterior probability of good."""
-    good = np.where((patterns == 1).sum(axis=1) > 2 * (patterns == 0).sum(axis=1), 0.9, 0.1)
+    # documents that two labellers object to start out as bad
+    good = np.where((patterns == 0).sum(axis=1) < 2, 0.9, 0.1)
     rates = np.full((2, patterns.shape[1]), 0.8)
     for _ in range(rounds):
         for kind, weight in ((1, good * counts), (0, (1 - good) * counts)):
