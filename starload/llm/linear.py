@@ -74,13 +74,14 @@ def turning_point(odds: np.ndarray, positive: np.ndarray) -> float:
 
 
 def drawn(examples: DataFrame, rows: int) -> DataFrame:
-    """At most `rows` of the examples, picked by a hash of all their columns. With an id among these, the
-    copies of a frequent text are drawn in proportion, not all or none. The share drawn leaves room for
-    chance, so the limit at the end hardly ever cuts anything."""
+    """At most `rows` of the examples, picked by a hash of all their columns but the target. With an id
+    among these, the copies of a frequent text are drawn in proportion, not all or none. The target
+    stays out so that a join with labels comes after the draw. The share drawn leaves room for chance,
+    so the limit at the end hardly ever cuts anything."""
     share = min(1.0, rows / max(examples.count(), 1))
     if share < 1:
         share *= 1 - min(0.5, 4 / rows**0.5)
-    hashed = F.xxhash64(*examples.columns, F.lit("draw"))
+    hashed = F.xxhash64(*[x for x in examples.columns if x != "target"], F.lit("draw"))
     return examples.where(F.pmod(hashed, F.lit(1 << 20)) < int(share * (1 << 20))).limit(rows)
 
 
