@@ -3,8 +3,8 @@
 Two words are near if one inserted, deleted or replaced letter tells them apart. Comparing all words
 with each other would be far too much work, and so would be all edits of each word over a full
 alphabet. Therefore letters are first hashed to a few symbols. A word's reduced form has few one-edit
-neighbours, and these are all generated; near words always meet in one of them. The pairs found are
-then verified on the original words.
+neighbours. Of any two near words, one has the other's reduced form among the neighbours generated for
+it. The pairs found are then verified on the original words.
 """
 
 from __future__ import annotations
@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.storage import saved
-from starload.llm.words import Words, blocks, mix, text_bytes
+from starload.llm.words import Words, blocks, text_bytes
 
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: Symbols that letters are hashed to.
 SYMBOLS = 8
 #: Reduced words are numbers to this odd base, modulo 2 ** 64.
 BASE = np.uint64(SYMBOLS + 1)
-#: Reduced words in use are marked in 2 ** MARK_BITS bits, 16 MB to broadcast at any vocabulary size.
-MARK_BITS = 27
 
 
 def letters(texts: pa.Array) -> Words:
@@ -76,8 +74,9 @@ def powers(length: int) -> np.ndarray:
 
 
 def neighbourhood(symbols: np.ndarray) -> np.ndarray:
-    """One row for each reduced word: the number of the word itself and of every word that one edit
-    makes of it. Numbers that a row repeats are 0 but once."""
+    """One row for each reduced word: the number of the word itself, of every word that a deletion makes
+    of it, and of every word in which one symbol is replaced by a larger one. Insertions and smaller
+    symbols are left to the other word of a pair. Numbers that a row repeats are 0 but once."""
     rows, length = symbols.shape
     power = powers(length)
     left = np.zeros((rows, length + 1), np.uint64)
@@ -85,19 +84,15 @@ def neighbourhood(symbols: np.ndarray) -> np.ndarray:
     left[:, 1:] = np.cumsum(symbols * power[:-1], axis=1, dtype=np.uint64)
     for i in range(length - 1, -1, -1):
         right[:, i] = symbols[:, i] + BASE * right[:, i + 1]
-    found = [right[:, :1], left[:, :-1] + power[:-1] * right[:, 1:]]
-    for symbol in np.arange(1, SYMBOLS + 1, dtype=np.uint64):
-        found.append(left[:, :-1] + power[:-1] * (symbol + BASE * right[:, 1:]))
-        found.append(left + power * (symbol + BASE * right))
+    own = right[:, :1]
+    found = [own, left[:, :-1] + power[:-1] * right[:, 1:]]
+    for more in np.arange(1, SYMBOLS, dtype=np.uint64):
+        found.append(np.where(symbols + more <= np.uint64(SYMBOLS), own + more * power[:-1], np.uint64(0)))
     found = np.sort(np.concatenate(found, axis=1), axis=1)
     found[:, 1:][found[:, 1:] == found[:, :-1]] = 0
     return found
 
 
-def slots(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-
-
 def keyed(words: DataFrame) -> DataFrame:
     """The words (word, n) with `key`, the number of their reduced form."""
 
@@ -111,40 +106,28 @@ def keyed(words: DataFrame) -> DataFrame:
     return words.select("word", "n").mapInArrow(work, "word string, n long, key long")
 
 
-def marks(vocabulary: DataFrame) -> np.ndarray:
-    """A bit for each slot that some reduced word falls into, of fixed size."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = np.unique(slots(batch["key"].to_numpy().view(np.uint64)))
-            yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array(np.int64(1) << (at & 63))], ["place", "bits"])
-
-    set_bits = vocabulary.select("key").mapInArrow(work, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    found = np.zeros(1 << (MARK_BITS - 6), np.int64)
-    found[set_bits["place"].to_numpy()] = set_bits["bits"].to_numpy()
-    return found
-
-
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near, near_n) for every two of the distinct `words` (word, n) that are one edit apart,
     in both directions."""
     vocabulary = saved(keyed(words))
-    shared = vocabulary.sparkSession.sparkContext.broadcast(marks(vocabulary))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
-                own = batch["word"].slice(start, 2000)
-                for at, symbols in reduced(own):
+                own = batch.slice(start, 2000)
+                for at, symbols in reduced(own["word"]):
                     keys = neighbourhood(symbols)
-                    slot = slots(keys)
-                    row, column = np.nonzero((shared.value[slot >> 6] >> (slot & 63) & 1 != 0) & (keys != 0))
-                    columns = [own.take(pa.array(at[row])), pa.array(keys[row, column].view(np.int64))]
-                    yield pa.RecordBatch.from_arrays(columns, ["word", "key"])
+                    row, column = np.nonzero(keys)
+                    columns = own.take(pa.array(at[row])).columns
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(keys[row, column].view(np.int64))], ["word", "n", "own", "key"])
 
-    edits = vocabulary.select("word").mapInArrow(work, "word string, key long")
+    edits = vocabulary.select("word", "n", F.col("key").alias("own")).mapInArrow(work, "word string, n long, own long, key long")
     others = vocabulary.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return edits.join(others, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    found = edits.join(others, "key").where(F.levenshtein("word", "near", 1) == 1)
+    # words of one reduced form find each other, all others are found from one side only
+    there = F.struct("word", "near", "near_n")
+    back = F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return found.select(F.inline(F.when(F.col("own") == F.col("key"), F.array(there)).otherwise(F.array(there, back))))
 
 
 def roots(forms: DataFrame) -> DataFrame:

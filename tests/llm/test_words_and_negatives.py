@@ -78,6 +78,21 @@ def test_spelling_variants_match_brute_force(documents):
     assert any(x.form and x.root != x.form for x in found)
 
 
+def test_near_words_are_found_without_the_driver(spark, monkeypatch):
+    def refused(*_):
+        raise AssertionError("the vocabulary passes through the driver")
+
+    words = spark.createDataFrame([("house", 9), ("mouse", 4), ("houses", 3), ("hguse", 3), ("garden", 5)], "word string, n long")
+    with monkeypatch.context() as patch:
+        for owner, name in ((type(words), "toArrow"), (type(words), "collect"), (type(spark.sparkContext), "broadcast")):
+            patch.setattr(owner, name, refused)
+        near = spelling_variants.near_words(words)
+    # "o" and "g" reduce to one symbol
+    pairs = {("house", "mouse"), ("house", "houses"), ("house", "hguse")}
+    counts = dict(tuple(x) for x in words.collect())
+    assert sorted(map(tuple, near.collect())) == sorted((a, b, counts[b]) for x, y in pairs for a, b in ((x, y), (y, x)))
+
+
 def test_hard_negatives_match_brute_force(spark):
     centres = np.random.default_rng(3).normal(size=(4, 6))
     rows = []
