@@ -21,6 +21,9 @@ TEXT = T.StringType()
 #: A recorded part, or a batch whose trips a fact load counts and the load that stored them.
 RECORD = T.StructType([T.StructField(name, TEXT) for name in ("part", "batch_id", "source", "load")])
 
+#: Up to this many pieces, a shuffle writes rows straight to files and doesn't collect them in memory.
+MOST_PIECES = 200
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty one when no table exists there yet.
@@ -52,7 +55,11 @@ class PartTable:
     def stage(self, rows: DataFrame, load: str | None = None) -> str:
         """Write ``rows`` as a new load that readers don't see yet. Returns its id."""
         load = load or new_load()
-        writer = rows.write.partitionBy(self.part) if self.part else rows.write
+        writer = rows.write
+        if self.part:
+            # each part in few tasks, and large ones in several: a task has little to sort and few files to write
+            pieces = min(MOST_PIECES, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            writer = rows.hint("rebalance", pieces, self.part).write.partitionBy(self.part)
         writer.parquet(f"{self.root}/load={load}")
         return load
 

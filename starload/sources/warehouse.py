@@ -120,7 +120,7 @@ class Warehouse:
         if fact is not None:
             by_month = fact.select(*schemas.FACT.fieldNames(), month_text("datetime").alias("month"))
             parts = by_month.select(F.col("month").alias("part"), F.lit(ADOPTED).alias("source")).distinct()
-            writes.append(partial(self.months.write, by_month.hint("rebalance", "month"), parts))
+            writes.append(partial(self.months.write, by_month, parts))
         if log is not None:
             writes.append(partial(self.append_log, log.select(*schemas.LOAD_LOG.fieldNames())))
         for err in filter(None, side_by_side(writes)):
@@ -218,7 +218,7 @@ class Warehouse:
             if months:
                 both = self.months.current(months).unionByName(change)
                 cells = both.groupBy(*schemas.FACT_KEYS).agg(F.sum("count_trips").alias("count_trips")).where("count_trips != 0")
-                self.months.stage(cells.withColumn("month", month_text("datetime")).hint("rebalance", "month"), load)
+                self.months.stage(cells.withColumn("month", month_text("datetime")), load)
             parts = self.spark.createDataFrame([(x,) for x in months], "part string")
             new = signed.where("sign = 1").select("batch_id", F.col("load").alias("source"))
             self.months.record(load, parts.unionByName(new, allowMissingColumns=True))
