@@ -66,7 +66,7 @@ class PartTable:
     def record(self, load: str, parts: DataFrame) -> None:
         """Make a staged load the newest copy of ``parts``, also of those without rows."""
         known = [F.col(x) if x in parts.columns else F.lit(None).cast(TEXT).alias(x) for x in RECORD.names[:-1]]
-        parts.select(*known).coalesce(1).write.parquet(f"{self.root}-parts/load={load}")
+        parts.select(*known).distinct().coalesce(1).write.parquet(f"{self.root}-parts/load={load}")
 
     def write(self, rows: DataFrame, parts: DataFrame | None = None) -> str:
         """Write ``rows`` and make them the newest copy of ``parts`` (column ``part``)."""

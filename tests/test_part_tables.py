@@ -21,3 +21,9 @@ def test_a_part_is_not_spread_over_all_tasks(spark, rows, tmp_path):
     table.write(rows, rows.select(F.col("batch_id").alias("part")).distinct())
     assert len(list(Path(tmp_path, "raw").rglob("*.parquet"))) == 6
     assert table.current().exceptAll(rows).isEmpty() and table.current().count() == 6000
+
+
+def test_a_part_is_recorded_once_however_often_it_is_named(spark, rows, tmp_path):
+    table = PartTable(spark, str(tmp_path / "raw"), SCHEMA, "batch_id")
+    table.write(rows, rows.select(F.col("batch_id").alias("part")))
+    assert table.records().count() == 6
