@@ -4,6 +4,8 @@ file brought, and recognise files that were uploaded before."""
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
@@ -20,15 +22,32 @@ from starload.sources.tables import read_input
 from starload.sources.warehouse import KINDS, Warehouse
 
 
-def header_of(spark: SparkSession, path: str) -> str | None:
-    """The first line of a file, empty for an empty file, or None where there is no file."""
+def header_of(spark: SparkSession, path: str) -> tuple[str | None, list[str]]:
+    """The first line of a file, empty for an empty file, or None where there is no file; and the files
+    that the path stands for."""
     try:
-        first = spark.read.text(path).first()
+        text = spark.read.text(path)
+        first = text.first()
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return None, []
         raise
-    return first.value if first else ""
+    return first.value if first else "", text.inputFiles()
+
+
+def lines_of_batches(spark: SparkSession, batches: dict[str, str], found: dict[str, tuple[str | None, list[str]]]) -> DataFrame:
+    """The lines of all batches, given each one's path, and its header and files as found there. Paths
+    that share a header are read together, so the plan doesn't grow with their number."""
+    layouts: dict[str, list[str]] = {}
+    for batch, (header, _) in found.items():
+        if header:
+            layouts.setdefault(header, []).append(batch)
+    parts = []
+    for header, members in layouts.items():
+        names = spark.createDataFrame([(file, x) for x in members for file in found[x][1]], "file string, batch_id string")
+        lines = read_csv(spark, [batches[x] for x in members], header).drop("batch_id").withColumn("file", F.input_file_name())
+        parts.append(lines.join(F.broadcast(names), "file").drop("file"))
+    return as_trip_lines(spark, parts)
 
 
 def load_files(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
@@ -41,18 +60,14 @@ def load_files(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
     batches = {PurePosixPath(path).stem.removeprefix("batch_id="): path for path in files}
     if len(batches) < len(files):
         raise ValueError("two files of one load have the same name")
-    headers = {batch: header_of(spark, path) for batch, path in batches.items()}
-    lines = [
-        read_csv(spark, [batches[batch]], header).withColumn("batch_id", F.lit(batch))
-        for batch, header in headers.items()
-        if header
-    ]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = dict(zip(batches, pool.map(partial(header_of, spark), batches.values()), strict=True))
     runs = spark.createDataFrame(
-        [(uuid.uuid4().hex, batch, header) for batch, header in headers.items()],
+        [(uuid.uuid4().hex, batch, header) for batch, (header, _) in found.items()],
         "run_id string, batch_id string, header string",
     )
     wh = Warehouse(spark, root)
-    Loader(wh, as_trip_lines(spark, lines)).load(runs, strict=True)
+    Loader(wh, lines_of_batches(spark, batches, found)).load(runs, strict=True)
     return wh.log().join(runs.select(F.col("run_id").alias("hashid")), "hashid", "left_semi")
 
 

@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from starload.__main__ import main
-from starload.plans import reports
+from starload.plans import files, reports
 from starload.plans.loads import LoadFailed
 from starload.sources.warehouse import Warehouse
 
@@ -41,3 +41,16 @@ def test_two_loads_then_a_corrected_file(spark, tmp_path):
     out = str(tmp_path / "report")
     main(["top_locations", root, "--stored", "--out", out])
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("Lima", 1), ("Oslo", 1)]
+
+
+def test_many_files_are_read_in_one_scan_for_each_header(spark, tmp_path, monkeypatch):
+    root, scans = str(tmp_path / "warehouse"), []
+    paths = [tmp_path / f"trips {i}+é%20.csv" for i in range(6)] + [tmp_path / "other.csv"]
+    for i, path in enumerate(paths[:-1]):
+        path.write_text(trips("Oslo", *range(i + 1)), encoding="utf-8")
+    paths[-1].write_text("datetime,datasource,region\n2024-01-03 08:30:00,taxi_meter,Lima\n", encoding="utf-8")
+    monkeypatch.setattr(files, "read_csv", lambda *args, read=files.read_csv: scans.append(args) or read(*args))
+    files.load_files(spark, root, [str(x) for x in paths])
+    assert len(scans) == 2
+    stored = {x.batch_id: x["count"] for x in Warehouse(spark, root).raw().groupBy("batch_id").count().collect()}
+    assert stored == {x.stem: i + 1 for i, x in enumerate(paths[:-1])} | {"other": 1}
