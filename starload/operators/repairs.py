@@ -43,9 +43,9 @@ def counts_with_recovered_regions(lines: DataFrame, size: str = "0.1") -> DataFr
     placed = lines.select("region", "datasource", "datetime", *start)
     unnamed = blank_to_null("region").isNull()
     usable = F.col("x").isNotNull() & F.col("y").isNotNull()
-    votes = placed.where(usable & ~unnamed).groupBy("x", "y", "region").agg(F.count("*").alias("trips"))
+    votes = placed.where(~unnamed & usable).groupBy("x", "y", "region").agg(F.count("*").alias("trips"))
     votes = votes.groupBy("x", "y", surrogate_key("region").alias("key")).agg(F.sum("trips").alias("trips"))
     around = votes.groupBy("x", "y").agg(F.min(F.struct(-F.col("trips"), "key")).getField("key").alias("around"))
-    open_lines = fact_counts(placed.where(usable & unnamed), by=["x", "y"]).join(around, ["x", "y"], "left")
+    open_lines = fact_counts(placed.where(unnamed & usable), by=["x", "y"]).join(around, ["x", "y"], "left")
     recovered = open_lines.withColumn("cdregion", F.col("around")).select(*FACT.fieldNames())
-    return fact_counts(placed.where(~(usable & unnamed))).select(*FACT.fieldNames()).unionByName(recovered)
+    return fact_counts(placed.where(~(unnamed & usable))).select(*FACT.fieldNames()).unionByName(recovered)
