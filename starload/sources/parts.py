@@ -43,6 +43,13 @@ def new_load() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def record_rows(parts: DataFrame) -> DataFrame:
+    """The rows that record ``parts``, each once and all in one piece. The parts are told apart in many
+    tasks before: one task that did it for all would need more memory the more parts there are."""
+    known = [F.col(x) if x in parts.columns else F.lit(None).cast(TEXT).alias(x) for x in RECORD.names[:-1]]
+    return parts.select(*known).distinct().repartition(1)
+
+
 class PartTable:
     """A table under ``root``. Without a ``part`` column each write replaces all of it."""
 
@@ -65,8 +72,7 @@ class PartTable:
 
     def record(self, load: str, parts: DataFrame) -> None:
         """Make a staged load the newest copy of ``parts``, also of those without rows."""
-        known = [F.col(x) if x in parts.columns else F.lit(None).cast(TEXT).alias(x) for x in RECORD.names[:-1]]
-        parts.select(*known).distinct().coalesce(1).write.parquet(f"{self.root}-parts/load={load}")
+        record_rows(parts).write.parquet(f"{self.root}-parts/load={load}")
 
     def write(self, rows: DataFrame, parts: DataFrame | None = None) -> str:
         """Write ``rows`` and make them the newest copy of ``parts`` (column ``part``)."""

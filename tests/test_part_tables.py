@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.sources.parts import PartTable
+from starload.sources.parts import PartTable, record_rows
 
 SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -27,3 +27,11 @@ def test_a_part_is_recorded_once_however_often_it_is_named(spark, rows, tmp_path
     table = PartTable(spark, str(tmp_path / "raw"), SCHEMA, "batch_id")
     table.write(rows, rows.select(F.col("batch_id").alias("part")))
     assert table.records().count() == 6
+
+
+def test_the_task_that_records_parts_does_not_tell_them_apart(rows, capsys):
+    found = record_rows(rows.select(F.col("batch_id").alias("part")))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Coalesce" not in plan and plan.index("Exchange") < plan.index("HashAggregate")
+    assert found.rdd.getNumPartitions() == 1 and found.count() == 6
