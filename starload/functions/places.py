@@ -1,4 +1,4 @@
-"""Map cells of coordinates given as text, exact for the decimals as written."""
+"""Coordinates given as text, and their map cells, exact for the decimals as written."""
 
 from __future__ import annotations
 
@@ -31,6 +31,19 @@ def coordinate(point: Column | str, axis: str) -> Column:
     return F.when(F.length(point) <= SHORT_POINT, text).otherwise(_short(text)).try_cast("decimal(25,21)")
 
 
+def in_range(point: Column | str) -> Column:
+    """True for a well-formed point in range, false or null otherwise."""
+    return (F.col(point) if isinstance(point, str) else point).rlike(POINT_IN_RANGE)
+
+
+def degrees(point: Column | str, axis: str) -> Column:
+    """The longitude (``x``) or latitude (``y``) of a point that is known to be ``in_range``, as a double.
+    It only cuts the text, so reading both axes costs little once the point is checked."""
+    point = F.col(point) if isinstance(point, str) else point
+    number = F.substring_index(point, " ", -1) if axis == "y" else F.substring_index(F.substring_index(point, " ", 2), "(", -1)
+    return F.rtrim(number, F.lit(")")).try_cast("double")
+
+
 def map_cell(value: Column, size: str) -> Column:
     """``floor(value / size)`` for a ``coordinate`` and a ``size`` given as text, such as 0.1."""
     # moved by whole cells to where no value is negative, as `div` rounds towards 0

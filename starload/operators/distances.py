@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions import surrogate_key
-from starload.functions.places import coordinate
+from starload.functions.places import degrees, in_range
 
 EARTH_KM = 6371
 #: Width of the bins in which the middle distance is looked for.
@@ -15,14 +15,11 @@ BIN_KM = 0.01
 
 def trip_distances(lines: DataFrame) -> DataFrame:
     """``(cdregion, km)``: each trip's great-circle distance. Lines without two usable points are left out."""
-    points = lines.select(
+    usable = lines.where(in_range("start_point") & in_range("end_point"))
+    points = usable.select(
         surrogate_key("region").alias("cdregion"),
-        *[
-            F.radians(coordinate(f"{end}_point", axis).cast("double")).alias(f"{end}_{axis}")
-            for end in ("start", "end")
-            for axis in ("x", "y")
-        ],
-    ).dropna(subset=["start_x", "start_y", "end_x", "end_y"])
+        *[F.radians(degrees(f"{end}_point", axis)).alias(f"{end}_{axis}") for end in ("start", "end") for axis in ("x", "y")],
+    )
     across, up = (F.sin((F.col(f"end_{axis}") - F.col(f"start_{axis}")) / 2) for axis in ("x", "y"))
     chord = up * up + F.cos("start_y") * F.cos("end_y") * (across * across)
     return points.select("cdregion", (2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))).alias("km"))

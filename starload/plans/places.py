@@ -8,7 +8,7 @@ from starload.operators import distances, flows, places, repairs
 from starload.operators.merge import merge_additive
 from starload.operators.star import attach_labels
 from starload.plans.sql_fragments import STAR_CTES, thour, ttime, ukey
-from starload.plans.star import current_star
+from starload.plans.star import current_regions
 from starload.schemas import FACT_KEYS
 from starload.session import new_work_dir
 from starload.sources.tables import read_input
@@ -27,11 +27,12 @@ def visited_places(spark: SparkSession, tables: str, size: str = "0.02", least:
 
 def trip_distances_by_region(spark: SparkSession, tables: str) -> DataFrame:
     """Mean, median and longest trip distance per region, with the region's label."""
-    found = distances.trip_distances(read_input(spark, tables, "trip_lines"))
+    lines = read_input(spark, tables, "trip_lines")
+    found = distances.trip_distances(lines)
     path = new_work_dir(spark, "distances")
     found.write.parquet(path)
     summary = distances.distance_summary(spark.read.schema(found.schema).parquet(path))
-    labelled = attach_labels(summary, current_star(spark, tables).regions, "cdregion", "region")
+    labelled = attach_labels(summary, current_regions(spark, tables, lines), "cdregion", "region")
     return labelled.select("cdregion", "region", "trips", "avg_km", "median_km", "max_km")
 
 

@@ -45,6 +45,13 @@ def counted_lines(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(cells.schema).parquet(path)
 
 
+def current_regions(spark: SparkSession, tables: str, lines: DataFrame) -> DataFrame:
+    """The region dimension after every batch of ``lines`` is loaded onto the prior one. ``lines`` may be
+    trip lines or counts of them that keep ``batch_id`` and ``region``."""
+    prior = read_input(spark, tables, "region_dim_prior")
+    return merge.merge_insert_only(prior, new_members(lines, "region", "cdregion"), ["cdregion"])
+
+
 def current_star(spark: SparkSession, tables: str | Warehouse) -> StarSchema:
     """The star schema after every landed batch is loaded onto the prior tables, or as a
     warehouse stores it."""
@@ -53,9 +60,7 @@ def current_star(spark: SparkSession, tables: str | Warehouse) -> StarSchema:
     cells = counted_lines(spark, tables)
     prior_fact = read_input(spark, tables, "trip_cells_prior")
     fact = merge.merge_additive(prior_fact, star.keyed_cells(cells), FACT_KEYS, ["count_trips"])
-    regions = merge.merge_insert_only(
-        read_input(spark, tables, "region_dim_prior"), new_members(cells, "region", "cdregion"), ["cdregion"]
-    )
+    regions = current_regions(spark, tables, cells)
     sources = merge.merge_insert_only(
         read_input(spark, tables, "source_dim_prior"),
         new_members(cells, "datasource", "cddatasource"),
