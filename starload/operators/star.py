@@ -92,6 +92,8 @@ def hourly_counts(
     their own groups.
     """
     groups = _label_hour_groups(df, region, datasource, time, by)
+    if not isinstance(df.schema[time].dataType, T.StringType):
+        return groups  # typed times are grouped by the hour itself, so no hour is split
     return groups.groupBy(*by, "region", "datasource", "hour").agg(F.sum("trips").cast("bigint").alias("trips"))
 
 

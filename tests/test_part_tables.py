@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.operators.star import hourly_counts
 from starload.sources.parts import PartTable, record_rows
 
 SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("n", T.LongType())])
@@ -35,3 +36,12 @@ def test_the_task_that_records_parts_does_not_tell_them_apart(rows, capsys):
     plan = capsys.readouterr().out
     assert "Coalesce" not in plan and plan.index("Exchange") < plan.index("HashAggregate")
     assert found.rdd.getNumPartitions() == 1 and found.count() == 6
+
+
+def test_typed_lines_are_counted_in_one_go(spark, capsys):
+    row = "'a' AS batch_id, 'North' AS region, 'app' AS datasource, TIMESTAMP_NTZ'2024-01-05 10:{}:00' AS datetime"
+    lines = spark.sql(f"SELECT {row.format('05')} UNION ALL SELECT {row.format('55')}")
+    counts = hourly_counts(lines, by=["batch_id"])
+    counts.explain("simple")
+    assert capsys.readouterr().out.count("HashAggregate") == 2
+    assert [(x.hour.minute, x.trips) for x in counts.collect()] == [(0, 2)]
