@@ -33,13 +33,19 @@ def project_trips(
     )
 
 
+def _found_once(df: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of ``columns``. They are counted, as Spark leaves out a plain ``distinct`` below
+    a minimum: every row would then be hashed and sorted, not only the few distinct ones."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 0").select(*columns)
+
+
 def dimension_members(df: DataFrame, label: str, key: str) -> DataFrame:
     """One member per surrogate key: ``(key, label)`` with the smallest spelling by code point.
 
     Null and empty labels give no member. The distinct labels are taken first, so the
     ``min`` runs over a handful of spellings, not over every line.
     """
-    labels = df.select(blank_to_null(label).alias(label)).where(F.col(label).isNotNull()).distinct()
+    labels = _found_once(df.select(blank_to_null(label).alias(label)).where(F.col(label).isNotNull()), label)
     return labels.groupBy(surrogate_key(label).alias(key)).agg(F.min(label).alias(label))
 
 
@@ -47,11 +53,7 @@ def first_batch_members(df: DataFrame, label: str, key: str, batch: str = "batch
     """Members labelled as by loading batches in ascending ``batch`` order from an empty
     dimension: each key takes the smallest spelling among the lines of the first batch that
     holds it. Output ``(key, label, batch)``."""
-    pairs = (
-        df.select(batch, blank_to_null(label).alias(label))
-        .where(F.col(label).isNotNull())
-        .distinct()
-    )
+    pairs = _found_once(df.select(batch, blank_to_null(label).alias(label)).where(F.col(label).isNotNull()), batch, label)
     first = pairs.groupBy(surrogate_key(label).alias(key)).agg(
         F.min(F.struct(F.col(batch).alias("b"), F.col(label).alias("l"))).alias("m")
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.operators.star import hourly_counts
+from starload.operators.star import dimension_members, first_batch_members, hourly_counts
 from starload.sources.parts import PartTable, record_rows
 
 SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("n", T.LongType())])
@@ -45,3 +45,12 @@ def test_typed_lines_are_counted_in_one_go(spark, capsys):
     counts.explain("simple")
     assert capsys.readouterr().out.count("HashAggregate") == 2
     assert [(x.hour.minute, x.trips) for x in counts.collect()] == [(0, 2)]
+
+
+def test_only_distinct_labels_are_hashed_for_members(spark, capsys):
+    cells = spark.range(100).selectExpr("'a' AS batch_id", "if(id % 2 = 0, 'North', 'north') AS region")
+    for members in (first_batch_members(cells, "region", "cdregion"), dimension_members(cells, "region", "cdregion")):
+        members.explain("simple")
+        # the labels are told apart, in two steps, before the key of any is made
+        assert capsys.readouterr().out.count("HashAggregate") == 2
+        assert [x.region for x in members.collect()] == ["North"]
