@@ -72,6 +72,8 @@ class Loader:
     example to replace external copies of the tables with ``sources.jdbc.publish``); a
     failure there fails the fact step. ``log_sink``, if given, receives every batch of
     status rows after they are stored (for example an external log table in append mode).
+    ``dealt`` says that each batch's ``lines`` lie in few tasks already, as ``distinct_by_part``
+    leaves them; they are then stored without being moved again.
     """
 
     def __init__(
@@ -80,12 +82,14 @@ class Loader:
         lines: DataFrame,
         publish: Callable[[Warehouse], None] | None = None,
         log_sink: Callable[[DataFrame], None] | None = None,
+        dealt: bool = False,
     ):
         self.wh = warehouse
         self.spark: SparkSession = warehouse.spark
         self.lines = lines
         self.publish = publish
         self.log_sink = log_sink
+        self.dealt = dealt
         self._pending: list[DataFrame] = []
 
     # --- logging ----------------------------------------------------------------------
@@ -143,7 +147,7 @@ class Loader:
             lines = self.lines.where(F.col("batch_id").between(found["first"], found["last"]))
             lines = lines.join(ok.select("batch_id"), "batch_id", "left_semi")
             try:
-                copies = self.wh.store_batches(typed_lines(lines), ok)
+                copies = self.wh.store_batches(typed_lines(lines), ok, self.dealt)
             except Exception as err:
                 self.log(status_rows(runs, "raw", FAILED, f"{type(err).__name__}: {err}"))
                 raise LoadFailed("step raw failed") from err
@@ -378,7 +382,7 @@ def load_concurrently(loader: Loader, run_sets: list[DataFrame]) -> None:
 
     Their raw copies are disjoint; updates of the shared tables and log appends take turns
     within this process."""
-    loaders = [Loader(loader.wh, loader.lines, loader.publish, loader.log_sink) for _ in run_sets]
+    loaders = [Loader(loader.wh, loader.lines, loader.publish, loader.log_sink, loader.dealt) for _ in run_sets]
     with ThreadPoolExecutor(max_workers=len(run_sets)) as pool:
         for future in [pool.submit(one.load, runs) for one, runs in zip(loaders, run_sets)]:
             future.result()

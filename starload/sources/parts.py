@@ -23,6 +23,8 @@ RECORD = T.StructType([T.StructField(name, TEXT) for name in ("part", "batch_id"
 
 #: Up to this many pieces, a shuffle writes rows straight to files and doesn't collect them in memory.
 MOST_PIECES = 200
+#: Up to this many rows of a part are told apart in one task.
+ROWS_TOGETHER = 500_000
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -50,24 +52,39 @@ def record_rows(parts: DataFrame) -> DataFrame:
     return parts.select(*known).distinct().repartition(1)
 
 
+def distinct_by_part(rows: DataFrame, part: str, source: DataFrame | None = None) -> DataFrame:
+    """Each distinct row once, with a part in one task, or a large one in several. So the rows move once,
+    and ``PartTable`` can store them as they lie (``dealt``). Where ``rows`` were picked from a ``source``,
+    the sizes of its parts do as well, and counting those needs no other column."""
+    sizes = (rows if source is None else source).groupBy(F.col(part).alias("_part")).agg(F.ceil(F.count(F.lit(1)) / ROWS_TOGETHER).alias("_pieces"))
+    # equal rows have the same hash, so they meet in one piece
+    pieces = rows.join(F.broadcast(sizes), F.col(part).eqNullSafe(F.col("_part")))
+    pieces = pieces.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_pieces").alias("_piece"))
+    return pieces.repartition(MOST_PIECES, part, "_piece").distinct().drop("_piece")
+
+
 class PartTable:
-    """A table under ``root``. Without a ``part`` column each write replaces all of it."""
+    """A table under ``root``. Without a ``part`` column each write replaces all of it. Columns whose
+    values are mostly ``unlike`` each other are written without trying a dictionary first."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: str | None = None):
-        self.spark, self.root, self.part = spark, root.rstrip("/"), part
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: str | None = None, unlike: tuple[str, ...] = ()):
+        self.spark, self.root, self.part, self.unlike = spark, root.rstrip("/"), part, unlike
         self.columns = schema.fieldNames()
         extra = [x for x in (part, "load") if x and x not in self.columns]
         self.schema = T.StructType([*schema.fields, *[T.StructField(x, TEXT) for x in extra]])
 
-    def stage(self, rows: DataFrame, load: str | None = None) -> str:
-        """Write ``rows`` as a new load that readers don't see yet. Returns its id."""
+    def stage(self, rows: DataFrame, load: str | None = None, dealt: bool = False) -> str:
+        """Write ``rows`` as a new load that readers don't see yet. Returns its id. Rows that are ``dealt``
+        lie in few tasks for each part already and are not moved again."""
         load = load or new_load()
         writer = rows.write
         if self.part:
             # each part in few tasks, and large ones in several: a task has little to sort and few files to write
-            pieces = min(MOST_PIECES, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-            writer = rows.hint("rebalance", pieces, self.part).write.partitionBy(self.part)
-        writer.parquet(f"{self.root}/load={load}")
+            rows = rows if dealt else rows.hint("rebalance", MOST_PIECES, self.part)
+            writer = rows.write.partitionBy(self.part)
+        for column in self.unlike:
+            writer = writer.option(f"parquet.enable.dictionary#{column}", "false")
+        writer.option("compression", "lz4_raw").parquet(f"{self.root}/load={load}")
         return load
 
     def record(self, load: str, parts: DataFrame) -> None:

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import schemas
-from starload.functions import month_text, surrogate_key
-from starload.operators.star import first_batch_members, hourly_counts
+from starload.functions import month_text
+from starload.operators.star import first_batch_members, hourly_counts, keyed_cells
 from starload.sources.parts import TEXT, PartTable, new_load, read_or_empty
 
 _LOCKS: dict[str, threading.RLock] = {}
@@ -87,7 +87,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.raw_lines = PartTable(spark, self.path("raw"), schemas.RAW_TRIPS, "batch_id")
+        self.raw_lines = PartTable(spark, self.path("raw"), schemas.RAW_TRIPS, "batch_id", unlike=("start_point", "end_point"))
         self.cells = PartTable(spark, self.path("cells"), CELLS)
         self.cell_changes = PartTable(spark, self.path("changes"), schemas.FACT)
         self.months = PartTable(spark, self.path("facttrips"), schemas.FACT, "month")
@@ -168,9 +168,10 @@ class Warehouse:
 
     # --- adding batches ---------------------------------------------------------------
 
-    def store_batches(self, lines: DataFrame, batches: DataFrame) -> Copies:
-        """Store typed ``lines`` as the newest copy of ``batches``, which may have none."""
-        load = self.raw_lines.stage(lines)
+    def store_batches(self, lines: DataFrame, batches: DataFrame, dealt: bool = False) -> Copies:
+        """Store typed ``lines`` as the newest copy of ``batches``, which may have none. For ``dealt`` see
+        ``PartTable.stage``."""
+        load = self.raw_lines.stage(lines, dealt=dealt)
         self.cells.stage(hourly_counts(self.raw_lines.of_loads([load]), by=["batch_id"]), load)
         self.raw_lines.record(load, batches.select(F.col("batch_id").alias("part")))
         return Copies(batches.select("batch_id", F.lit(load).alias("load")).distinct(), [load])
@@ -205,12 +206,10 @@ class Warehouse:
             signed = moved.select("batch_id", F.explode(F.array(F.struct("load", F.lit(1).alias("sign")), F.struct(F.col("source").alias("load"), F.lit(-1).alias("sign")))).alias("copy"))
             signed = self.kept(signed.select("batch_id", "copy.*").where("load is not null"), "copies")
             cells = self.cells.of_loads([x.load for x in signed.select("load").distinct().collect()])
-            change = (
-                cells.join(signed, ["batch_id", "load"])
-                .groupBy(surrogate_key("region").alias("cdregion"), surrogate_key("datasource").alias("cddatasource"), F.col("hour").alias("datetime"))
-                .agg(F.sum(F.col("trips") * F.col("sign")).alias("count_trips"))
-                .where("count_trips != 0")
-            )
+            # summed by label text first: where a new copy equals the old one, no key is needed
+            texts = cells.join(signed, ["batch_id", "load"]).groupBy("region", "datasource", "hour")
+            texts = texts.agg(F.sum(F.col("trips") * F.col("sign")).alias("trips")).where("trips != 0")
+            change = keyed_cells(texts).groupBy(*schemas.FACT_KEYS).agg(F.sum("count_trips").alias("count_trips")).where("count_trips != 0")
             load = self.cell_changes.stage(change)
             change = self.cell_changes.of_loads([load]).select(*schemas.FACT.fieldNames())
             # calendar months: a list that grows with time, not with the data

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.operators.star import dimension_members, first_batch_members, hourly_counts
-from starload.sources.parts import PartTable, record_rows
+from starload.sources import parts
+from starload.sources.parts import PartTable, distinct_by_part, record_rows
 
 SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -54,3 +55,18 @@ def test_only_distinct_labels_are_hashed_for_members(spark, capsys):
         # the labels are told apart, in two steps, before the key of any is made
         assert capsys.readouterr().out.count("HashAggregate") == 2
         assert [x.region for x in members.collect()] == ["North"]
+
+
+def test_repeated_rows_are_left_out_on_the_way_to_their_part(spark, rows, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(parts, "ROWS_TOGETHER", 400)
+    twice = rows.unionByName(rows).unionByName(spark.createDataFrame([(None, 1), (None, 1), ("0", None), ("0", None)], SCHEMA))
+    found = distinct_by_part(twice, "batch_id")
+    found.explain("simple")
+    # one shuffle moves the rows, the other counts them
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert found.count() == 6002 and found.exceptAll(twice.distinct()).isEmpty()
+    table = PartTable(spark, str(tmp_path / "raw"), SCHEMA, "batch_id")
+    load = table.stage(found.where("batch_id is not null"), dealt=True)
+    assert table.of_loads([load]).count() == 6001
+    # each part of 2,000 rows, repeated ones included, lies in up to 5 pieces
+    assert len(list(Path(tmp_path, "raw").rglob("*.parquet"))) <= 6 * 6
